@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from manchete.operators import clean
+from manchete.operators import analytics, clean, labels, quality, runs
 from manchete.sources import tables
 
 
@@ -29,3 +29,252 @@ def transform_news(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     raw = tables.raw_hits(spark, root)
     run = _latest_extract(raw) if run_date is None else run_date
     return clean.transform_news(raw, run)
+
+
+def _latest_process(processed: DataFrame):
+    return processed.agg(F.max("process_date")).scalar()
+
+
+def _day_or_latest(df: DataFrame, column: str, day):
+    """A concrete day: the one given, or the latest in ``column``."""
+    return tables.as_date(day) if day is not None else tables.latest_day(df, column)
+
+
+# Row-level cleaning steps over the landed hits.
+
+
+def scan_raw_hits(spark: SparkSession, root: str) -> DataFrame:
+    """The whole landed hit table in its declared types."""
+    return tables.raw_hits(spark, root)
+
+
+def filter_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Landed hits without the rows whose title is NULL or ''."""
+    return clean.filter_titles(tables.raw_hits(spark, root))
+
+
+def trim_text(spark: SparkSession, root: str) -> DataFrame:
+    """Landed hits with U+0020 trimmed from the six text columns."""
+    return clean.trim_text(tables.raw_hits(spark, root))
+
+
+def fill_null_text(spark: SparkSession, root: str) -> DataFrame:
+    """Landed hits with NULL text replaced by ''."""
+    return clean.fill_null_text(tables.raw_hits(spark, root))
+
+
+def dedup_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct rows of the processed history."""
+    return clean.dedup_rows(tables.processed_headlines(spark, root))
+
+
+def watchlist(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct watched tickers with their company."""
+    return tables.listed_tickers(tables.watchlist(spark, root))
+
+
+# Date labels: one row per distinct landed label.
+
+
+def date_parts(spark: SparkSession, root: str) -> DataFrame:
+    return labels.date_parts(tables.raw_hits(spark, root))
+
+
+def default_year(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    raw = tables.raw_hits(spark, root)
+    return labels.default_year(raw, _latest_extract(raw) if run_date is None else run_date)
+
+
+def month_number(spark: SparkSession, root: str) -> DataFrame:
+    return labels.month_number(tables.raw_hits(spark, root))
+
+
+def absolute_date(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    raw = tables.raw_hits(spark, root)
+    return labels.absolute_date(raw, _latest_extract(raw) if run_date is None else run_date)
+
+
+def yesterday_offset(spark: SparkSession, root: str) -> DataFrame:
+    return labels.yesterday_offset(tables.raw_hits(spark, root))
+
+
+def days_ago_offset(spark: SparkSession, root: str) -> DataFrame:
+    return labels.days_ago_offset(tables.raw_hits(spark, root))
+
+
+def same_day_offset(spark: SparkSession, root: str) -> DataFrame:
+    return labels.same_day_offset(tables.raw_hits(spark, root))
+
+
+def resolve_date(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    raw = tables.raw_hits(spark, root)
+    return labels.resolve_date(raw, _latest_extract(raw) if run_date is None else run_date)
+
+
+def date_label_profile(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    raw = tables.raw_hits(spark, root)
+    return labels.date_label_profile(raw, _latest_extract(raw) if run_date is None else run_date)
+
+
+def unresolved_date_labels(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    raw = tables.raw_hits(spark, root)
+    return labels.unresolved_date_labels(raw, _latest_extract(raw) if run_date is None else run_date)
+
+
+# Quality rules.
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(tables.raw_hits(spark, root))
+
+
+def check_regex(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_regex(tables.raw_hits(spark, root))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_report(tables.processed_headlines(spark, root))
+
+
+def quality_report_raw(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_report_raw(tables.raw_hits(spark, root))
+
+
+def quality_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_violations(tables.processed_headlines(spark, root))
+
+
+def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_gate(tables.processed_headlines(spark, root))
+
+
+def quality_by_ticker(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_by_ticker(tables.processed_headlines(spark, root))
+
+
+def quality_trend(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_trend(tables.processed_headlines(spark, root))
+
+
+def future_dated_headlines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.future_dated_headlines(tables.processed_headlines(spark, root))
+
+
+# Fetch runs and landings.
+
+
+def latest_run_per_ticker_day(spark: SparkSession, root: str) -> DataFrame:
+    return runs.latest_run_per_ticker_day(tables.fetch_log(spark, root), tables.raw_hits(spark, root))
+
+
+def union_tickers(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """One extract day's standing landings (default: the latest day logged)."""
+    log = tables.fetch_log(spark, root)
+    return runs.union_tickers(tables.raw_hits(spark, root), log, _day_or_latest(log, "extract_date", day))
+
+
+def tag_ticker(spark: SparkSession, root: str) -> DataFrame:
+    return runs.tag_ticker(tables.raw_hits(spark, root), tables.fetch_log(spark, root))
+
+
+def ticker_day_counts(spark: SparkSession, root: str) -> DataFrame:
+    return runs.ticker_day_counts(
+        tables.raw_hits(spark, root), tables.fetch_log(spark, root), tables.watchlist(spark, root)
+    )
+
+
+def missing_tickers(spark: SparkSession, root: str, day=None) -> DataFrame:
+    log = tables.fetch_log(spark, root)
+    return runs.missing_tickers(tables.watchlist(spark, root), log, _day_or_latest(log, "extract_date", day))
+
+
+def resume_fetch_run(spark: SparkSession, root: str, day=None) -> DataFrame:
+    log = tables.fetch_log(spark, root)
+    return runs.resume_fetch_run(tables.watchlist(spark, root), log, _day_or_latest(log, "extract_date", day))
+
+
+def fetch_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return runs.fetch_coverage(tables.watchlist(spark, root), tables.fetch_log(spark, root))
+
+
+def fetch_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return runs.fetch_reconciliation(tables.fetch_log(spark, root), tables.raw_hits(spark, root))
+
+
+def duplicate_landings(spark: SparkSession, root: str) -> DataFrame:
+    return runs.duplicate_landings(tables.raw_hits(spark, root))
+
+
+def late_landings(spark: SparkSession, root: str, days: int = 1) -> DataFrame:
+    return runs.late_landings(tables.raw_hits(spark, root), days)
+
+
+def retired_ticker_hits(spark: SparkSession, root: str) -> DataFrame:
+    return runs.retired_ticker_hits(
+        tables.fetch_log(spark, root), tables.raw_hits(spark, root), tables.watchlist(spark, root)
+    )
+
+
+def scan_ticker_day(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """One extract day's hits of watched tickers (default: the latest day landed)."""
+    raw = tables.raw_hits(spark, root)
+    return tables.ticker_day(raw, tables.watchlist(spark, root), _day_or_latest(raw, "extract_date", day))
+
+
+def scan_day_snapshot(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """One process day's snapshot (default: the latest); fails when absent."""
+    processed = tables.processed_headlines(spark, root)
+    return tables.day_snapshot(processed, _day_or_latest(processed, "process_date", day))
+
+
+# Analytics.
+
+
+def daily_headlines_per_ticker(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.daily_headlines_per_ticker(tables.processed_headlines(spark, root))
+
+
+def company_headlines(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.company_headlines(tables.processed_headlines(spark, root), tables.watchlist(spark, root))
+
+
+def top_media_per_ticker(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    return analytics.top_media_per_ticker(tables.processed_headlines(spark, root), k)
+
+
+def ticker_co_mentions(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.ticker_co_mentions(tables.processed_headlines(spark, root))
+
+
+def trending_tickers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.trending_tickers(tables.processed_headlines(spark, root))
+
+
+def publication_lag(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.publication_lag(tables.processed_headlines(spark, root))
+
+
+def link_host_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.link_host_profile(tables.processed_headlines(spark, root))
+
+
+def article_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.article_first_seen(tables.raw_hits(spark, root))
+
+
+def reporter_activity(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.reporter_activity(tables.processed_headlines(spark, root))
+
+
+def headline_terms(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.headline_terms(tables.processed_headlines(spark, root))
+
+
+def title_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.title_anomalies(tables.raw_hits(spark, root))
+
+
+def clean_step_counts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.clean_step_counts(
+        tables.raw_hits(spark, root), tables.fetch_log(spark, root), tables.watchlist(spark, root)
+    )
