@@ -8,11 +8,16 @@ report can run unattended, and every default can be overridden.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manchete.operators import analytics, clean, labels, quality, runs
-from manchete.sources import tables
+from manchete.plans import jobs
+from manchete.session import fresh_dir
+from manchete.sinks import lake
+from manchete.sources import payloads, tables
 
 
 def _latest_extract(raw: DataFrame):
@@ -278,3 +283,159 @@ def clean_step_counts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.clean_step_counts(
         tables.raw_hits(spark, root), tables.fetch_log(spark, root), tables.watchlist(spark, root)
     )
+
+
+# Search payloads.
+
+
+def records_to_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every hit object of every readable payload, bound by key name."""
+    return payloads.records_to_table(tables.search_responses(spark, root))
+
+
+def quarantine_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Responses without a readable hit array, with the reason."""
+    return payloads.quarantine(tables.search_responses(spark, root))
+
+
+def payload_key_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Keys seen in hit objects against the nine expected ones."""
+    return payloads.payload_key_drift(tables.search_responses(spark, root))
+
+
+# Jobs and stores. Each report writes into a fresh store under the session's
+# shared folder and returns what it wrote, read back from that store.
+
+
+def extract_job(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """Land one day's responses (default: the latest day with responses)."""
+    responses = tables.search_responses(spark, root)
+    day = _day_or_latest(responses, "extract_date", day)
+    return jobs.extract_job(responses, tables.watchlist(spark, root), day, fresh_dir(spark, "store"))
+
+
+def combine_job(spark: SparkSession, root: str, day=None, allow_missing: bool = True) -> DataFrame:
+    """One day's combined snapshot (default: the latest day logged).
+
+    Missing tickers are allowed here because a report over historical data
+    should describe the day rather than stop; the job itself defaults to
+    failing on them.
+    """
+    log = tables.fetch_log(spark, root)
+    day = _day_or_latest(log, "extract_date", day)
+    return jobs.combine_job(
+        tables.raw_hits(spark, root), log, tables.watchlist(spark, root), day,
+        fresh_dir(spark, "store"), allow_missing=allow_missing,
+    )
+
+
+def process_job(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """One day's processed snapshot (default: the latest day logged)."""
+    log = tables.fetch_log(spark, root)
+    day = _day_or_latest(log, "extract_date", day)
+    return jobs.process_job(
+        tables.raw_hits(spark, root), log, tables.watchlist(spark, root), day, fresh_dir(spark, "store")
+    )
+
+
+def backfill_days(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Reprocess a range of days (default: the whole logged range)."""
+    log = tables.fetch_log(spark, root)
+    if first is None or last is None:
+        lo, hi = log.agg(F.min("extract_date"), F.max("extract_date")).first()
+        first, last = first or lo, last or hi
+    return jobs.backfill_days(
+        tables.raw_hits(spark, root), log, tables.watchlist(spark, root), first, last,
+        fresh_dir(spark, "store"),
+    )
+
+
+def rerun_day(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """The processed history after rerunning one day (default: the latest processed)."""
+    history = tables.processed_headlines(spark, root)
+    day = _day_or_latest(history, "process_date", day)
+    return jobs.rerun_day(
+        history, tables.raw_hits(spark, root), tables.fetch_log(spark, root),
+        tables.watchlist(spark, root), day, fresh_dir(spark, "store"),
+    )
+
+
+def incremental_process(spark: SparkSession, root: str, since=None, until=None) -> DataFrame:
+    """Process landings after ``since`` up to ``until`` (default: all landed so far)."""
+    raw = tables.raw_hits(spark, root)
+    if until is None:
+        until = raw.agg(F.max("landed_at")).first()[0]
+    return jobs.incremental_process(
+        raw, tables.fetch_log(spark, root), tables.watchlist(spark, root), since, until,
+        fresh_dir(spark, "store"),
+    )
+
+
+def quality_job(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """Check one process day (default: the latest) and return its report.
+
+    The report and violations are stored and the verdict is in ``success``;
+    this report does not raise, so that a failing day can be inspected.
+    """
+    processed = tables.processed_headlines(spark, root)
+    day = _day_or_latest(processed, "process_date", day)
+    return jobs.quality_job(processed, day, fresh_dir(spark, "store"), raise_on_failure=False)
+
+
+def daily_run(spark: SparkSession, root: str, day=None, allow_missing: bool = True,
+              with_checks: bool = False) -> DataFrame:
+    """Land, combine and process one day (default: the latest day with responses)."""
+    responses = tables.search_responses(spark, root)
+    day = _day_or_latest(responses, "extract_date", day)
+    return jobs.daily_run(
+        responses, tables.raw_hits(spark, root), tables.fetch_log(spark, root),
+        tables.watchlist(spark, root), day, fresh_dir(spark, "store"),
+        allow_missing=allow_missing, with_checks=with_checks,
+    )
+
+
+def write_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """The processed history written to a fresh path and read back."""
+    return lake.write_parquet(tables.processed_headlines(spark, root), fresh_dir(spark, "copy"))
+
+
+def write_processed(spark: SparkSession, root: str) -> DataFrame:
+    """The processed history stored by process day and read back."""
+    store = fresh_dir(spark, "store")
+    lake.write_processed(tables.processed_headlines(spark, root), store)
+    return lake.read_processed(spark, store)
+
+
+def write_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Every standing run's landing stored by ticker-day and read back."""
+    raw, log = tables.raw_hits(spark, root), tables.fetch_log(spark, root)
+    standing = runs.standing_runs(log)
+    hits = raw.join(standing.select("run_id"), "run_id", "left_semi").dropDuplicates(["run_id", "hit_rank"])
+    counts = hits.groupBy("run_id").agg(F.count(F.lit(1)).alias("hits"))
+    fetched = standing.join(counts, "run_id", "left").select(
+        "run_id", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"), "extract_date", "stock"
+    )
+    store = fresh_dir(spark, "store")
+    lake.write_raw(hits, fetched, store)
+    return lake.read_raw(spark, store)
+
+
+def write_combined(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged day's combined snapshot stored by day and read back."""
+    raw, log, watch = tables.raw_hits(spark, root), tables.fetch_log(spark, root), tables.watchlist(spark, root)
+    store = fresh_dir(spark, "store")
+    lake.write_combined(runs.combined_input(raw, log, watch), store)
+    return lake.read_combined(spark, store)
+
+
+def publish_sql_table(spark: SparkSession, root: str, name: str = "processed_headlines") -> DataFrame:
+    """The processed history published as a catalog table, read back by name."""
+    return lake.publish_table(tables.processed_headlines(spark, root), name, fresh_dir(spark, "table"))
+
+
+def quality_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per process day, its nine-rule report, appended to a fresh history."""
+    store = fresh_dir(spark, "store")
+    report = quality.quality_history(tables.processed_headlines(spark, root))
+    lake.append_quality(report, store, _dt.datetime.now().replace(microsecond=0))
+    return lake.read_quality(spark, store).select("run_date", *quality.REPORT_COLUMNS)
