@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from manchete.operators import analytics, clean, labels, quality, runs
+from manchete.operators import analytics, approx, clean, labels, quality, runs, similarity
 from manchete.plans import jobs
 from manchete.session import fresh_dir
 from manchete.sinks import lake
@@ -439,3 +439,38 @@ def quality_history(spark: SparkSession, root: str) -> DataFrame:
     report = quality.quality_history(tables.processed_headlines(spark, root))
     lake.append_quality(report, store, _dt.datetime.now().replace(microsecond=0))
     return lake.read_quality(spark, store).select("run_date", *quality.REPORT_COLUMNS)
+
+
+def merge_processed_history(spark: SparkSession, root: str) -> DataFrame:
+    """The processed history upserted into a fresh article table."""
+    return lake.merge_articles(tables.processed_headlines(spark, root), fresh_dir(spark, "store"))
+
+
+# Approximate and sampled reports.
+
+
+def approx_distinct_articles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_articles(tables.raw_hits(spark, root))
+
+
+def approx_publication_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_publication_lag_quantiles(tables.processed_headlines(spark, root))
+
+
+def approx_top_media(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return approx.approx_top_media(tables.raw_hits(spark, root), k)
+
+
+def review_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    return approx.review_sample(tables.processed_headlines(spark, root), fraction, seed)
+
+
+# Similar headlines and stories.
+
+
+def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.near_duplicate_titles(tables.processed_headlines(spark, root))
+
+
+def story_groups(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.story_groups(tables.processed_headlines(spark, root))

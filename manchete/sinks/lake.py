@@ -205,3 +205,38 @@ def publish_table(df: DataFrame, name: str, location: str, day=None) -> DataFram
         )
         spark.catalog.dropTempView(view)
     return spark.table(name)
+
+
+def _latest_version(spark: SparkSession, log_path: str) -> int:
+    try:
+        log = spark.read.parquet(log_path)
+    except Exception:
+        return 0
+    return log.agg(F.max("version")).first()[0] or 0
+
+
+def merge_articles(batch: DataFrame, root: str) -> DataFrame:
+    """Upsert processed rows into the article table of ``root``.
+
+    Each merge writes a new version of the table next to the previous one
+    (a table cannot be overwritten while it is being read) and records it in
+    a small version log; readers take the latest recorded version.
+    """
+    from manchete.operators import articles
+
+    spark = batch.sparkSession
+    log_path = f"{root}/articles_versions"
+    current = _latest_version(spark, log_path)
+    existing = spark.read.parquet(f"{root}/articles/version={current}") if current else None
+    merged = articles.merge(existing, articles.summarize(batch))
+    target = f"{root}/articles/version={current + 1}"
+    merged.write.mode("overwrite").parquet(target)
+    spark.createDataFrame([(current + 1,)], "version int").write.mode("append").parquet(log_path)
+    return read_articles(spark, root)
+
+
+def read_articles(spark: SparkSession, root: str) -> DataFrame:
+    from manchete.operators import articles
+
+    current = _latest_version(spark, f"{root}/articles_versions")
+    return articles.view(spark.read.parquet(f"{root}/articles/version={current}"))
