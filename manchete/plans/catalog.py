@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manchete.operators import analytics, approx, clean, labels, quality, runs, similarity
+from manchete import schemas
 from manchete.plans import jobs
 from manchete.session import fresh_dir
 from manchete.sinks import lake
 from manchete.sources import payloads, tables
+from manchete.streaming import jobs as stream_jobs
 
 
 def _latest_extract(raw: DataFrame):
@@ -474,3 +476,47 @@ def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
 
 def story_groups(spark: SparkSession, root: str) -> DataFrame:
     return similarity.story_groups(tables.processed_headlines(spark, root))
+
+
+# Streams. Each replays a stored table into a fresh landing folder, runs the
+# streaming job until that input is consumed, and returns its result.
+
+
+def _replayed(spark: SparkSession, df: DataFrame, order: str, schema) -> DataFrame:
+    source = fresh_dir(spark, "landing")
+    stream_jobs.stage_for_replay(df, source, order)
+    return stream_jobs.file_stream(spark, source, schema)
+
+
+def stream_transform_news(spark: SparkSession, root: str) -> DataFrame:
+    """Processed snapshots kept current while the landed hits stream in."""
+    landed = _replayed(spark, tables.raw_hits(spark, root), "landed_at", schemas.RAW_HITS)
+    return stream_jobs.process_stream(
+        landed, tables.fetch_log(spark, root), tables.watchlist(spark, root),
+        fresh_dir(spark, "store"), fresh_dir(spark, "checkpoint"),
+    )
+
+
+def stream_ticker_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker-day: hits landed within two days after the day, and later ones."""
+    landed = _replayed(spark, tables.raw_hits(spark, root), "landed_at", schemas.RAW_HITS)
+    counts = stream_jobs.run_aggregate(
+        stream_jobs.ticker_counts_stream(landed), fresh_dir(spark, "result"), fresh_dir(spark, "checkpoint")
+    )
+    return counts.where(F.col("hits") > 0)
+
+
+def stream_quality_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per extract day: running quality counts of the landed hits."""
+    landed = _replayed(spark, tables.raw_hits(spark, root), "landed_at", schemas.RAW_HITS)
+    return stream_jobs.run_aggregate(
+        stream_jobs.quality_counts_stream(landed), fresh_dir(spark, "result"), fresh_dir(spark, "checkpoint")
+    )
+
+
+def stream_fetch_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker-day: current fetch state from the stream of run records."""
+    log = _replayed(spark, tables.fetch_log(spark, root), "started_at", schemas.FETCH_LOG)
+    return stream_jobs.run_aggregate(
+        stream_jobs.fetch_status_stream(log), fresh_dir(spark, "result"), fresh_dir(spark, "checkpoint")
+    )
