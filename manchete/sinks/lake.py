@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,30 +43,36 @@ def replace_partitions(df: DataFrame, root: str, column: str, values=None) -> No
     """Replace the ``column`` partitions of ``root`` that ``df`` holds.
 
     ``values`` lists partitions that must be replaced even when ``df`` has
-    no rows for them; those are overwritten with an empty table. Other
-    partitions of the store are left as they are.
+    no rows for them. Each gets one marker row (every other column NULL),
+    so a single dynamic-overwrite job replaces all of them, and a rewritten
+    day can be told apart from a day never written. Readers drop markers
+    with :func:`without_markers`. Other partitions are left as they are.
     """
-    spark = df.sparkSession
-    wanted = None if values is None else {_fmt(v) for v in values}
-    if wanted is not None:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        present = {_fmt(r[0]) for r in df.select(column).distinct().collect()}
+    if values:
+        spark = df.sparkSession
+        field = df.schema[column]
+        markers = spark.createDataFrame([(v,) for v in sorted(set(values))], T.StructType([field]))
+        df = df.unionByName(markers, allowMissingColumns=True)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(root)
     )
-    if wanted is not None:
-        empty = spark.createDataFrame([], df.drop(column).schema)
-        for value in sorted(wanted - present):
-            empty.write.mode("overwrite").parquet(f"{root}/{column}={value}")
-        df.unpersist()
 
 
-def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Read a store written by :func:`replace_partitions` with its schema."""
-    return spark.read.schema(schema).parquet(root)
+def without_markers(df: DataFrame, partition_columns) -> DataFrame:
+    """Drop marker rows: those whose non-partition columns are all NULL."""
+    data = [F.col(c).isNull() for c in df.columns if c not in partition_columns]
+    all_null = data[0]
+    for cond in data[1:]:
+        all_null = all_null & cond
+    return df.where(~all_null)
+
+
+def read_partitioned(spark: SparkSession, root: str, schema: T.StructType, partition_columns) -> DataFrame:
+    """Read a store written by :func:`replace_partitions`, markers dropped."""
+    return without_markers(spark.read.schema(schema).parquet(root), partition_columns)
 
 
 def write_processed(df: DataFrame, root: str, days=None) -> None:
@@ -80,7 +85,7 @@ def write_processed(df: DataFrame, root: str, days=None) -> None:
 
 
 def read_processed(spark: SparkSession, root: str) -> DataFrame:
-    return read_partitioned(spark, f"{root}/processed", schemas.PROCESSED).select(
+    return read_partitioned(spark, f"{root}/processed", schemas.PROCESSED, ["process_date"]).select(
         *schemas.PROCESSED_COLUMNS
     )
 
@@ -102,7 +107,9 @@ def write_combined(df: DataFrame, root: str, days=None) -> None:
 
 
 def read_combined(spark: SparkSession, root: str) -> DataFrame:
-    return read_partitioned(spark, f"{root}/combined", COMBINED).select(*schemas.COMBINED_COLUMNS)
+    return read_partitioned(spark, f"{root}/combined", COMBINED, ["extract_date"]).select(
+        *schemas.COMBINED_COLUMNS
+    )
 
 
 RAW_STORE = T.StructType(
@@ -144,8 +151,10 @@ def write_raw(hits: DataFrame, fetched: DataFrame, root: str) -> None:
     )
     rows = hits.select(*RAW_STORE.fieldNames()).unionByName(markers)
     for name, df in (("raw", rows), ("fetched", fetched.select(*FETCHED.fieldNames()))):
+        # A ticker-day holds one search's results, bounded by the page size,
+        # so one task per ticker-day writes one file per partition.
         (
-            df.write.mode("overwrite")
+            df.repartition("extract_date", "stock").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("extract_date", "stock")
             .parquet(f"{root}/{name}")
@@ -154,12 +163,12 @@ def write_raw(hits: DataFrame, fetched: DataFrame, root: str) -> None:
 
 def read_raw(spark: SparkSession, root: str) -> DataFrame:
     """Landed hits of the store, in the columns of the raw hit table."""
-    store = read_partitioned(spark, f"{root}/raw", RAW_STORE)
+    store = spark.read.schema(RAW_STORE).parquet(f"{root}/raw")
     return store.where(F.col("hit_rank").isNotNull()).select(*schemas.RAW_HITS.fieldNames())
 
 
 def read_fetched(spark: SparkSession, root: str) -> DataFrame:
-    return read_partitioned(spark, f"{root}/fetched", FETCHED)
+    return spark.read.schema(FETCHED).parquet(f"{root}/fetched")
 
 
 def write_quarantine(df: DataFrame, root: str, days=None) -> None:

@@ -34,7 +34,7 @@ ACCEPT_DAYS = 3
 """A hit counts when landed before midnight starting extract_date + 3 days."""
 
 
-def stage_for_replay(df: DataFrame, folder: str, order: str, files: int = 8) -> None:
+def stage_for_replay(df: DataFrame, folder: str, order: str, files: int = 6) -> None:
     """Write ``df`` as ``files`` Parquet files split by ranges of ``order``.
 
     Lets a file stream replay a stored table in micro-batches, for instance
@@ -45,7 +45,7 @@ def stage_for_replay(df: DataFrame, folder: str, order: str, files: int = 8) ->
     ).parquet(folder)
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 2) -> DataFrame:
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
