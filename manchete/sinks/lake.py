@@ -53,8 +53,11 @@ def replace_partitions(df: DataFrame, root: str, column: str, values=None) -> No
         field = df.schema[column]
         markers = spark.createDataFrame([(v,) for v in sorted(set(values))], T.StructType([field]))
         df = df.unionByName(markers, allowMissingColumns=True)
+    # Rebalancing by the partition column lets adaptive execution pack each
+    # partition into few files of the advisory size, and split a large one
+    # over several tasks instead of sending it to a single task.
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", column).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(root)
@@ -151,10 +154,8 @@ def write_raw(hits: DataFrame, fetched: DataFrame, root: str) -> None:
     )
     rows = hits.select(*RAW_STORE.fieldNames()).unionByName(markers)
     for name, df in (("raw", rows), ("fetched", fetched.select(*FETCHED.fieldNames()))):
-        # A ticker-day holds one search's results, bounded by the page size,
-        # so one task per ticker-day writes one file per partition.
         (
-            df.repartition("extract_date", "stock").write.mode("overwrite")
+            df.hint("rebalance", "extract_date", "stock").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("extract_date", "stock")
             .parquet(f"{root}/{name}")
