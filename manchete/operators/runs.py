@@ -211,3 +211,17 @@ def retired_ticker_hits(log: DataFrame, raw: DataFrame, watch: DataFrame) -> Dat
         F.min("extract_date").alias("first_day"),
         F.max("extract_date").alias("last_day"),
     )
+
+
+def stack_ticker_tables(frames) -> DataFrame:
+    """UNION ALL of separately held per-ticker tables, tagged with their ticker.
+
+    ``frames`` maps ticker to table. Columns align by name and a column
+    missing from some tables is NULL there; every row is kept. Tables that
+    live in one partitioned store should be read with one scan instead.
+    """
+    tagged = [df.withColumn("stock", F.lit(ticker)) for ticker, df in frames.items()]
+    stacked = tagged[0]
+    for df in tagged[1:]:
+        stacked = stacked.unionByName(df, allowMissingColumns=True)
+    return stacked
