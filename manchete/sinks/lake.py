@@ -9,8 +9,8 @@ leaves the day empty instead of keeping stale rows.
 
 Layout under a store root (any URI the cluster can write):
 
-- ``raw/extract_date=D/stock=T/``  landed hits of the standing run
-- ``fetched/extract_date=D/stock=T/``  one row per fetched ticker-day
+- ``raw/extract_date=D/stock=T/``  landed hits of the standing run, plus
+  one manifest row recording the fetched run and its hit count
 - ``quarantine/extract_date=D/``  responses without a readable hit array
 - ``combined/extract_date=D/``  the day's combined snapshot
 - ``processed/process_date=D/``  the day's processed snapshot
@@ -121,6 +121,7 @@ RAW_STORE = T.StructType(
         T.StructField("hit_rank", T.IntegerType()),
         *[T.StructField(c, T.StringType()) for c in schemas.TEXT_COLUMNS],
         T.StructField("landed_at", T.TimestampNTZType()),
+        T.StructField("fetched_hits", T.LongType()),
         T.StructField("extract_date", T.DateType()),
         T.StructField("stock", T.StringType()),
     ]
@@ -139,27 +140,30 @@ FETCHED = T.StructType(
 def write_raw(hits: DataFrame, fetched: DataFrame, root: str) -> None:
     """Land hits per (extract day, ticker), replacing each landed ticker-day.
 
-    ``fetched`` has one row per ticker-day landed now (stock, extract_date,
-    run_id, hits), zero hits included. A ticker-day fetched with no hits
-    gets one marker row (``hit_rank`` NULL), so its partition is replaced
-    too and an earlier landing cannot survive it.
+    ``fetched`` has one row per ticker-day landed now (run_id, hits,
+    extract_date, stock), zero hits included. Each becomes a manifest row
+    of its own partition (``hit_rank`` NULL, ``fetched_hits`` set), so one
+    write replaces every landed ticker-day, even one without hits, and
+    records what was fetched.
     """
-    markers = fetched.where(F.col("hits") == 0).select(
+    manifest = fetched.select(
         "run_id",
         F.lit(None).cast("int").alias("hit_rank"),
         *[F.lit(None).cast("string").alias(c) for c in schemas.TEXT_COLUMNS],
         F.lit(None).cast("timestamp_ntz").alias("landed_at"),
+        F.col("hits").cast("bigint").alias("fetched_hits"),
         "extract_date",
         "stock",
     )
-    rows = hits.select(*RAW_STORE.fieldNames()).unionByName(markers)
-    for name, df in (("raw", rows), ("fetched", fetched.select(*FETCHED.fieldNames()))):
-        (
-            df.hint("rebalance", "extract_date", "stock").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("extract_date", "stock")
-            .parquet(f"{root}/{name}")
-        )
+    rows = hits.withColumn("fetched_hits", F.lit(None).cast("bigint")).select(
+        *RAW_STORE.fieldNames()
+    ).unionByName(manifest)
+    (
+        rows.hint("rebalance", "extract_date", "stock").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("extract_date", "stock")
+        .parquet(f"{root}/raw")
+    )
 
 
 def read_raw(spark: SparkSession, root: str) -> DataFrame:
@@ -169,7 +173,11 @@ def read_raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_fetched(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(FETCHED).parquet(f"{root}/fetched")
+    """One row per landed ticker-day: its run and hit count."""
+    store = spark.read.schema(RAW_STORE).parquet(f"{root}/raw")
+    return store.where(F.col("hit_rank").isNull()).select(
+        "run_id", F.col("fetched_hits").alias("hits"), "extract_date", "stock"
+    )
 
 
 def write_quarantine(df: DataFrame, root: str, days=None) -> None:
