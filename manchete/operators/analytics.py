@@ -184,3 +184,16 @@ def clean_step_counts(raw: DataFrame, log: DataFrame, watch: DataFrame) -> DataF
         (F.col("rows_in") - F.col("dropped_title") - F.col("rows_out")).alias("duplicates_removed"),
         "undated_out",
     )
+
+
+def outlet_quality_profile(processed: DataFrame) -> DataFrame:
+    """Per outlet: rows, tickers, and the shares of https links, undated rows
+    and blank titles, to find the outlets that degrade the data."""
+    rows = F.count(F.lit(1))
+    return processed.where(F.col("media") != "").groupBy("media").agg(
+        rows.alias("rows"),
+        F.count_distinct("stock").alias("tickers"),
+        (F.count_if(F.col("link").startswith("https://")) / rows).alias("https_share"),
+        (F.count_if(F.col("Formatted_Date").isNull()) / rows).alias("undated_share"),
+        (F.count_if(F.col("title") == "") / rows).alias("blank_title_share"),
+    )

@@ -90,3 +90,25 @@ def unresolved_date_labels(raw: DataFrame, run_date) -> DataFrame:
     return counts.where(dates.resolve_date(F.col("label"), run_date).isNull()).select(
         "label", "rows"
     )
+
+
+def label_drift_by_day(raw: DataFrame) -> DataFrame:
+    """Per extract day and resolution rule: landed rows and rows left undated.
+
+    Each row is resolved against its own extract day, as processing does, so
+    a new phrasing of the site shows up as a jump in 'other' or in undated
+    rows on the day it appears.
+    """
+    per_label = raw.groupBy("extract_date", dates.clean_label(F.col("date")).alias("label")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    scored = per_label.select(
+        "extract_date",
+        dates.label_case(F.col("label")).alias("label_case"),
+        "rows",
+        dates.resolve_date(F.col("label"), F.col("extract_date")).isNull().alias("undated"),
+    )
+    return scored.groupBy("extract_date", "label_case").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum(F.when(F.col("undated"), F.col("rows")).otherwise(0)).cast("bigint").alias("undated"),
+    )

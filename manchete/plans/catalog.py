@@ -520,3 +520,16 @@ def stream_fetch_status(spark: SparkSession, root: str) -> DataFrame:
     return stream_jobs.run_aggregate(
         stream_jobs.fetch_status_stream(log), fresh_dir(spark, "result"), fresh_dir(spark, "checkpoint")
     )
+
+
+# Reports added for monitoring the feed.
+
+
+def outlet_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per outlet of the processed history: volume and quality shares."""
+    return analytics.outlet_quality_profile(tables.processed_headlines(spark, root))
+
+
+def label_drift_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per extract day: landed rows per date-label rule and how many stay undated."""
+    return labels.label_drift_by_day(tables.raw_hits(spark, root))
