@@ -52,10 +52,10 @@ def listed(watch: DataFrame) -> DataFrame:
 def distinct_hits(raw: DataFrame) -> DataFrame:
     """Each (run_id, hit_rank) once; copies of a hit are identical rows.
 
-    Hash-partitioning by run_id lets the dedup and any later per-run
-    aggregate share one shuffle.
+    The dedup aggregates map-side before its shuffle, so even a hit copied
+    into a third of all rows reaches the reducer once per map task.
     """
-    return raw.repartition("run_id").dropDuplicates(["run_id", "hit_rank"])
+    return raw.dropDuplicates(["run_id", "hit_rank"])
 
 
 def combined_input(raw: DataFrame, log: DataFrame, watch: DataFrame, day=None) -> DataFrame:

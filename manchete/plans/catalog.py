@@ -426,7 +426,8 @@ def write_combined(spark: SparkSession, root: str) -> DataFrame:
     """Every logged day's combined snapshot stored by day and read back."""
     raw, log, watch = tables.raw_hits(spark, root), tables.fetch_log(spark, root), tables.watchlist(spark, root)
     store = fresh_dir(spark, "store")
-    lake.write_combined(runs.combined_input(raw, log, watch), store)
+    days = [r.extract_date for r in log.select("extract_date").distinct().collect()]
+    lake.write_combined(runs.combined_input(raw, log, watch), store, days)
     return lake.read_combined(spark, store)
 
 
