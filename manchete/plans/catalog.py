@@ -431,7 +431,7 @@ def write_combined(spark: SparkSession, root: str) -> DataFrame:
     return lake.read_combined(spark, store)
 
 
-def publish_sql_table(spark: SparkSession, root: str, name: str = "processed_headlines") -> DataFrame:
+def publish_sql_table(spark: SparkSession, root: str, name: str = "published_headlines") -> DataFrame:
     """The processed history published as a catalog table, read back by name."""
     return lake.publish_table(tables.processed_headlines(spark, root), name, fresh_dir(spark, "table"))
 
