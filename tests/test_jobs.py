@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -182,3 +183,25 @@ def test_standing_run_prefers_latest_then_larger_id(spark):
         schemas.FETCH_LOG,
     )
     assert [(r.run_id, r.status) for r in runs.standing_runs(log).collect()] == [(2, "empty")]
+
+
+def test_daily_run_lets_the_latest_source_win(spark, lake_tables, tmp_path):
+    raw, log, watch = lake_tables
+    hits = [{"title": "Fresh", "date": "Ontem", "link": "https://x/f", "img": "", "media": "M"}]
+    responses = spark.createDataFrame(
+        [
+            # Later than TK01's logged run: the response wins.
+            (10, "TK01", D1, T(2024, 7, 10, 10), "pt", "BR", 200, json.dumps(hits)),
+            # Same start as TK02's logged empty run: the logged run wins.
+            (11, "TK02", D1, T(2024, 7, 10, 9), "pt", "BR", 200, json.dumps(hits)),
+            # Unreadable payloads never become runs.
+            (12, "TK02", D1, T(2024, 7, 10, 11), "pt", "BR", 500, None),
+        ],
+        schemas.SEARCH_RESPONSES,
+    )
+    out = jobs.daily_run(responses, raw, log, watch, D1, str(tmp_path))
+    assert sorted((r.title, r.stock, r.Formatted_Date) for r in out.collect()) == [
+        ("Fresh", "TK01", dt.date(2024, 7, 9))
+    ]
+    fetched = {(r.stock, r.hits) for r in lake.read_fetched(spark, str(tmp_path)).collect()}
+    assert fetched == {("TK01", 1), ("TK02", 1)}
