@@ -35,13 +35,6 @@ def link_host(link: Column) -> Column:
     ).otherwise(F.lit(""))
 
 
-def letter_words(text: Column) -> Column:
-    """Maximal runs of Unicode letters, lower-cased, as an array."""
-    return F.transform(
-        F.regexp_extract_all(text, F.lit(r"(\p{L}+)"), 1), lambda w: F.lower(w)
-    )
-
-
 def alnum_words(text: Column) -> Column:
     """Maximal runs of Unicode letters or digits, lower-cased, as an array."""
     return F.transform(

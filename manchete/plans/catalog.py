@@ -1,9 +1,11 @@
 """Named reports over a lake root: each takes ``(spark, root)``.
 
-Every report reads the lake's tables under ``root`` and returns a lazy
-DataFrame; nothing is collected. Parameters such as the run date have
-defaults derived from the data (the latest extract or process day), so each
-report can run unattended, and every default can be overridden.
+Every report reads the lake's tables under ``root`` and returns a
+DataFrame. Only small aggregates reach the driver (a latest day, a size
+check); reports that write run their jobs and return the stored result read
+back. Parameters such as the run date have defaults derived from the data
+(the latest extract or process day), so each report can run unattended, and
+every default can be overridden.
 """
 
 from __future__ import annotations
@@ -13,8 +15,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from manchete.operators import analytics, approx, clean, labels, quality, runs, similarity
 from manchete import schemas
+from manchete.operators import analytics, approx, clean, labels, quality, runs, similarity
 from manchete.plans import jobs
 from manchete.session import fresh_dir
 from manchete.sinks import lake
@@ -38,10 +40,6 @@ def transform_news(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     return clean.transform_news(raw, run)
 
 
-def _latest_process(processed: DataFrame):
-    return processed.agg(F.max("process_date")).scalar()
-
-
 def _day_or_latest(df: DataFrame, column: str, day):
     """A concrete day: the one given, or the latest in ``column``."""
     return tables.as_date(day) if day is not None else tables.latest_day(df, column)
