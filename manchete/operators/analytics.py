@@ -197,3 +197,25 @@ def outlet_quality_profile(processed: DataFrame) -> DataFrame:
         (F.count_if(F.col("Formatted_Date").isNull()) / rows).alias("undated_share"),
         (F.count_if(F.col("title") == "") / rows).alias("blank_title_share"),
     )
+
+
+def snapshot_drift(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Per process day: stored rows against rows recomputed from the landings.
+
+    ``only_stored`` and ``only_recomputed`` are multiset differences (repeats
+    count), so a day whose snapshot is stale, partial or duplicated shows up
+    even when its row count happens to match. Both sides are tagged and
+    counted per distinct row in one aggregation (NULLs compare equal), which
+    takes a single shuffle.
+    """
+    cols = stored.columns
+    both = stored.select(*cols, F.lit(1).alias("s"), F.lit(0).alias("r")).unionByName(
+        recomputed.select(*cols, F.lit(0).alias("s"), F.lit(1).alias("r"))
+    )
+    per_row = both.groupBy(*cols).agg(F.sum("s").alias("s"), F.sum("r").alias("r"))
+    return per_row.groupBy("process_date").agg(
+        F.sum("s").cast("bigint").alias("stored_rows"),
+        F.sum("r").cast("bigint").alias("recomputed_rows"),
+        F.sum(F.greatest(F.col("s") - F.col("r"), F.lit(0))).cast("bigint").alias("only_stored"),
+        F.sum(F.greatest(F.col("r") - F.col("s"), F.lit(0))).cast("bigint").alias("only_recomputed"),
+    )

@@ -225,3 +225,15 @@ def stack_ticker_tables(frames) -> DataFrame:
     for df in tagged[1:]:
         stacked = stacked.unionByName(df, allowMissingColumns=True)
     return stacked
+
+
+def fetch_settings_drift(log: DataFrame, raw: DataFrame, lang: str = "pt", region: str = "BR") -> DataFrame:
+    """Runs searched with other settings than the pipeline's, and what they landed."""
+    odd = log.where((F.col("lang") != lang) | (F.col("region") != region))
+    landed = distinct_hits(raw.select("run_id", "hit_rank")).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("landed_rows")
+    )
+    return odd.join(landed, "run_id", "left").select(
+        "run_id", "stock", "extract_date", "status", "lang", "region",
+        F.coalesce("landed_rows", F.lit(0)).cast("bigint").alias("landed_rows"),
+    )

@@ -532,3 +532,16 @@ def outlet_quality_profile(spark: SparkSession, root: str) -> DataFrame:
 def label_drift_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Per extract day: landed rows per date-label rule and how many stay undated."""
     return labels.label_drift_by_day(tables.raw_hits(spark, root))
+
+
+def fetch_settings_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch runs that searched with other settings than pt / BR."""
+    return runs.fetch_settings_drift(tables.fetch_log(spark, root), tables.raw_hits(spark, root))
+
+
+def snapshot_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per process day: the stored snapshot against a recomputation from the landings."""
+    raw, log, watch = tables.raw_hits(spark, root), tables.fetch_log(spark, root), tables.watchlist(spark, root)
+    combined = runs.combined_input(raw, log, watch)
+    recomputed = clean.transform_news(combined, F.col("extract_date"))
+    return analytics.snapshot_drift(tables.processed_headlines(spark, root), recomputed)
