@@ -6,11 +6,12 @@ last committed micro-batch, and every sink write is idempotent per batch, so
 a batch replayed after a failure replaces its own output instead of adding
 to it.
 
-Counts are exact. A hit landed twice is counted once through streaming
-deduplication on its key (``run_id``, ``hit_rank``); that state grows with
-the number of distinct hits, so a cluster should run these jobs with the
-RocksDB state store. Results are small per-key tables, written in complete
-mode: each batch replaces the whole result.
+Landed hits arrive in ``landed_at`` order, and the copies of a hit landed
+twice carry the same ``landed_at``. Counts therefore deduplicate hits on
+their key (``run_id``, ``hit_rank``) within a watermark on ``landed_at``:
+the state holds only the keys of the last ``DEDUP_DELAY`` of landings, and
+counts stay exact. Results are small per-key tables (ticker-days, days),
+written in complete mode: each batch replaces the whole result.
 
 The processing stream never drops late rows: each micro-batch appends its
 rows to a landed store, then recomputes the processed snapshot of exactly
@@ -33,16 +34,28 @@ from manchete.sinks import lake
 ACCEPT_DAYS = 3
 """A hit counts when landed before midnight starting extract_date + 3 days."""
 
+DEDUP_DELAY = "1 day"
+"""How far landings may trail the latest one and still be deduplicated."""
 
-def stage_for_replay(df: DataFrame, folder: str, order: str, files: int = 6) -> None:
-    """Write ``df`` as ``files`` Parquet files split by ranges of ``order``.
 
-    Lets a file stream replay a stored table in micro-batches, for instance
-    to seed a streaming job with history.
+def stage_for_replay(df: DataFrame, folder: str, order: str, chunks: int = 6) -> None:
+    """Write ``df`` as ``chunks`` successive ranges of ``order`` under ``folder``.
+
+    Each range is written by its own job, oldest first, so a file stream
+    (which takes the oldest files first) replays the table in ``order``;
+    used to seed a streaming job with history. Range bounds come from one
+    approximate-quantile aggregate.
     """
-    df.repartitionByRange(files, order).sortWithinPartitions(order).write.mode(
-        "overwrite"
-    ).parquet(folder)
+    qs = [i / chunks for i in range(1, chunks)]
+    bounds = df.agg(F.percentile_approx(order, qs, 10_000)).first()[0] if qs else []
+    edges = [None, *sorted(set(bounds)), None]
+    for i, (lo, hi) in enumerate(zip(edges, edges[1:])):
+        part = df
+        if lo is not None:
+            part = part.where(F.col(order) > F.lit(lo))
+        if hi is not None:
+            part = part.where(F.col(order) <= F.lit(hi))
+        part.sortWithinPartitions(order).write.mode("overwrite").parquet(f"{folder}/chunk={i:05d}")
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 2) -> DataFrame:
@@ -67,12 +80,20 @@ def _run(query_writer, checkpoint: str) -> None:
         raise q.exception()
 
 
+def _distinct_hits(landed: DataFrame) -> DataFrame:
+    # Watermarks need a zone-aware timestamp; the local landing time read in
+    # the session zone keeps its order (up to an hour around clock changes,
+    # far inside the delay).
+    stamped = landed.withColumn("landed_ts", F.col("landed_at").cast("timestamp"))
+    return stamped.withWatermark("landed_ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(
+        ["run_id", "hit_rank"]
+    )
+
+
 def ticker_counts_stream(landed: DataFrame) -> DataFrame:
     """Per (stock, extract_date): distinct hits accepted in time, and dropped."""
     deadline = F.to_timestamp(F.date_add("extract_date", ACCEPT_DAYS)).cast("timestamp_ntz")
-    hits = landed.dropDuplicates(["run_id", "hit_rank"]).withColumn(
-        "accepted", F.col("landed_at") < deadline
-    )
+    hits = _distinct_hits(landed).withColumn("accepted", F.col("landed_at") < deadline)
     return hits.groupBy("stock", "extract_date").agg(
         F.count_if("accepted").alias("hits"),
         F.count_if(~F.col("accepted")).alias("dropped"),
@@ -81,7 +102,7 @@ def ticker_counts_stream(landed: DataFrame) -> DataFrame:
 
 def quality_counts_stream(landed: DataFrame) -> DataFrame:
     """Per extract day: distinct hits, blank titles, non-https links, blank labels."""
-    hits = landed.dropDuplicates(["run_id", "hit_rank"])
+    hits = _distinct_hits(landed)
     return hits.groupBy("extract_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~text.has_title(F.col("title"))).alias("null_title"),
