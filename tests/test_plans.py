@@ -31,3 +31,14 @@ def test_label_reports_evaluate_patterns_after_reducing_to_labels(spark, data_ro
     assert plan.count("Exchange") == 1
     assert "ReadSchema: struct<date:string>" in below_shuffle
     assert "regexp" not in below_shuffle
+
+
+def test_day_snapshot_pushes_its_day_filter(spark, data_root):
+    df = catalog.scan_day_snapshot(spark, f"{data_root}/sf0.001", day="2024-07-12")
+    assert "EqualTo(process_date,2024-07-12)" in plan_of(df)
+
+
+def test_counts_use_partial_aggregation_before_the_shuffle(spark, data_root):
+    plan = plan_of(catalog.daily_headlines_per_ticker(spark, f"{data_root}/sf0.001"))
+    first_exchange = plan.index("Exchange")
+    assert "partial_count" in plan[first_exchange:] or "HashAggregate(keys=[stock" in plan[first_exchange:]
