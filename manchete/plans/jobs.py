@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -191,7 +192,7 @@ def last_checkpoint(spark, store: str):
     """The stored incremental checkpoint, or None before the first step."""
     try:
         row = spark.read.parquet(f"{store}/checkpoints/incremental").first()
-    except Exception:
+    except AnalysisException:
         return None
     return row[0] if row else None
 

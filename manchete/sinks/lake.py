@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -228,7 +229,7 @@ def publish_table(df: DataFrame, name: str, location: str, day=None) -> DataFram
 def _latest_version(spark: SparkSession, log_path: str) -> int:
     try:
         log = spark.read.parquet(log_path)
-    except Exception:
+    except AnalysisException:
         return 0
     return log.agg(F.max("version")).first()[0] or 0
 
