@@ -25,8 +25,13 @@ from manchete.streaming import jobs as stream_jobs
 
 
 def _latest_extract(raw: DataFrame):
-    """The latest extract day, as a scalar subquery evaluated once."""
-    return raw.agg(F.max("extract_date")).scalar()
+    """The latest extract day, computed once as a literal.
+
+    A literal (rather than a subquery) is folded by the optimizer, e.g. the
+    run year of yearless labels becomes a constant, and the day column is
+    scanned once however often the date is used.
+    """
+    return tables.latest_day(raw, "extract_date")
 
 
 def transform_news(spark: SparkSession, root: str, run_date=None) -> DataFrame:
