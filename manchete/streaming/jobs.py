@@ -38,7 +38,7 @@ DEDUP_DELAY = "1 day"
 """How far landings may trail the latest one and still be deduplicated."""
 
 
-def stage_for_replay(df: DataFrame, folder: str, order: str, chunks: int = 6) -> None:
+def stage_for_replay(df: DataFrame, folder: str, order: str, chunks: int = 4) -> None:
     """Write ``df`` as ``chunks`` successive ranges of ``order`` under ``folder``.
 
     Each range is written by its own job, oldest first, so a file stream
