@@ -87,46 +87,56 @@ def watchlist(spark: SparkSession, root: str) -> DataFrame:
 
 
 def date_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Per distinct landed label: the day, month token and year it writes."""
     return labels.date_parts(tables.raw_hits(spark, root))
 
 
 def default_year(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Per distinct landed label: its written year, else the run date's year."""
     raw = tables.raw_hits(spark, root)
     return labels.default_year(raw, _latest_extract(raw) if run_date is None else run_date)
 
 
 def month_number(spark: SparkSession, root: str) -> DataFrame:
+    """Per distinct landed label: the two-digit number of its month abbreviation."""
     return labels.month_number(tables.raw_hits(spark, root))
 
 
 def absolute_date(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Per distinct landed label: the calendar date it writes, NULL when not a real date."""
     raw = tables.raw_hits(spark, root)
     return labels.absolute_date(raw, _latest_extract(raw) if run_date is None else run_date)
 
 
 def yesterday_offset(spark: SparkSession, root: str) -> DataFrame:
+    """Per distinct landed label: 1 when it is exactly 'Ontem', else NULL."""
     return labels.yesterday_offset(tables.raw_hits(spark, root))
 
 
 def days_ago_offset(spark: SparkSession, root: str) -> DataFrame:
+    """Per distinct landed label: N of 'N dias atrás', else NULL."""
     return labels.days_ago_offset(tables.raw_hits(spark, root))
 
 
 def same_day_offset(spark: SparkSession, root: str) -> DataFrame:
+    """Per distinct landed label: the relative day offset (hours 0, yesterday 1, N days N)."""
     return labels.same_day_offset(tables.raw_hits(spark, root))
 
 
 def resolve_date(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Per distinct landed label: its publication date for one run date."""
     raw = tables.raw_hits(spark, root)
     return labels.resolve_date(raw, _latest_extract(raw) if run_date is None else run_date)
 
 
 def date_label_profile(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Landed rows and undated rows per date-label rule, for one run date."""
     raw = tables.raw_hits(spark, root)
     return labels.date_label_profile(raw, _latest_extract(raw) if run_date is None else run_date)
 
 
 def unresolved_date_labels(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Every trimmed landed label that resolves to no date, with its row count."""
     raw = tables.raw_hits(spark, root)
     return labels.unresolved_date_labels(raw, _latest_extract(raw) if run_date is None else run_date)
 
@@ -135,38 +145,47 @@ def unresolved_date_labels(spark: SparkSession, root: str, run_date=None) -> Dat
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the six text columns of the landed hits."""
     return quality.check_not_null(tables.raw_hits(spark, root))
 
 
 def check_regex(spark: SparkSession, root: str) -> DataFrame:
+    """The link, image and title rules applied to raw landed values, before cleaning."""
     return quality.check_regex(tables.raw_hits(spark, root))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The nine-rule suite over the whole processed history."""
     return quality.quality_report(tables.processed_headlines(spark, root))
 
 
 def quality_report_raw(spark: SparkSession, root: str) -> DataFrame:
+    """The rules that apply to landed hits, over raw values where NULLs can occur."""
     return quality.quality_report_raw(tables.raw_hits(spark, root))
 
 
 def quality_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Every rule violation of the processed history, with the value and the row."""
     return quality.quality_violations(tables.processed_headlines(spark, root))
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Per process day: whether all nine rules pass, and which fail."""
     return quality.quality_gate(tables.processed_headlines(spark, root))
 
 
 def quality_by_ticker(spark: SparkSession, root: str) -> DataFrame:
+    """Rule failures per process day and ticker."""
     return quality.quality_by_ticker(tables.processed_headlines(spark, root))
 
 
 def quality_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per process day: the share of processed rows failing at least one rule."""
     return quality.quality_trend(tables.processed_headlines(spark, root))
 
 
 def future_dated_headlines(spark: SparkSession, root: str) -> DataFrame:
+    """Processed rows dated after their process day (such as yearless labels)."""
     return quality.future_dated_headlines(tables.processed_headlines(spark, root))
 
 
@@ -174,6 +193,7 @@ def future_dated_headlines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_run_per_ticker_day(spark: SparkSession, root: str) -> DataFrame:
+    """The standing run of each ticker-day, what it landed and how many runs it replaced."""
     return runs.latest_run_per_ticker_day(tables.fetch_log(spark, root), tables.raw_hits(spark, root))
 
 
@@ -184,42 +204,51 @@ def union_tickers(spark: SparkSession, root: str, day=None) -> DataFrame:
 
 
 def tag_ticker(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed hit with the ticker its run searched for, and whether it matches."""
     return runs.tag_ticker(tables.raw_hits(spark, root), tables.fetch_log(spark, root))
 
 
 def ticker_day_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hits and blank titles of each watched ticker's standing run per day."""
     return runs.ticker_day_counts(
         tables.raw_hits(spark, root), tables.fetch_log(spark, root), tables.watchlist(spark, root)
     )
 
 
 def missing_tickers(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """Watched tickers without a completed fetch on one day (default: the latest logged)."""
     log = tables.fetch_log(spark, root)
     return runs.missing_tickers(tables.watchlist(spark, root), log, _day_or_latest(log, "extract_date", day))
 
 
 def resume_fetch_run(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """Watched tickers still to fetch on one day, with attempts and last status."""
     log = tables.fetch_log(spark, root)
     return runs.resume_fetch_run(tables.watchlist(spark, root), log, _day_or_latest(log, "extract_date", day))
 
 
 def fetch_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per extract day: watched tickers fetched with hits, fetched empty, and missing."""
     return runs.fetch_coverage(tables.watchlist(spark, root), tables.fetch_log(spark, root))
 
 
 def fetch_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Completed runs whose landed hits differ from the count the search reported."""
     return runs.fetch_reconciliation(tables.fetch_log(spark, root), tables.raw_hits(spark, root))
 
 
 def duplicate_landings(spark: SparkSession, root: str) -> DataFrame:
+    """Hits that one run landed more than once, with the number of copies."""
     return runs.duplicate_landings(tables.raw_hits(spark, root))
 
 
 def late_landings(spark: SparkSession, root: str, days: int = 1) -> DataFrame:
+    """Hits landed more than N days after their extract day, which snapshot jobs miss."""
     return runs.late_landings(tables.raw_hits(spark, root), days)
 
 
 def retired_ticker_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Runs and hits of fetched tickers that are no longer on the watchlist."""
     return runs.retired_ticker_hits(
         tables.fetch_log(spark, root), tables.raw_hits(spark, root), tables.watchlist(spark, root)
     )
@@ -241,50 +270,62 @@ def scan_day_snapshot(spark: SparkSession, root: str, day=None) -> DataFrame:
 
 
 def daily_headlines_per_ticker(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct articles per ticker and publication date."""
     return analytics.daily_headlines_per_ticker(tables.processed_headlines(spark, root))
 
 
 def company_headlines(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct articles per company and publication date, merging its share classes."""
     return analytics.company_headlines(tables.processed_headlines(spark, root), tables.watchlist(spark, root))
 
 
 def top_media_per_ticker(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Per ticker, the k outlets with the most distinct articles."""
     return analytics.top_media_per_ticker(tables.processed_headlines(spark, root), k)
 
 
 def ticker_co_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of tickers whose searches returned the same links, with how many."""
     return analytics.ticker_co_mentions(tables.processed_headlines(spark, root))
 
 
 def trending_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per ticker and process day against the previous day, ranked by change."""
     return analytics.trending_tickers(tables.processed_headlines(spark, root))
 
 
 def publication_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker: how many days old headlines are when processed."""
     return analytics.publication_lag(tables.processed_headlines(spark, root))
 
 
 def link_host_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, https rows and tickers per link host of the processed history."""
     return analytics.link_host_profile(tables.processed_headlines(spark, root))
 
 
 def article_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Per distinct landed link: first landing, first extract day, tickers and runs."""
     return analytics.article_first_seen(tables.raw_hits(spark, root))
 
 
 def reporter_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per byline: rows, distinct articles and tickers, first and last date."""
     return analytics.reporter_activity(tables.processed_headlines(spark, root))
 
 
 def headline_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per ticker and headline word of three or more letters."""
     return analytics.headline_terms(tables.processed_headlines(spark, root))
 
 
 def title_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Landed titles that will be blank, multi-line, oddly padded or very long."""
     return analytics.title_anomalies(tables.raw_hits(spark, root))
 
 
 def clean_step_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per extract day: rows into processing, title drops, output rows and repeats removed."""
     return analytics.clean_step_counts(
         tables.raw_hits(spark, root), tables.fetch_log(spark, root), tables.watchlist(spark, root)
     )
@@ -456,18 +497,22 @@ def merge_processed_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct landed links per ticker and month (HyperLogLog++, within a few percent)."""
     return approx.approx_distinct_articles(tables.raw_hits(spark, root))
 
 
 def approx_publication_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of publication lag per ticker."""
     return approx.approx_publication_lag_quantiles(tables.processed_headlines(spark, root))
 
 
 def approx_top_media(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k outlets with the most landed hits, using a spilling count and a top-k."""
     return approx.approx_top_media(tables.raw_hits(spark, root), k)
 
 
 def review_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """A reproducible Bernoulli sample of processed headlines for manual review."""
     return approx.review_sample(tables.processed_headlines(spark, root), fraction, seed)
 
 
@@ -475,10 +520,12 @@ def review_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed:
 
 
 def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of different headlines of one ticker with word Jaccard of 0.8 or more."""
     return similarity.near_duplicate_titles(tables.processed_headlines(spark, root))
 
 
 def story_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Links grouped into stories through shared headlines, with each story's size."""
     return similarity.story_groups(tables.processed_headlines(spark, root))
 
 
