@@ -185,6 +185,11 @@ def write_quarantine(df: DataFrame, root: str, days=None) -> None:
     replace_partitions(df, f"{root}/quarantine", "extract_date", days)
 
 
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined responses: response_id, stock, extract_date, http_status, reason."""
+    return without_markers(spark.read.parquet(f"{root}/quarantine"), ["extract_date"])
+
+
 def append_quality(report: DataFrame, root: str, run_ts: _dt.datetime) -> None:
     """Append a rule report (with ``run_date``) to the quality history."""
     stamped = report.withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz"))
@@ -199,6 +204,11 @@ def write_violations(df: DataFrame, root: str, days) -> None:
     replace_partitions(df, f"{root}/violations", "run_date", days)
 
 
+def read_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Violating rows of the latest check of each day, with the rule and value."""
+    return without_markers(spark.read.parquet(f"{root}/violations"), ["run_date"])
+
+
 def publish_table(df: DataFrame, name: str, location: str, day=None) -> DataFrame:
     """Expose processed rows as a catalog table partitioned by process day.
 

@@ -82,6 +82,9 @@ def test_quality_gate_raises_after_writing(spark, tmp_path):
         jobs.quality_job(processed, D1, str(tmp_path))
     history = lake.read_quality(spark, str(tmp_path))
     assert history.count() == 9
+    assert [(r.rule_id, r.value) for r in lake.read_violations(spark, str(tmp_path)).collect()] == [
+        ("R6", "http://a")
+    ]
     assert history.where("rule_id = 'R6' AND NOT success").count() == 1
     with pytest.raises(tables.MissingSnapshotError):
         jobs.quality_job(processed, D2, str(tmp_path))
@@ -205,3 +208,22 @@ def test_daily_run_lets_the_latest_source_win(spark, lake_tables, tmp_path):
     ]
     fetched = {(r.stock, r.hits) for r in lake.read_fetched(spark, str(tmp_path)).collect()}
     assert fetched == {("TK01", 1), ("TK02", 1)}
+
+
+def test_extract_lands_hits_and_quarantines_bad_payloads(spark, lake_tables, tmp_path):
+    _, _, watch = lake_tables
+    responses = spark.createDataFrame(
+        [
+            (1, "TK01", D1, T(2024, 7, 10, 9), "pt", "BR", 200, json.dumps([{"title": "A", "date": "Ontem"}])),
+            (2, "TK02", D1, T(2024, 7, 10, 9), "pt", "BR", 200, "[]"),
+            (3, "TK09", D1, T(2024, 7, 10, 9), "pt", "BR", 200, '[{"title": "cut'),
+        ],
+        schemas.SEARCH_RESPONSES,
+    )
+    hits = jobs.extract_job(responses, watch, D1, str(tmp_path))
+    assert [(r.stock, r.hit_rank, r.title) for r in hits.collect()] == [("TK01", 1, "A")]
+    assert {(r.stock, r.hits) for r in lake.read_fetched(spark, str(tmp_path)).collect()} == {
+        ("TK01", 1), ("TK02", 0)
+    }
+    quarantined = lake.read_quarantine(spark, str(tmp_path)).collect()
+    assert [(r.response_id, r.reason) for r in quarantined] == [(3, "invalid_json")]
