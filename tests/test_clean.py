@@ -41,7 +41,7 @@ def test_transform_drops_blank_titles_and_collapses_label_copies(spark):
 
 
 def test_transform_edge_rows(spark):
-    nbsp = " "
+    nbsp = "\u00a0"
     df = spark.createDataFrame(
         [
             ("   ", "Ontem", "https://a/1", None, "M", None, "TK01"),
