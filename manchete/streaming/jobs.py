@@ -132,30 +132,40 @@ def run_aggregate(stream: DataFrame, result_path: str, checkpoint: str) -> DataF
     return stream.sparkSession.read.parquet(result_path)
 
 
+def process_batch(batch: DataFrame, batch_id: int, log: DataFrame, watch: DataFrame, store: str) -> None:
+    """One micro-batch of the processing stream; replaying it changes nothing.
+
+    The batch's rows land under (extract day, batch id), replacing any
+    earlier attempt of the same batch; then every extract day it touched is
+    recomputed from all rows landed so far and replaced in the processed store.
+    """
+    spark = batch.sparkSession
+    landed_root = f"{store}/landed"
+    rows = batch.withColumn("batch_id", F.lit(batch_id)).cache()
+    days = sorted({r.extract_date for r in rows.select("extract_date").distinct().collect()})
+    if days:
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("extract_date", "batch_id")
+            .parquet(landed_root)
+        )
+        so_far = spark.read.schema(_LANDED).parquet(landed_root).where(
+            F.col("extract_date").isin(days)
+        ).drop("batch_id")
+        combined = runs.combined_input(so_far, log.where(F.col("extract_date").isin(days)), watch)
+        lake.write_processed(clean.transform_news(combined, F.col("extract_date")), store, days)
+    rows.unpersist()
+
+
 def process_stream(landed: DataFrame, log: DataFrame, watch: DataFrame, store: str, checkpoint: str) -> DataFrame:
     """Keep each extract day's processed snapshot up to date as hits land."""
-    spark = landed.sparkSession
-    landed_root = f"{store}/landed"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id)).cache()
-        days = sorted({r.extract_date for r in rows.select("extract_date").distinct().collect()})
-        if days:
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("extract_date", "batch_id")
-                .parquet(landed_root)
-            )
-            so_far = spark.read.schema(_LANDED).parquet(landed_root).where(
-                F.col("extract_date").isin(days)
-            ).drop("batch_id")
-            combined = runs.combined_input(so_far, log.where(F.col("extract_date").isin(days)), watch)
-            lake.write_processed(clean.transform_news(combined, F.col("extract_date")), store, days)
-        rows.unpersist()
+        process_batch(batch, batch_id, log, watch, store)
 
     _run(landed.writeStream.foreachBatch(per_batch), checkpoint)
-    return lake.read_processed(spark, store)
+    return lake.read_processed(landed.sparkSession, store)
 
 
 _LANDED = T.StructType(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from manchete import schemas
 from manchete.plans import jobs
+from manchete.sinks import lake
 from manchete.streaming import jobs as stream_jobs
 from manchete.sources import tables
 from oracle import normalized
@@ -53,3 +54,19 @@ def test_ticker_counts_survive_a_restart(spark, lake_root, tmp_path):
         F.count_if("ok").alias("hits"), F.count_if(~F.col("ok")).alias("dropped")
     )
     assert normalized(final.collect()) == normalized(expected.collect())
+
+
+def test_replaying_a_batch_changes_nothing(spark, lake_root, tmp_path):
+    raw = tables.raw_hits(spark, lake_root)
+    log, watch = tables.fetch_log(spark, lake_root), tables.watchlist(spark, lake_root)
+    cut = raw.agg(F.percentile_approx("landed_at", 0.5)).first()[0]
+    first, second = raw.where(F.col("landed_at") <= cut), raw.where(F.col("landed_at") > cut)
+    store = str(tmp_path / "store")
+    stream_jobs.process_batch(first, 0, log, watch, store)
+    stream_jobs.process_batch(second, 1, log, watch, store)
+    once = normalized(lake.read_processed(spark, store).collect())
+    # A crash after batch 1 landed but before it was committed replays it.
+    stream_jobs.process_batch(second, 1, log, watch, store)
+    assert normalized(lake.read_processed(spark, store).collect()) == once
+    lo, hi = raw.agg(F.min("extract_date"), F.max("extract_date")).first()
+    assert once == normalized(jobs.backfill_rows(raw, log, watch, lo, hi).collect())
