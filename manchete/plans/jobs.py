@@ -270,3 +270,28 @@ def daily_run(responses: DataFrame, raw: DataFrame, log: DataFrame, watch: DataF
     if with_checks:
         quality_job(result, day, store)
     return result
+
+
+def quality_gate_job(processed: DataFrame, store: str, run_ts: _dt.datetime | None = None,
+                     raise_on_failure: bool = True) -> DataFrame:
+    """Check every process day of ``processed`` and gate on the result.
+
+    Appends each day's nine-rule report to the quality history first; then
+    raises, naming the failing days and rules, when any day failed. The
+    processed snapshots are never touched. Returns the per-day verdicts.
+    """
+    run_ts = run_ts or _dt.datetime.now().replace(microsecond=0)
+    lake.append_quality(quality.quality_history(processed), store, run_ts)
+    spark = processed.sparkSession
+    written = lake.read_quality(spark, store).where(
+        F.col("run_ts") == F.lit(run_ts).cast("timestamp_ntz")
+    )
+    verdicts = written.groupBy(F.col("run_date").alias("process_date")).agg(
+        F.array_sort(F.collect_list(F.when(~F.col("success"), F.col("rule_id")))).alias("failed_rules")
+    ).select("process_date", (F.size("failed_rules") == 0).alias("passed"), "failed_rules")
+    if raise_on_failure:
+        failing = verdicts.where(~F.col("passed")).orderBy("process_date").limit(20).collect()
+        if failing:
+            detail = "; ".join(f"{r.process_date}: {', '.join(r.failed_rules)}" for r in failing)
+            raise quality.QualityGateError(f"quality rules failed on {detail}")
+    return verdicts

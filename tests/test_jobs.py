@@ -227,3 +227,19 @@ def test_extract_lands_hits_and_quarantines_bad_payloads(spark, lake_tables, tmp
     }
     quarantined = lake.read_quarantine(spark, str(tmp_path)).collect()
     assert [(r.response_id, r.reason) for r in quarantined] == [(3, "invalid_json")]
+
+
+def test_gate_job_writes_every_day_before_failing(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [("t", "https://a", "", "M", "R", "TK01", D1, D1), ("t", "http://a", "", "M", "R", "TK01", D2, D2)],
+        schemas.PROCESSED,
+    )
+    with pytest.raises(quality.QualityGateError, match=f"{D2}: R6"):
+        jobs.quality_gate_job(rows, str(tmp_path))
+    history = lake.read_quality(spark, str(tmp_path))
+    assert history.count() == 18
+    verdicts = jobs.quality_gate_job(rows, str(tmp_path), raise_on_failure=False)
+    assert sorted((r.process_date, r.passed, r.failed_rules) for r in verdicts.collect()) == [
+        (D1, True, []), (D2, False, ["R6"])
+    ]
+    assert lake.read_quality(spark, str(tmp_path)).count() == 36
