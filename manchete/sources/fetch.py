@@ -67,3 +67,25 @@ def fetch_news(watch: DataFrame, fetcher: Callable, lang: str = "pt", region: st
     responses = fetch_responses(watch, fetcher, lang, region, tasks).where(F.col("http_status") == 200)
     elems = payloads.elements(responses, ["stock"])
     return payloads.bind_fields(elems, ["stock"]).select("stock", "hit_rank", *TEXT_COLUMNS)
+
+
+def land_responses(responses: DataFrame, day, path: str) -> DataFrame:
+    """Append fetched responses to a responses store, once, and read it back.
+
+    Rows get the extract day and a ``response_id`` that is a 64-bit hash of
+    the ticker, receipt time and settings of the search, so landing the same
+    responses again yields the same ids (and identical repeated rows, which
+    readers count once). Landing right after the fetch keeps the search from
+    being repeated when the plan is evaluated again.
+    """
+    from manchete.schemas import SEARCH_RESPONSES
+    from manchete.sources.tables import as_date
+
+    landed = responses.select(
+        F.xxhash64("stock", "fetched_at", "lang", "region").alias("response_id"),
+        "stock",
+        F.lit(as_date(day)).alias("extract_date"),
+        "fetched_at", "lang", "region", "http_status", "payload",
+    )
+    landed.write.mode("append").partitionBy("extract_date").parquet(path)
+    return responses.sparkSession.read.schema(SEARCH_RESPONSES).parquet(path)
