@@ -5,6 +5,8 @@ for the cluster; see ``--help`` of each command.
 
     python -m manchete daily --lake ROOT --store STORE --date 2024-07-12 --with-checks
     python -m manchete backfill --lake ROOT --store STORE --first 2024-01-02 --last 2024-07-12
+    python -m manchete incremental --lake ROOT --store STORE
+    python -m manchete gate --lake ROOT --store STORE
     python -m manchete report transform_news --lake ROOT --out PATH
 """
 
@@ -14,8 +16,10 @@ import argparse
 import inspect
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from manchete.plans import catalog, jobs
+from manchete.sinks import lake
 from manchete.sources import tables
 
 
@@ -46,7 +50,12 @@ def main(argv=None) -> None:
     check = sub.add_parser("check", help="check one processed day against the rule suite")
     check.add_argument("--date", required=True)
 
-    for p in (daily, process, backfill, check):
+    incremental = sub.add_parser("incremental", help="reprocess the days touched since the last checkpoint")
+    incremental.add_argument("--until", help="new checkpoint (default: the latest landing)")
+
+    gate = sub.add_parser("gate", help="check every processed day and fail if any fails")
+
+    for p in (daily, process, backfill, check, incremental, gate):
         p.add_argument("--lake", required=True, help="root holding <table>.parquet")
         p.add_argument("--store", required=True, help="root of the written stores")
 
@@ -73,9 +82,13 @@ def main(argv=None) -> None:
     elif args.command == "backfill":
         jobs.backfill_days(raw, log, watch, args.first, args.last, args.store)
     elif args.command == "check":
-        from manchete.sinks import lake
-
         jobs.quality_job(lake.read_processed(spark, args.store), args.date, args.store)
+    elif args.command == "incremental":
+        since = jobs.last_checkpoint(spark, args.store)
+        until = args.until or raw.agg(F.max("landed_at")).first()[0]
+        jobs.incremental_process(raw, log, watch, since, until, args.store)
+    elif args.command == "gate":
+        jobs.quality_gate_job(lake.read_processed(spark, args.store), args.store)
 
 
 if __name__ == "__main__":
