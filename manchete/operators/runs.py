@@ -58,18 +58,21 @@ def distinct_hits(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["run_id", "hit_rank"])
 
 
-def combined_input(raw: DataFrame, log: DataFrame, watch: DataFrame, day=None) -> DataFrame:
+def combined_input(raw: DataFrame, log: DataFrame, watch: DataFrame, day=None,
+                   each_hit_once: bool = True) -> DataFrame:
     """The hits of each listed ticker's standing run (of one day, or all days).
 
-    Each (run_id, hit_rank) appears once; rows of killed, errored or
-    superseded runs and of unlisted tickers are excluded.
+    Rows of killed, errored or superseded runs and of unlisted tickers are
+    excluded, and each (run_id, hit_rank) appears once. Processing may pass
+    ``each_hit_once=False``: copies of a hit are identical rows, so the
+    transform's own deduplication removes them and this shuffle is saved.
     """
     runs = standing_runs(log, day).join(listed(watch), "stock", "left_semi")
     hits = raw
     if day is not None:
         hits = hits.where(F.col("extract_date") == F.lit(as_date(day)))
     chosen = hits.join(runs.select("run_id"), "run_id", "left_semi")
-    return chosen.dropDuplicates(["run_id", "hit_rank"])
+    return chosen.dropDuplicates(["run_id", "hit_rank"]) if each_hit_once else chosen
 
 
 def union_tickers(raw: DataFrame, log: DataFrame, day) -> DataFrame:

@@ -594,6 +594,6 @@ def fetch_settings_drift(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per process day: the stored snapshot against a recomputation from the landings."""
     raw, log, watch = tables.raw_hits(spark, root), tables.fetch_log(spark, root), tables.watchlist(spark, root)
-    combined = runs.combined_input(raw, log, watch)
+    combined = runs.combined_input(raw, log, watch, each_hit_once=False)
     recomputed = clean.transform_news(combined, F.col("extract_date"))
     return analytics.snapshot_drift(tables.processed_headlines(spark, root), recomputed)

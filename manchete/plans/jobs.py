@@ -113,7 +113,7 @@ def combine_job(raw: DataFrame, log: DataFrame, watch: DataFrame, day, store: st
 
 def process_rows(raw: DataFrame, log: DataFrame, watch: DataFrame, day) -> DataFrame:
     """The processed rows of one day (missing tickers allowed)."""
-    combined = runs.combined_input(raw, log, watch, day)
+    combined = runs.combined_input(raw, log, watch, day, each_hit_once=False)
     return clean.transform_news(combined, as_date(day))
 
 
@@ -130,7 +130,7 @@ def backfill_rows(raw: DataFrame, log: DataFrame, watch: DataFrame, first, last)
     Each row resolves its relative label against its own extract day.
     """
     in_range = F.col("extract_date").between(_day(first), _day(last))
-    combined = runs.combined_input(raw.where(in_range), log.where(in_range), watch)
+    combined = runs.combined_input(raw.where(in_range), log.where(in_range), watch, each_hit_once=False)
     return clean.transform_news(combined, F.col("extract_date"))
 
 
@@ -178,7 +178,7 @@ def incremental_process(raw: DataFrame, log: DataFrame, watch: DataFrame, since,
     in_days = F.col("extract_date").isin(days)
     visible_raw = raw.where((F.col("landed_at") <= hi) & in_days)
     visible_log = log.where((F.col("started_at") <= hi) & in_days)
-    combined = runs.combined_input(visible_raw, visible_log, watch)
+    combined = runs.combined_input(visible_raw, visible_log, watch, each_hit_once=False)
     rows = clean.transform_news(combined, F.col("extract_date"))
     lake.write_processed(rows, store, days)
     spark = raw.sparkSession

@@ -153,7 +153,9 @@ def process_batch(batch: DataFrame, batch_id: int, log: DataFrame, watch: DataFr
         so_far = spark.read.schema(_LANDED).parquet(landed_root).where(
             F.col("extract_date").isin(days)
         ).drop("batch_id")
-        combined = runs.combined_input(so_far, log.where(F.col("extract_date").isin(days)), watch)
+        combined = runs.combined_input(
+            so_far, log.where(F.col("extract_date").isin(days)), watch, each_hit_once=False
+        )
         lake.write_processed(clean.transform_news(combined, F.col("extract_date")), store, days)
     rows.unpersist()
 
