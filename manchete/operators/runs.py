@@ -14,7 +14,7 @@ when one ticker holds a third of all hits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from manchete.functions import text
@@ -240,3 +240,37 @@ def fetch_settings_drift(log: DataFrame, raw: DataFrame, lang: str = "pt", regio
         "run_id", "stock", "extract_date", "status", "lang", "region",
         F.coalesce("landed_rows", F.lit(0)).cast("bigint").alias("landed_rows"),
     )
+
+
+def ticker_coverage_gaps(watch: DataFrame, log: DataFrame) -> DataFrame:
+    """Per listed ticker: days fetched, days missed, longest and current gap.
+
+    Days span the log's first to last extract day. Gaps are computed between
+    consecutive completed days of a ticker (a window over its completed days,
+    at most one row per day), so no ticker-by-day grid is built.
+    """
+    bounds = log.agg(F.min("extract_date").alias("lo"), F.max("extract_date").alias("hi"))
+    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    done = completed(log).join(listed(watch), "stock", "left_semi").select("stock", "extract_date").distinct()
+    order = Window.partitionBy("stock").orderBy("extract_date")
+    gaps = done.select(
+        "stock", "extract_date",
+        (F.datediff("extract_date", F.coalesce(F.lag("extract_date").over(order), F.date_sub(lo, 1))) - 1)
+        .alias("gap_before"),
+    )
+    per_ticker = gaps.groupBy("stock").agg(
+        F.count(F.lit(1)).alias("completed_days"),
+        F.max("gap_before").alias("longest_inner"),
+        F.max("extract_date").alias("last_completed"),
+    )
+    total = F.datediff(hi, lo) + 1
+    out = listed(watch).join(per_ticker, "stock", "left")
+    current = F.coalesce(F.datediff(hi, "last_completed"), total)
+    return out.select(
+        "stock",
+        F.coalesce("completed_days", F.lit(0)).cast("bigint").alias("completed_days"),
+        (total - F.coalesce("completed_days", F.lit(0))).cast("bigint").alias("missing_days"),
+        F.greatest(F.coalesce("longest_inner", total), current).cast("int").alias("longest_gap"),
+        current.cast("int").alias("current_gap"),
+        "last_completed",
+    )

@@ -597,3 +597,8 @@ def snapshot_drift(spark: SparkSession, root: str) -> DataFrame:
     combined = runs.combined_input(raw, log, watch, each_hit_once=False)
     recomputed = clean.transform_news(combined, F.col("extract_date"))
     return analytics.snapshot_drift(tables.processed_headlines(spark, root), recomputed)
+
+
+def ticker_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per watched ticker: days fetched and missed, longest and current run of missed days."""
+    return runs.ticker_coverage_gaps(tables.watchlist(spark, root), tables.fetch_log(spark, root))

@@ -243,3 +243,30 @@ def test_gate_job_writes_every_day_before_failing(spark, tmp_path):
         (D1, True, []), (D2, False, ["R6"])
     ]
     assert lake.read_quality(spark, str(tmp_path)).count() == 36
+
+
+def test_coverage_gaps_by_brute_force(spark):
+    days = [dt.date(2024, 7, d) for d in range(1, 6)]
+    watch = spark.createDataFrame([("TK01", "A"), ("TK02", "B")], schemas.WATCHLIST)
+    log = spark.createDataFrame(
+        [
+            (1, "TK01", days[0], T(2024, 7, 1, 9), None, "ok", 1, "pt", "BR"),
+            (2, "TK01", days[2], T(2024, 7, 3, 9), None, "empty", 0, "pt", "BR"),
+            (3, "TK01", days[3], T(2024, 7, 4, 9), None, "error", None, "pt", "BR"),
+            (4, "TK09", days[4], T(2024, 7, 5, 9), None, "ok", 1, "pt", "BR"),
+        ],
+        schemas.FETCH_LOG,
+    )
+    got = {r.stock: (r.completed_days, r.missing_days, r.longest_gap, r.current_gap, r.last_completed)
+           for r in runs.ticker_coverage_gaps(watch, log).collect()}
+
+    def brute(done):
+        flags = [d in done for d in days]
+        runs_of_missing, current = [], 0
+        for f in flags:
+            current = 0 if f else current + 1
+            runs_of_missing.append(current)
+        return (sum(flags), len(days) - sum(flags), max(runs_of_missing), runs_of_missing[-1],
+                max(done) if done else None)
+
+    assert got == {"TK01": brute({days[0], days[2]}), "TK02": brute(set())}
