@@ -270,3 +270,17 @@ def test_coverage_gaps_by_brute_force(spark):
                 max(done) if done else None)
 
     assert got == {"TK01": brute({days[0], days[2]}), "TK02": brute(set())}
+
+
+def test_two_days_and_a_rerun_read_through_sql(spark, lake_tables, tmp_path):
+    raw, log, watch = lake_tables
+    store = str(tmp_path / "store")
+    jobs.process_job(raw, log, watch, D1, store)
+    jobs.process_job(raw, log, watch, D2, store)
+    lake.publish_table(lake.read_processed(spark, store), "headlines_two_days", str(tmp_path / "table"))
+    rerun = jobs.process_job(raw, log, watch, D1, store)
+    lake.publish_table(rerun, "headlines_two_days", str(tmp_path / "table"), day=D1)
+    got = spark.sql(
+        "SELECT process_date, count(*) AS n FROM headlines_two_days GROUP BY process_date ORDER BY process_date"
+    ).collect()
+    assert [(r.process_date, r.n) for r in got] == [(D1, 2), (D2, 1)]
