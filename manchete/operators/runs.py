@@ -249,9 +249,10 @@ def ticker_coverage_gaps(watch: DataFrame, log: DataFrame) -> DataFrame:
     consecutive completed days of a ticker (a window over its completed days,
     at most one row per day), so no ticker-by-day grid is built.
     """
-    bounds = log.agg(F.min("extract_date").alias("lo"), F.max("extract_date").alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
-    done = completed(log).join(listed(watch), "stock", "left_semi").select("stock", "extract_date").distinct()
+    lo_day, hi_day = log.agg(F.min("extract_date"), F.max("extract_date")).first()
+    lo, hi = F.lit(lo_day), F.lit(hi_day)
+    tickers = listed(watch)
+    done = completed(log).join(tickers, "stock", "left_semi").select("stock", "extract_date").distinct()
     order = Window.partitionBy("stock").orderBy("extract_date")
     gaps = done.select(
         "stock", "extract_date",
@@ -264,7 +265,7 @@ def ticker_coverage_gaps(watch: DataFrame, log: DataFrame) -> DataFrame:
         F.max("extract_date").alias("last_completed"),
     )
     total = F.datediff(hi, lo) + 1
-    out = listed(watch).join(per_ticker, "stock", "left")
+    out = tickers.join(per_ticker, "stock", "left")
     current = F.coalesce(F.datediff(hi, "last_completed"), total)
     return out.select(
         "stock",
