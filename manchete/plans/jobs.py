@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from manchete import schemas
+from manchete.functions.times import as_local_datetime, local_timestamp
 from manchete.operators import clean, quality, runs
 from manchete.sinks import lake
 from manchete.sources import payloads
@@ -162,8 +163,10 @@ def incremental_process(raw: DataFrame, log: DataFrame, watch: DataFrame, since,
     so late rows join their day. The new checkpoint is stored only after
     the snapshots are written, so a stopped step can simply be repeated.
     """
-    lo = F.lit(since).cast("timestamp_ntz") if since is not None else None
-    hi = F.lit(until).cast("timestamp_ntz")
+    since = as_local_datetime(since) if since is not None else None
+    until = as_local_datetime(until)
+    lo = local_timestamp(since) if since is not None else None
+    hi = local_timestamp(until)
 
     def window(ts):
         cond = F.col(ts) <= hi
@@ -218,7 +221,7 @@ def quality_job(processed: DataFrame, day, store: str, run_ts: _dt.datetime | No
     lake.write_violations(violations, store, [day])
     spark = processed.sparkSession
     written = lake.read_quality(spark, store).where(
-        (F.col("run_date") == F.lit(day)) & (F.col("run_ts") == F.lit(run_ts).cast("timestamp_ntz"))
+        (F.col("run_date") == F.lit(day)) & (F.col("run_ts") == local_timestamp(run_ts))
     ).select(*quality.REPORT_COLUMNS)
     if raise_on_failure:
         quality.enforce(written)
@@ -284,7 +287,7 @@ def quality_gate_job(processed: DataFrame, store: str, run_ts: _dt.datetime | No
     lake.append_quality(quality.quality_history(processed), store, run_ts)
     spark = processed.sparkSession
     written = lake.read_quality(spark, store).where(
-        F.col("run_ts") == F.lit(run_ts).cast("timestamp_ntz")
+        F.col("run_ts") == local_timestamp(run_ts)
     )
     verdicts = written.groupBy(F.col("run_date").alias("process_date")).agg(
         F.array_sort(F.collect_list(F.when(~F.col("success"), F.col("rule_id")))).alias("failed_rules")

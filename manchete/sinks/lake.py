@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from manchete import schemas
+from manchete.functions.times import local_timestamp
 
 
 def _fmt(value) -> str:
@@ -192,7 +193,7 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def append_quality(report: DataFrame, root: str, run_ts: _dt.datetime) -> None:
     """Append a rule report (with ``run_date``) to the quality history."""
-    stamped = report.withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz"))
+    stamped = report.withColumn("run_ts", local_timestamp(run_ts))
     stamped.write.mode("append").partitionBy("run_date").parquet(f"{root}/quality")
 
 

@@ -284,3 +284,16 @@ def test_two_days_and_a_rerun_read_through_sql(spark, lake_tables, tmp_path):
         "SELECT process_date, count(*) AS n FROM headlines_two_days GROUP BY process_date ORDER BY process_date"
     ).collect()
     assert [(r.process_date, r.n) for r in got] == [(D1, 2), (D2, 1)]
+
+
+def test_incremental_cut_off_ignores_the_session_zone(spark, lake_tables, tmp_path):
+    raw, log, watch = lake_tables
+    until = T(2024, 7, 13, 9, 2)  # the late row of D1 landed exactly then
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        out = jobs.incremental_process(raw, log, watch, T(2024, 7, 13), until, str(tmp_path))
+        got = titles(out)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [("A", D1), ("B", D1)]
