@@ -43,17 +43,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def add_text_columns(
     df: DataFrame,
-    text: str,
+    text: str | tuple[str, ...],
     fields: dict[str, DataType],
-    start: Callable[[], Callable[[pa.Array], list[pa.Array]]],
+    start: Callable[[], Callable[..., list[pa.Array]]],
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """``df`` with columns that Python computes from its column ``text``.
+    """``df`` with columns that Python computes from its column ``text`` (or several).
 
     ``start`` runs once per task and returns the function that turns a slice of
-    texts into one Arrow array per field. A column of ``df`` that has the name
+    each text column into one Arrow array per field. A column of ``df`` that has the name
     of a new field is replaced.
     """
+    texts = (text,) if isinstance(text, str) else text
     new = {name.lower() for name in fields}
     kept = [field for field in df.schema.fields if field.name.lower() not in new]
     names = [field.name for field in kept]
@@ -61,8 +62,8 @@ def add_text_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for part in text_slices(batches, text, slice_bytes):
-            made = work(part.column(text))
+        for part in text_slices(batches, texts[0], slice_bytes):
+            made = work(*map(part.column, texts))
             yield pa.RecordBatch.from_arrays(
                 [part.column(name) for name in names] + made, names=names + list(fields)
             )

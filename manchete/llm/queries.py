@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from manchete.llm import byte_pairs, shards, token_counts
+from manchete.llm import byte_pairs, fingerprints, main_text, shards, successors, token_counts
+from manchete.llm import nearest_vectors as vectors
 
 
 def _documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -31,6 +32,14 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every web page, without the site's template."""
+    pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url", "html")
+    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\w+://(?:[^/@]*@)?([^/:?#]*)", 1))
+    made = main_text.main_texts(pages.withColumn("host", host))
+    return made.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def document_token_counts(spark: SparkSession, root: str, limit: int = 2048) -> DataFrame:
     """Tokens per document, and whether they exceed a model's context of ``limit``."""
     counted = token_counts.count_tokens(_documents(spark, root, "text"))
@@ -62,3 +71,35 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "source",
     )
+
+
+def fingerprinted_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of all documents, tried on an edited copy and on the next document.
+
+    The edited copy has its last quarter replaced by the start of the next
+    document, so a good fingerprint is near the copy and far from that document.
+    """
+    rows = _documents(spark, root, "text").withColumn("text", F.coalesce("text", F.lit("")))
+    rows = successors.with_next(rows, "doc_id", "text", "next_text")
+    edited = F.expr(
+        "substring(text, 1, n_chars - n_chars div 4) || substring(next_text, 1, n_chars div 4)"
+    )
+    rows = rows.withColumn("n_chars", F.length("text")).withColumn(
+        "edited", F.when(F.col("n_chars") >= 4, edited).otherwise(F.col("text"))
+    )
+    made = fingerprints.compare_texts(rows, "text", "edited", "next_text")
+    return made.select(
+        "doc_id",
+        F.col("n_chars").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        "near_edited",
+        "near_next",
+    )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one, by Euclidean distance."""
+    rows = spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", "embedding")
+    return vectors.nearest(rows, "vec_id % 100 = 0")
