@@ -47,15 +47,16 @@ def add_text_columns(
     fields: dict[str, DataType],
     start: Callable[[], Callable[..., list[pa.Array]]],
     slice_bytes: int = SLICE_BYTES,
+    drop: tuple[str, ...] = (),
 ) -> DataFrame:
     """``df`` with columns that Python computes from its column ``text`` (or several).
 
     ``start`` runs once per task and returns the function that turns a slice of
     each text column into one Arrow array per field. A column of ``df`` that has the name
-    of a new field is replaced.
+    of a new field is replaced; those in ``drop`` are read but not returned.
     """
     texts = (text,) if isinstance(text, str) else text
-    new = {name.lower() for name in fields}
+    new = {name.lower() for name in (*fields, *drop)}
     kept = [field for field in df.schema.fields if field.name.lower() not in new]
     names = [field.name for field in kept]
     schema = StructType(kept + [StructField(name, kind) for name, kind in fields.items()])

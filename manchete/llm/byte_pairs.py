@@ -235,11 +235,12 @@ def encode_texts(
     decoded: str | None = None,
     rank_file: bytes | None = None,
     pattern: str = SPLIT_PATTERN,
+    keep_text: bool = True,
 ) -> DataFrame:
     """``df`` with the token ids of each text, and their decoded bytes if asked for.
 
     ``decoded`` names a column for the bytes that the ids decode to, made in the
-    same pass. A null text counts as empty and gives no ids. An existing column
+    same pass; ``keep_text`` false leaves the text itself out. A null text counts as empty and gives no ids. An existing column
     with the name of a new one is replaced. One piece without a split (such as a
     long run of one sign) takes time in the square of its length.
     """
@@ -258,7 +259,7 @@ def encode_texts(
 
         return work
 
-    return add_text_columns(df, text, fields, start)
+    return add_text_columns(df, text, fields, start, drop=() if keep_text else (text,))
 
 
 def decode_ids(

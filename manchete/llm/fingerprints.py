@@ -135,7 +135,7 @@ def compare_texts(df: DataFrame, text: str, edited: str, following: str) -> Data
 
     ``near_edited`` is the likeness of ``text`` to ``edited``, ``near_next`` that to
     ``following``. Rows sorted so that ``following`` is the next row's text cost no
-    third fingerprint. Nulls count as empty texts.
+    third fingerprint. Nulls count as empty texts. The texts are not returned.
     """
 
     def work(texts: pa.Array, changed: pa.Array, after: pa.Array) -> list[pa.Array]:
@@ -158,7 +158,7 @@ def compare_texts(df: DataFrame, text: str, edited: str, following: str) -> Data
         "near_edited": DoubleType(),
         "near_next": DoubleType(),
     }
-    return add_text_columns(df, (text, edited, following), fields, lambda: work)
+    return add_text_columns(df, (text, edited, following), fields, lambda: work, drop=(text, edited, following))
 
 
 def _encoded(texts: pa.Array) -> list[bytes]:

@@ -21,6 +21,9 @@ SAMPLE_ROWS = 20_000
 """Vectors, picked by a hash of their ids, on which the tree is fitted."""
 
 BRANCHES, LEAF_SAMPLES = 8, 40
+BUNDLE = 64
+"""Neighbouring leaves that are searched together."""
+
 BLOCK_VECTORS, BLOCK_QUERIES = 4_000, 1_000
 
 
@@ -106,7 +109,7 @@ def fit_tree(sample: np.ndarray, seed: int = 5) -> Tree:
 
 
 def calibrate(
-    tree: Tree, sample: np.ndarray, recall: float, neighbours: int, tries: int = 300
+    tree: Tree, sample: np.ndarray, recall: float, neighbours: int, tries: int = 150
 ) -> float:
     """Share of all rows a query has to see for the wanted recall on the sample."""
     rows_in = np.bincount(tree.file(sample), minlength=tree.leaves)
@@ -133,7 +136,7 @@ def nearest(
     key: str = "vec_id",
     vector: str = "embedding",
     neighbours: int = 10,
-    recall: float = 0.98,
+    recall: float = 0.97,
     sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """The nearest rows to each query row: ``query_id``, ``rank``, ``key``, ``score``.
@@ -180,42 +183,55 @@ def nearest(
 
     def visits(batches):
         for batch in batches:
-            found = [tree.visit(q, rows_in, wanted) for q in matrix(batch.column("_vector"))]
+            owner, bundles, leaves = [], [], []
+            for at, query in enumerate(matrix(batch.column("_vector"))):
+                found = np.sort(tree.visit(query, rows_in, wanted))
+                named, first = np.unique(found // BUNDLE, return_index=True)
+                owner += [at] * len(named)
+                bundles += named.tolist()
+                leaves += np.split(found, first[1:])
+            asked = batch.select(["_id", "_vector"]).take(pa.array(owner, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [*batch.select(["_id", "_vector"]).columns, pa.array(found, pa.list_(pa.int32()))],
-                names=["_id", "_vector", "_leaves"],
+                [*asked.columns, pa.array(bundles, pa.int32()), pa.array(leaves, pa.list_(pa.int32()))],
+                names=["_id", "_vector", "_bundle", "_leaves"],
             )
 
     visiting = rows.where("_query").mapInArrow(
-        visits, f"_id {kind}, _vector array<double>, _leaves array<int>"
+        visits, f"_id {kind}, _vector array<double>, _bundle int, _leaves array<int>"
     )
-    guests = np.zeros(tree.leaves, np.int64)
-    for row in visiting.select(F.explode("_leaves").alias("_leaf")).groupBy("_leaf").count().collect():
-        guests[row["_leaf"]] = row["count"]
-    # Each leaf is cut into a grid: some of its vectors meet some of its visitors.
+    rows_in_bundle = np.add.reduceat(rows_in, np.arange(0, tree.leaves, BUNDLE))
+    guests = np.zeros(len(rows_in_bundle), np.int64)
+    for row in visiting.groupBy("_bundle").count().collect():
+        guests[row["_bundle"]] = row["count"]
+    # Each bundle is cut into a grid: some of its vectors meet some of its visitors.
     tall, wide = (
         F.lit([int(n) for n in np.maximum(1, -(-counts // most))])
-        for counts, most in ((rows_in, BLOCK_VECTORS), (guests, BLOCK_QUERIES))
+        for counts, most in ((rows_in_bundle, BLOCK_VECTORS), (guests, BLOCK_QUERIES))
     )
-    at = F.col("_leaf")
+    filed = filed.withColumn("_bundle", F.expr(f"_leaf div {BUNDLE}").cast("int"))
+    at = F.col("_bundle")
     spread = F.xxhash64("_id")
-    held = filed.select("_id", "_vector", "_leaf", F.pmod(spread, tall[at]).alias("_a")).withColumn(
+    held = filed.select("_id", "_vector", "_leaf", "_bundle", F.pmod(spread, tall[at]).alias("_a")).withColumn(
         "_b", F.explode(F.sequence(F.lit(0).cast("long"), wide[at].cast("long") - 1))
     )
     asked = (
-        visiting.withColumn("_leaf", F.explode("_leaves"))
-        .select("_id", "_vector", "_leaf", F.pmod(spread, wide[at]).alias("_b"))
+        visiting.withColumn("_b", F.pmod(spread, wide[at]))
         .withColumn("_a", F.explode(F.sequence(F.lit(0).cast("long"), tall[at].cast("long") - 1)))
     )
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         ids = np.asarray(right.column("_id").combine_chunks())
         data = matrix(right.column("_vector").combine_chunks())
+        leaf = np.asarray(right.column("_leaf").combine_chunks()) % BUNDLE
+        visited = left.column("_leaves").to_pylist()
         queries = np.asarray(left.column("_id").combine_chunks())
         found: list[list[np.ndarray]] = [[np.empty(0, ids.dtype)], [np.empty(0, ids.dtype)], [np.empty(0)]]
-        for query, vector in zip(queries, matrix(left.column("_vector").combine_chunks()), strict=True):
+        vectors = matrix(left.column("_vector").combine_chunks())
+        for query, vector, leaves in zip(queries, vectors, visited, strict=True):
+            open_leaves = np.zeros(BUNDLE, bool)
+            open_leaves[np.array(leaves) % BUNDLE] = True
             far = ((data - vector) ** 2).sum(axis=1)
-            far[ids == query] = np.inf
+            far[~open_leaves[leaf] | (ids == query)] = np.inf
             near = np.arange(len(far))
             if len(far) > neighbours:
                 near = np.flatnonzero(far <= np.partition(far, neighbours - 1)[neighbours - 1])
@@ -227,7 +243,7 @@ def nearest(
                 part.append(values)
         return pa.table(dict(zip(("query_id", key, "score"), map(np.concatenate, found), strict=True)))
 
-    block = ["_leaf", "_a", "_b"]
+    block = ["_bundle", "_a", "_b"]
     best = asked.groupBy(*block).cogroup(held.groupBy(*block)).applyInArrow(
         search, f"query_id {kind}, {key} {kind}, score double"
     )

@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from manchete.llm import byte_pairs, fingerprints, main_text, shards, successors, token_counts
+from manchete.llm import (
+    byte_pairs,
+    fingerprints,
+    main_text,
+    near_duplicates,
+    shards,
+    successors,
+    token_counts,
+)
 from manchete.llm import nearest_vectors as vectors
 
 
@@ -23,7 +31,7 @@ def _bytes(text: str = "text") -> Column:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document as byte-level BPE ids and back, as digests."""
-    made = byte_pairs.encode_texts(_documents(spark, root, "text"), decoded="decoded")
+    made = byte_pairs.encode_texts(_documents(spark, root, "text"), decoded="decoded", keep_text=False)
     return made.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -87,11 +95,12 @@ def fingerprinted_documents(spark: SparkSession, root: str) -> DataFrame:
     rows = rows.withColumn("n_chars", F.length("text")).withColumn(
         "edited", F.when(F.col("n_chars") >= 4, edited).otherwise(F.col("text"))
     )
+    rows = rows.withColumn("edited_sha256", F.sha2("edited", 256))
     made = fingerprints.compare_texts(rows, "text", "edited", "next_text")
     return made.select(
         "doc_id",
         F.col("n_chars").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
+        "edited_sha256",
         "fingerprint",
         "edited_fingerprint",
         "near_edited",
@@ -103,3 +112,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors to every hundredth one, by Euclidean distance."""
     rows = spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", "embedding")
     return vectors.nearest(rows, "vec_id % 100 = 0")
+
+
+def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.duplicate_classes(_documents(spark, root, "text"))
