@@ -47,13 +47,13 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
 
 def local_minima(values: np.ndarray, width: int) -> np.ndarray:
     """Places that hold the least value of some ``width`` neighbours in a row."""
-    least = _sliding(values, width, np.minimum)
+    least = sliding(values, width, np.minimum)
     padded = np.concatenate([np.zeros(width - 1, values.dtype), least])
     padded = np.concatenate([padded, np.zeros(width - 1, values.dtype)])
-    return np.flatnonzero(_sliding(padded, width, np.maximum)[: len(values)] == values)
+    return np.flatnonzero(sliding(padded, width, np.maximum)[: len(values)] == values)
 
 
-def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """``pick`` over each window of ``width`` values, in logarithmically many steps."""
     done = 1
     while done < width and len(values):

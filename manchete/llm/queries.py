@@ -14,6 +14,7 @@ from manchete.llm import (
     fingerprints,
     main_text,
     near_duplicates,
+    repeated_passages,
     shards,
     successors,
     token_counts,
@@ -117,3 +118,16 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates.duplicate_classes(_documents(spark, root, "text"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document less the passages that earlier documents hold, as digests."""
+    docs = _documents(spark, root, "text")
+    made = repeated_passages.remove_repeats(docs, rows=_documents(spark, root).count())
+    return made.select(
+        "doc_id",
+        (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
