@@ -34,7 +34,10 @@ SAMPLE = 26
 GROUP_ROWS = 2_000
 """Documents aimed at in one group, which a task holds in memory."""
 
-PACKED = "to bigint, ids binary, starts binary, sizes binary, data binary"
+SORTED_AT_ONCE = 400_000
+"""Suffixes that a task sorts in one go; a target's suffixes are split by sample."""
+
+PACKED = "to bigint, ids binary, starts binary, sizes binary, data binary, parts binary"
 
 
 def sampled_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -60,16 +63,16 @@ def sampled_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return text[first], starts[first], number, hashes[at[first]]
 
 
-def _row(to: int, ids=None, starts=None, sizes=None, data=None) -> tuple:
-    return (to, *(None if x is None else x.tobytes() for x in (ids, starts, sizes, data)))
+def _row(to: int, *arrays: np.ndarray) -> tuple:
+    return (to, *(x.tobytes() for x in arrays), *[None] * (5 - len(arrays)))
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*rows, strict=True)) or [()] * 5
-    kinds = [pa.int64(), *[pa.binary()] * 4]
+    columns = list(zip(*rows, strict=True)) or [()] * 6
+    kinds = [pa.int64(), *[pa.binary()] * 5]
     return pa.RecordBatch.from_arrays(
         [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-        names=["to", "ids", "starts", "sizes", "data"],
+        names=["to", "ids", "starts", "sizes", "data", "parts"],
     )
 
 
@@ -159,7 +162,7 @@ def _send_suffixes(targets: int, key: str, text: str):
             marked.append(ids << np.uint64(32) ^ np.frombuffer(row["starts"], np.uint32))
         marked = np.unique(np.concatenate(marked))
         rows = []
-        for part in text_slices(docs.to_batches(), text, 16_000_000) if len(marked) else ():
+        for part in text_slices(docs.to_batches(), text) if len(marked) else ():
             ids = np.asarray(part.column(key), np.int64)
             data, ends = text_bytes(part.column(text))
             owner, starts, number, hashes = sampled_runs(data, ends)
@@ -179,11 +182,18 @@ def _send_suffixes(targets: int, key: str, text: str):
             done = order[same]
             rows.append(_row(-1, own[done], local[done].astype(np.int32), number[done].astype(np.uint8)))
             to = ((hashes[sent] >> np.uint64(32)) % np.uint64(targets)).astype(np.int64)
-            for target, who, local_at, size, begin in _parts(
-                to, own[sent], local[sent].astype(np.int32), number[sent].astype(np.uint8), starts[sent]
-            ):
-                sizes = size.astype(np.int64) + LENGTH - 1
-                rows.append(_row(target, who, local_at, size, data[_ranges(begin, sizes)]))
+            for target, at in _parts(to, sent):
+                size = number[at]
+                rows.append(
+                    _row(
+                        target,
+                        own[at],
+                        local[at].astype(np.int32),
+                        size.astype(np.uint8),
+                        data[_ranges(starts[at], size + LENGTH - 1)],
+                        (hashes[at] >> np.uint64(20)).astype(np.uint8),
+                    )
+                )
         return pa.Table.from_batches([_batch(rows)])
 
     return run
@@ -217,39 +227,52 @@ def _sort_suffixes(groups: int):
                 if row["to"] < 0:
                     known += [_row(*part) for part in _parts(ids % groups, ids, starts, number)]
                 else:
-                    kept.append((ids, starts, number, np.frombuffer(row["data"], np.uint8)))
+                    rest = (np.frombuffer(row[name], np.uint8) for name in ("data", "parts"))
+                    kept.append((ids, starts, number, *rest))
             yield _batch(known)
         if not kept:
             return
-        ids, starts, number, data = map(np.concatenate, zip(*kept, strict=True))
+        ids, starts, number, data, parts = map(np.concatenate, zip(*kept, strict=True))
         del kept
         number = number.astype(np.int64)
-        begin = np.cumsum(number + LENGTH - 1) - (number + LENGTH - 1)
-        suffix = _ranges(begin, number)
-        owner = np.repeat(np.arange(len(ids)), number)
-        hashes = window_hashes(data, LENGTH)[suffix]
-        order = np.lexsort((ids[owner], hashes))
-        key = hashes[order]
-        new = np.concatenate([[True], key[1:] != key[:-1]])
-        head = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-        later = ids[owner[head]] < ids[owner[order]]
-        head, order = head[later], order[later]
-        same = np.ones(len(order), bool)
-        for at in range(LENGTH):
-            same &= data[suffix[head] + at] == data[suffix[order] + at]
-        found = np.sort(order[same])
-        own, place = ids[owner[found]], starts[owner[found]] + (suffix[found] - begin[owner[found]])
-        # Starts in a row become one run.
-        if len(found):
-            cut = np.concatenate([[True], (np.diff(place) != 1) | (np.diff(owner[found]) != 0)])
-            first = np.flatnonzero(cut)
-            size = np.diff(np.append(first, len(found))).astype(np.uint8)
-            own, place = own[first], place[first].astype(np.int32)
-            yield _batch([_row(*part) for part in _parts(own % groups, own, place, size)])
+        sizes = number + LENGTH - 1
+        begin = np.cumsum(sizes) - sizes
+        split = min(256, -(-int(number.sum()) // SORTED_AT_ONCE))
+        for _, at in _parts(parts.astype(np.int64) * split >> 8, np.arange(len(ids))):
+            part = data[_ranges(begin[at], sizes[at])]
+            found = _repeated(ids[at], starts[at], number[at], part)
+            yield _batch([_row(*row) for row in _parts(found[0] % groups, *found)])
 
     return run
 
 
+def _repeated(
+    ids: np.ndarray, starts: np.ndarray, number: np.ndarray, data: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of suffixes whose first 50 bytes also start under a smaller id."""
+    begin = np.cumsum(number + LENGTH - 1) - (number + LENGTH - 1)
+    suffix = _ranges(begin, number)
+    owner = np.repeat(np.arange(len(ids)), number)
+    hashes = window_hashes(data, LENGTH)[suffix]
+    order = np.lexsort((ids[owner], hashes))
+    key = hashes[order]
+    new = np.concatenate([[True], key[1:] != key[:-1]])
+    head = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    later = ids[owner[head]] < ids[owner[order]]
+    head, order = head[later], order[later]
+    same = np.ones(len(order), bool)
+    for at in range(LENGTH):
+        same &= data[suffix[head] + at] == data[suffix[order] + at]
+    found = np.sort(order[same])
+    owner = owner[found]
+    place = starts[owner] + (suffix[found] - begin[owner])
+    cut = np.ones(len(found), bool)
+    cut[1:] = (np.diff(place) != 1) | (np.diff(owner) != 0)
+    first = np.flatnonzero(cut)
+    size = np.diff(np.append(first, len(found))).astype(np.uint8)
+    return ids[owner[first]], place[first].astype(np.int32), size
+
+
 def _cut(key: str, text: str):
     """Step 3: each document without the bytes that its found strings cover."""
 
@@ -262,7 +285,7 @@ def _cut(key: str, text: str):
         order = np.argsort(runs[0], kind="stable")
         owner, starts, sizes = (x[order].astype(np.int64) for x in runs)
         made = []
-        for part in text_slices(docs.to_batches(), text, 16_000_000):
+        for part in text_slices(docs.to_batches(), text):
             ids = np.asarray(part.column(key), np.int64)
             data, ends = text_bytes(part.column(text))
             low, high = np.searchsorted(owner, ids), np.searchsorted(owner, ids, side="right")
