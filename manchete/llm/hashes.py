@@ -30,11 +30,11 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mixed((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
 
 
-def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """Hash of each window of ``width`` values, by start."""
+def window_hashes(data: np.ndarray, width: int, sums: np.ndarray | None = None) -> np.ndarray:
+    """Hash of each window of ``width`` values, by start; ``sums`` are its prefix hashes."""
     if len(data) < width:
         return np.empty(0, np.uint64)
-    sums = prefix_hashes(data)
+    sums = prefix_hashes(data) if sums is None else sums
     return mixed((sums[width:] - sums[:-width]) * powers(len(sums))[1][: len(sums) - width])
 
 

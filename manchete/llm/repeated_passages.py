@@ -6,15 +6,16 @@ keep the sort to the suffixes that can match:
 
 1. Each 50-byte string contains a sample: the 26 bytes with the least hash in it.
    Equal strings have equal samples, so only samples that occur in two documents
-   matter. Prefix hashes give every sample's hash at once.
-2. The suffixes around those samples are brought together by sample and sorted
-   by the hashes of their first 50 bytes; equal neighbours are compared byte by
-   byte, so a collision removes nothing.
+   matter. Neighbouring strings mostly share one sample and form a stretch. Where
+   documents hold the same whole stretch, all but the first of them lose it.
+2. Stretches that share a sample but differ elsewhere may still have strings in
+   common. Their suffixes are brought together by sample and sorted by the hashes
+   of their first 50 bytes; equal neighbours are compared byte by byte.
 3. Each document loses the bytes found.
 
-Rows travel packed, as a few arrays per group of documents and target. What a
-group already settles (a passage that many of its documents share) is sent on
-once, so no target gathers all occurrences of a common passage.
+Prefix hashes give the hash of every sample, suffix and stretch at once. Rows
+travel packed, as a few arrays per group of documents and target. Copies within a
+slice of documents are settled there, so that no target gathers all of them.
 """
 
 from __future__ import annotations
@@ -27,13 +28,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from manchete.llm.batches import text_bytes, text_slices
-from manchete.llm.hashes import prefix_hashes, range_hashes, sliding, window_hashes
+from manchete.llm.hashes import mixed, prefix_hashes, range_hashes, sliding, window_hashes
 
 LENGTH = 50
 SAMPLE = 26
 GROUP_ROWS = 2_000
 """Documents aimed at in one group, which a task holds in memory."""
 
+COVERED, WANTED = 1, 2
+
 SORTED_AT_ONCE = 400_000
 """Suffixes that a task sorts in one go; a target's suffixes are split by sample."""
 
@@ -41,15 +44,19 @@ PACKED = "to bigint, ids binary, starts binary, sizes binary, data binary, parts
 
 
 def sampled_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of string starts that share one sample: text, start, number, sample's hash.
+    """Runs of string starts that share one sample, called stretches.
+
+    For each: its text, start, number of strings, and a tag of two 32-bit hashes
+    (sample and whole stretch), besides the sample's full hash.
 
     Strings do not cross the bounds between texts. Of equal samples in a string
     the first counts, so the choice depends on the string alone.
     """
     width = LENGTH - SAMPLE + 1
     if len(data) < LENGTH:
-        return tuple(np.empty(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64))
-    hashes = window_hashes(data, SAMPLE)
+        return tuple(np.empty(0, kind) for kind in (*[np.int64] * 3, *[np.uint64] * 2))
+    sums = prefix_hashes(data)
+    hashes = window_hashes(data, SAMPLE, sums)
     order = (hashes & np.uint64(2**64 - 2**31)) | np.arange(len(hashes), dtype=np.uint64)
     at = (sliding(order, width, np.minimum) & np.uint64(2**31 - 1)).astype(np.int64)
     text = np.repeat(np.arange(len(ends) - 1), np.diff(ends))[: len(at)]
@@ -57,10 +64,13 @@ def sampled_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     inside = starts + LENGTH <= ends[1:][text]
     at, text, starts = at[inside], text[inside], starts[inside]
     if not len(at):
-        return text, starts, starts, hashes[:0]
+        return text, starts, starts, hashes[:0], hashes[:0]
     first = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (text[1:] != text[:-1])]))
     number = np.diff(np.append(first, len(at)))
-    return text[first], starts[first], number, hashes[at[first]]
+    sample, starts = hashes[at[first]], starts[first]
+    whole = range_hashes(sums, starts, starts + number + LENGTH - 1) ^ number.astype(np.uint64)
+    low = np.uint64(2**32 - 1)
+    return text[first], starts, number, (sample & low) << np.uint64(32) | (whole & low), sample
 
 
 def _row(to: int, *arrays: np.ndarray) -> tuple:
@@ -87,133 +97,123 @@ def _parts(keys: np.ndarray, *arrays: np.ndarray) -> Iterator[tuple]:
         yield (int(keys[start]), *(a[start:stop] for a in arrays))
 
 
-def _shared(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which entries have a key that occurs under two ids, and one entry per key."""
-    order = np.lexsort((ids, keys))
-    key, owner = keys[order], ids[order]
-    new = np.concatenate([[True], key[1:] != key[:-1]]) if len(key) else np.empty(0, bool)
-    first = np.flatnonzero(new)
-    several = owner[first] != owner[np.append(first[1:], len(key)) - 1] if len(key) else new
-    held = np.zeros(len(keys), bool)
-    held[order] = np.repeat(several, np.diff(np.append(first, len(key))))
-    return held, order[first]
+def _copies(ids: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Entries whose keys also occur under a smaller id, and the first entry of each key."""
+    order = np.lexsort((ids, *keys))
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([k[order[1:]] != k[order[:-1]] for k in keys])
+    head = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    return order[ids[head] < ids[order]], order[new]
 
 
 def _send_samples(targets: int, groups: int, key: str, text: str):
-    """Step 1, per document: each distinct sample once, and those already known as shared."""
+    """Step 1, per document: its stretches, less those that the slice holds before."""
 
     def run(batches):
         for part in text_slices(batches, text):
             ids = np.asarray(part.column(key), np.int64)
-            owner, _, _, hashes = sampled_runs(*text_bytes(part.column(text)))
-            held, single = _shared(hashes, ids[owner])
+            owner, _, _, tags, sample = sampled_runs(*text_bytes(part.column(text)))
+            own = ids[owner]
+            copies, first = _copies(own, tags)
             rows = [
-                _row(-1 - group, own, sample)
-                for group, own, sample in _parts(
-                    ids[owner[held]] % groups, ids[owner[held]], hashes[held].astype(np.uint32)
-                )
+                _row(-1 - group, who, tag, np.full(len(who), COVERED, np.uint8))
+                for group, who, tag in _parts(own[copies] % groups, own[copies], tags[copies])
             ]
-            single = single[np.argsort(ids[owner[single]], kind="stable")]
-            to = (hashes[single] >> np.uint64(32)) % np.uint64(targets)
-            rows += [
-                _row(target, np.unique(own), np.unique(own, return_counts=True)[1].astype(np.uint32), sample)
-                for target, own, sample in _parts(
-                    to.astype(np.int64), ids[owner[single]], hashes[single].astype(np.uint32)
+            first = first[np.argsort(own[first], kind="stable")]
+            to = ((sample[first] >> np.uint64(32)) % np.uint64(targets)).astype(np.int64)
+            for target, who, tag in _parts(to, own[first], tags[first]):
+                who, counts = np.unique(who, return_counts=True)
+                halves = tag.view(np.uint32).reshape(-1, 2)
+                rows.append(
+                    _row(target, who, counts.astype(np.uint32), halves[:, 0].copy(), halves[:, 1].copy())
                 )
-            ]
             yield _batch(rows)
 
     return run
 
 
 def _match_samples(groups: int):
-    """Step 1, per target: tell each document's group which of its samples are shared."""
+    """Step 1, per target: tell the documents' groups which stretches are copies.
+
+    Of different stretches around one sample, the first holder of each has to
+    send it on, as they may have single strings in common.
+    """
 
     def run(batches):
-        ids, samples, targets = [], [], []
+        ids, tags, targets = [], [], []
         for batch in batches:
             known = []
             for row in batch.to_pylist():
                 own = np.frombuffer(row["ids"], np.int64)
                 if row["to"] < 0:
-                    known.append(_row(-1 - row["to"], own, np.frombuffer(row["starts"], np.uint32)))
+                    known.append((-1 - row["to"], *(row[k] for k in ("ids", "starts", "sizes")), None, None))
                     continue
                 ids.append(np.repeat(own, np.frombuffer(row["starts"], np.uint32)))
-                samples.append(np.frombuffer(row["sizes"], np.uint32))
-                targets.append(np.full(len(samples[-1]), row["to"], np.uint64))
+                halves = [np.frombuffer(row[name], np.uint32) for name in ("sizes", "data")]
+                tags.append(np.stack(halves, axis=1).view(np.uint64).ravel())
+                targets.append(np.full(len(tags[-1]), row["to"], np.int64))
             yield _batch(known)
-        if ids:
-            own, sample = np.concatenate(ids), np.concatenate(samples)
-            held, _ = _shared(np.concatenate(targets) << np.uint64(32) | sample, own)
-            yield _batch(
-                [_row(*part) for part in _parts(own[held] % groups, own[held], sample[held])]
-            )
+        if not ids:
+            return
+        own, tag, target = np.concatenate(ids), np.concatenate(tags), np.concatenate(targets)
+        copies, first = _copies(own, tag, target)
+        sample = target[first] << 32 | (tag[first] >> np.uint64(32)).astype(np.int64)
+        # Stretches come sorted by target and tag, so those of one sample are neighbours.
+        several = np.zeros(len(first) + 1, bool)
+        several[1:-1] = sample[1:] == sample[:-1]
+        first = first[several[1:] | several[:-1]]
+        told = np.concatenate([copies, first])
+        what = np.repeat(np.array([COVERED, WANTED], np.uint8), [len(copies), len(first)])
+        yield _batch([_row(*part) for part in _parts(own[told] % groups, own[told], tag[told], what)])
 
     return run
 
 
-def _send_suffixes(targets: int, key: str, text: str):
-    """Step 2, per group of documents: the bytes around each shared sample."""
+def _send_suffixes(targets: int, groups: int, key: str, text: str):
+    """Step 2, per group of documents: the bytes of each stretch that is wanted."""
 
     def run(docs: pa.Table, replies: pa.Table) -> pa.Table:
-        marked = [np.empty(0, np.uint64)]
+        marks, what = [np.empty(0, np.uint64)], [np.empty(0, np.uint8)]
         for row in replies.to_pylist():
-            ids = np.frombuffer(row["ids"], np.int64).astype(np.uint64)
-            marked.append(ids << np.uint64(32) ^ np.frombuffer(row["starts"], np.uint32))
-        marked = np.unique(np.concatenate(marked))
+            marks.append(_mark(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["starts"], np.uint64)))
+            what.append(np.frombuffer(row["sizes"], np.uint8))
+        marks, what = np.concatenate(marks), np.concatenate(what)
+        order = np.lexsort((what, marks))  # a stretch that is covered need not be sent
+        marks, what = marks[order], what[order]
         rows = []
-        for part in text_slices(docs.to_batches(), text) if len(marked) else ():
+        for part in text_slices(docs.to_batches(), text) if len(marks) else ():
             ids = np.asarray(part.column(key), np.int64)
             data, ends = text_bytes(part.column(text))
-            owner, starts, number, hashes = sampled_runs(data, ends)
-            tag = ids[owner].astype(np.uint64) << np.uint64(32) ^ (hashes & np.uint64(2**32 - 1))
-            at = np.minimum(np.searchsorted(marked, tag), len(marked) - 1)
-            held = marked[at] == tag
-            owner, starts, number, hashes = (x[held] for x in (owner, starts, number, hashes))
-            own, local = ids[owner], starts - ends[owner]
-            # Of equal stretches in the group, the one with the least id stands for all.
-            whole = range_hashes(prefix_hashes(data), starts, starts + number + LENGTH - 1)
-            whole ^= number.astype(np.uint64)
-            order = np.lexsort((own, whole))
-            new = np.concatenate([[True], np.diff(whole[order]) != 0]) if len(order) else []
-            head = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-            same = (own[head] < own[order]) & _equal(data, starts[head], starts[order], number[order])
-            sent = order[~same]
-            done = order[same]
-            rows.append(_row(-1, own[done], local[done].astype(np.int32), number[done].astype(np.uint8)))
-            to = ((hashes[sent] >> np.uint64(32)) % np.uint64(targets)).astype(np.int64)
+            owner, starts, number, tags, sample = sampled_runs(data, ends)
+            own, local = ids[owner], (starts - ends[owner]).astype(np.int32)
+            mark = _mark(own, tags)
+            at = np.minimum(np.searchsorted(marks, mark), len(marks) - 1)
+            told = np.where(marks[at] == mark, what[at], 0)
+            size = number.astype(np.uint8)
+            done, sent = np.flatnonzero(told == COVERED), np.flatnonzero(told == WANTED)
+            if len(done):
+                rows.append(_row(-1 - int(own[0] % groups), own[done], local[done], size[done]))
+            to = ((sample[sent] >> np.uint64(32)) % np.uint64(targets)).astype(np.int64)
             for target, at in _parts(to, sent):
-                size = number[at]
-                rows.append(
-                    _row(
-                        target,
-                        own[at],
-                        local[at].astype(np.int32),
-                        size.astype(np.uint8),
-                        data[_ranges(starts[at], size + LENGTH - 1)],
-                        (hashes[at] >> np.uint64(20)).astype(np.uint8),
-                    )
-                )
+                held = data[_ranges(starts[at], number[at] + LENGTH - 1)]
+                parts = (sample[at] >> np.uint64(20)).astype(np.uint8)
+                rows.append(_row(target, own[at], local[at], size[at], held, parts))
         return pa.Table.from_batches([_batch(rows)])
 
     return run
 
 
+def _mark(ids: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """One number for a stretch in a document."""
+    return mixed(ids.astype(np.uint64)) ^ tags
+
+
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers of all ranges ``[start, start + size)`` in a row."""
     ends = np.cumsum(sizes)
     return np.repeat(starts - (ends - sizes), sizes) + np.arange(int(ends[-1]) if len(ends) else 0)
 
 
-def _equal(data: np.ndarray, some: np.ndarray, others: np.ndarray, number: np.ndarray) -> np.ndarray:
-    """Whether the stretches at ``some`` and ``others`` hold the same bytes."""
-    if not len(some):
-        return np.empty(0, bool)
-    sizes = number + LENGTH - 1
-    differ = data[_ranges(some, sizes)] != data[_ranges(others, sizes)]
-    return ~np.logical_or.reduceat(differ, np.cumsum(sizes) - sizes)
-
-
 def _sort_suffixes(groups: int):
     """Step 2, per target: sort suffixes by their first 50 bytes, find repeated ones."""
 
@@ -222,13 +222,12 @@ def _sort_suffixes(groups: int):
         for batch in batches:
             known = []
             for row in batch.to_pylist():
-                fields = (("ids", np.int64), ("starts", np.int32), ("sizes", np.uint8))
-                ids, starts, number = (np.frombuffer(row[name], kind) for name, kind in fields)
                 if row["to"] < 0:
-                    known += [_row(*part) for part in _parts(ids % groups, ids, starts, number)]
-                else:
-                    rest = (np.frombuffer(row[name], np.uint8) for name in ("data", "parts"))
-                    kept.append((ids, starts, number, *rest))
+                    known.append((-1 - row["to"], *(row[k] for k in ("ids", "starts", "sizes")), None, None))
+                    continue
+                kinds = (np.int64, np.int32, *[np.uint8] * 3)
+                names = ("ids", "starts", "sizes", "data", "parts")
+                kept.append([np.frombuffer(row[n], k) for n, k in zip(names, kinds, strict=True)])
             yield _batch(known)
         if not kept:
             return
@@ -255,8 +254,8 @@ def _repeated(
     owner = np.repeat(np.arange(len(ids)), number)
     hashes = window_hashes(data, LENGTH)[suffix]
     order = np.lexsort((ids[owner], hashes))
-    key = hashes[order]
-    new = np.concatenate([[True], key[1:] != key[:-1]])
+    new = np.ones(len(order), bool)
+    new[1:] = hashes[order[1:]] != hashes[order[:-1]]
     head = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
     later = ids[owner[head]] < ids[owner[order]]
     head, order = head[later], order[later]
@@ -335,7 +334,7 @@ def remove_repeats(
     samples = dealt.mapInArrow(_send_samples(targets, groups, key, text), PACKED).repartition("to")
     replies = samples.mapInArrow(_match_samples(groups), PACKED)
     suffixes = documents.cogroup(replies.groupBy("to")).applyInArrow(
-        _send_suffixes(targets, key, text), PACKED
+        _send_suffixes(targets, groups, key, text), PACKED
     )
     found = suffixes.repartition("to").mapInArrow(_sort_suffixes(groups), PACKED)
     return documents.cogroup(found.groupBy("to")).applyInArrow(
