@@ -187,6 +187,9 @@ def duplicate_classes(
 
 
 def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each near-duplicate class: the one with the least key."""
+    """One document of each near-duplicate class: the one with the least key.
+
+    Of rows that repeat a key, one stays.
+    """
     classes = duplicate_classes(docs, key, text).where(F.col(key) == F.col("class_id"))
-    return docs.join(classes.select(key), key, "left_semi")
+    return docs.join(classes.select(key), key, "left_semi").dropDuplicates([key])

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from manchete.llm import (
     byte_pairs,
     fingerprints,
+    languages,
     main_text,
+    mixing,
     near_duplicates,
     repeated_passages,
     shards,
@@ -131,3 +133,33 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document; a fifth of them is held out from training."""
+    docs = _documents(spark, root, "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    chain = languages.train(docs.where(~held_out))
+    made = languages.label_languages(docs.select("doc_id", "text"), chain, keep_text=False)
+    return made.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+TARGET_SHARES = {"good": 0.9, "poor": 0.08, "toxic": 0.02}
+"""Token shares of a training mixture by the kind of document."""
+
+
+def labelled_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled documents with their domain: toxic, or else good or poor."""
+    kind = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good")
+    return spark.read.parquet(f"{root}/labels.parquet").select(
+        "doc_id", F.when(F.col("quality") == 0, kind.otherwise("poor")).otherwise(kind).alias("domain")
+    )
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The rate of every document in a mixture of good, poor and toxic tokens."""
+    docs = _documents(spark, root, "text")
+    domains = mixing.fit_domains(docs, labelled_domains(spark, root))
+    rates = mixing.mixing_rates(mixing.domain_posteriors(docs, domains), domains, TARGET_SHARES)
+    shares = [F.col("posterior")[k].alias(f"p_{n}") for k, n in enumerate(domains.names)]
+    return rates.select("doc_id", "n_tokens", *shares, "rate", mixing.taken("doc_id").alias("taken"))
