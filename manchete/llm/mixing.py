@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from manchete.llm.samples import bounded_sample
 from manchete.session import cut_lineage
 
 LABELLED_ROWS = 5_000
@@ -51,8 +52,7 @@ def fit_domains(
     rows: int = LABELLED_ROWS,
 ) -> Domains:
     """Fit the classifier on at most ``rows`` documents that ``labels`` gives a domain."""
-    picked = labels.where(F.col(domain).isNotNull()).select(key, domain)
-    picked = picked.orderBy(F.xxhash64(key), domain).limit(rows)
+    picked = bounded_sample(labels.where(F.col(domain).isNotNull()).select(key, domain), key, rows)
     words = docs.select(key, text).join(F.broadcast(picked), key)
     counts: dict[str, dict[int, int]] = {}
     for row in (

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from manchete.llm.samples import bounded_sample
+
 SAMPLE_ROWS = 20_000
 """Vectors, picked by a hash of their ids, on which the tree is fitted."""
 
@@ -156,7 +158,7 @@ def nearest(
         " and exists(_vector, x -> x <> 0)"
     )
     result = f"query_id {kind}, rank int, {key} {kind}, score double"
-    picked = rows.orderBy(F.xxhash64("_id"), "_id").limit(sample_rows).select("_vector").toArrow()
+    picked = bounded_sample(rows, "_id", sample_rows).select("_vector").toArrow()
     vectors = picked.column("_vector").combine_chunks()
     lengths = np.asarray(vectors.value_lengths(), np.int64)
     if not len(lengths):
