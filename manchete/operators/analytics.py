@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from manchete.functions import text
 from manchete.operators import clean, runs
-from manchete.session import bounded_broadcast
 from manchete.sources.tables import listed_tickers
 
 LONG_TITLE = 300
@@ -37,7 +36,7 @@ def daily_headlines_per_ticker(processed: DataFrame) -> DataFrame:
 
 def company_headlines(processed: DataFrame, watch: DataFrame) -> DataFrame:
     """Distinct articles per company and date, merging its share classes."""
-    companies = bounded_broadcast(listed_tickers(watch))
+    companies = listed_tickers(watch)
     dated = processed.where(F.col("Formatted_Date").isNotNull()).join(companies, "stock")
     return dated.groupBy("company", "Formatted_Date").agg(
         F.count_distinct(_non_empty_link()).alias("articles"),

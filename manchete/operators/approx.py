@@ -59,6 +59,10 @@ def approx_top_media(raw: DataFrame, k: int = 10) -> DataFrame:
 def review_sample(processed: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Each row kept independently with probability ``fraction``.
 
-    The same seed over the same input files gives the same sample.
+    Copies of a row are numbered, and each copy's own hash decides, so the same
+    seed gives the same sample however the rows are stored or split.
     """
-    return processed.sample(withReplacement=False, fraction=fraction, seed=seed)
+    copies = processed.groupBy(*processed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    each = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_copy", *processed.columns), 11)
+    return each.where(draw / F.lit(2.0**53) < fraction).select(*processed.columns)

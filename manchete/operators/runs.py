@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from manchete.functions import text
 from manchete.sources.tables import as_date
-from manchete.session import bounded_broadcast
 
 COMPLETED = ("ok", "empty")
 
@@ -46,7 +45,7 @@ def standing_runs(log: DataFrame, day=None) -> DataFrame:
 
 def listed(watch: DataFrame) -> DataFrame:
     """Distinct watched tickers (a ticker listed twice counts once)."""
-    return bounded_broadcast(watch.select("stock").distinct())
+    return watch.select("stock").distinct()
 
 
 def distinct_hits(raw: DataFrame) -> DataFrame:

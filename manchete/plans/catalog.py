@@ -551,18 +551,19 @@ def stream_transform_news(spark: SparkSession, root: str) -> DataFrame:
 def stream_ticker_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker-day: hits landed within two days after the day, and later ones."""
     landed = _replayed(spark, tables.raw_hits(spark, root), "landed_at", schemas.RAW_HITS)
-    counts = stream_jobs.run_aggregate(
-        stream_jobs.ticker_counts_stream(landed), fresh_dir(spark, "result"), fresh_dir(spark, "checkpoint")
+    counts = stream_jobs.counts_stream(
+        landed, stream_jobs.ticker_counts, fresh_dir(spark, "store"), fresh_dir(spark, "checkpoint")
     )
-    return counts.where(F.col("hits") > 0)
+    return counts.where(F.col("hits") > 0).select("stock", "extract_date", "hits", "dropped")
 
 
 def stream_quality_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per extract day: running quality counts of the landed hits."""
     landed = _replayed(spark, tables.raw_hits(spark, root), "landed_at", schemas.RAW_HITS)
-    return stream_jobs.run_aggregate(
-        stream_jobs.quality_counts_stream(landed), fresh_dir(spark, "result"), fresh_dir(spark, "checkpoint")
+    counts = stream_jobs.counts_stream(
+        landed, stream_jobs.quality_counts, fresh_dir(spark, "store"), fresh_dir(spark, "checkpoint")
     )
+    return counts.select("extract_date", "rows", "null_title", "bad_link", "null_label")
 
 
 def stream_fetch_status(spark: SparkSession, root: str) -> DataFrame:

@@ -90,7 +90,7 @@ def extract_job(responses: DataFrame, watch: DataFrame, day, store: str) -> Data
 def check_missing(watch: DataFrame, standing: DataFrame, day) -> None:
     """Raise when a listed ticker has no standing run for the day."""
     missing = runs.listed(watch).join(standing.select("stock"), "stock", "left_anti")
-    names = [r.stock for r in missing.limit(20).collect()]
+    names = [r.stock for r in missing.collect()]
     if names:
         raise MissingTickersError(f"no completed fetch on {as_date(day)} for: {', '.join(sorted(names))}")
 
@@ -214,14 +214,14 @@ def quality_job(processed: DataFrame, day, store: str, run_ts: _dt.datetime | No
     snapshot = processed.where(F.col("process_date") == F.lit(day))
     if snapshot.select(F.lit(1)).limit(1).count() == 0:
         raise MissingSnapshotError(f"no processed snapshot for {day}")
-    run_ts = run_ts or _dt.datetime.now().replace(microsecond=0)
+    run_ts = run_ts or _dt.datetime.now()
     report = quality.report(snapshot).withColumn("run_date", F.lit(day))
-    lake.append_quality(report, store, run_ts)
+    run_id = lake.append_quality(report, store, run_ts)
     violations = quality.quality_violations(snapshot).withColumn("run_date", F.lit(day))
     lake.write_violations(violations, store, [day])
     spark = processed.sparkSession
     written = lake.read_quality(spark, store).where(
-        (F.col("run_date") == F.lit(day)) & (F.col("run_ts") == local_timestamp(run_ts))
+        (F.col("run_date") == F.lit(day)) & (F.col("run_id") == run_id)
     ).select(*quality.REPORT_COLUMNS)
     if raise_on_failure:
         quality.enforce(written)
@@ -283,17 +283,15 @@ def quality_gate_job(processed: DataFrame, store: str, run_ts: _dt.datetime | No
     raises, naming the failing days and rules, when any day failed. The
     processed snapshots are never touched. Returns the per-day verdicts.
     """
-    run_ts = run_ts or _dt.datetime.now().replace(microsecond=0)
-    lake.append_quality(quality.quality_history(processed), store, run_ts)
+    run_ts = run_ts or _dt.datetime.now()
+    run_id = lake.append_quality(quality.quality_history(processed), store, run_ts)
     spark = processed.sparkSession
-    written = lake.read_quality(spark, store).where(
-        F.col("run_ts") == local_timestamp(run_ts)
-    )
+    written = lake.read_quality(spark, store).where(F.col("run_id") == run_id)
     verdicts = written.groupBy(F.col("run_date").alias("process_date")).agg(
         F.array_sort(F.collect_list(F.when(~F.col("success"), F.col("rule_id")))).alias("failed_rules")
     ).select("process_date", (F.size("failed_rules") == 0).alias("passed"), "failed_rules")
     if raise_on_failure:
-        failing = verdicts.where(~F.col("passed")).orderBy("process_date").limit(20).collect()
+        failing = verdicts.where(~F.col("passed")).orderBy("process_date").collect()
         if failing:
             detail = "; ".join(f"{r.process_date}: {', '.join(r.failed_rules)}" for r in failing)
             raise quality.QualityGateError(f"quality rules failed on {detail}")

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared scratch space and size-checked broadcasts."""
+"""Session-level helpers: shared scratch space and reliable checkpoints."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-BROADCAST_MAX_ROWS = 100_000
-"""Largest side, in rows, that is ever hinted for broadcast."""
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,13 +44,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking that it is small.
-
-    The row count is measured first; a larger side is returned unhinted and
-    the planner (with adaptive execution) chooses a shuffled join instead.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df

@@ -21,6 +21,7 @@ Layout under a store root (any URI the cluster can write):
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -191,10 +192,16 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return without_markers(spark.read.parquet(f"{root}/quarantine"), ["extract_date"])
 
 
-def append_quality(report: DataFrame, root: str, run_ts: _dt.datetime) -> None:
-    """Append a rule report (with ``run_date``) to the quality history."""
-    stamped = report.withColumn("run_ts", local_timestamp(run_ts))
+def append_quality(report: DataFrame, root: str, run_ts: _dt.datetime) -> str:
+    """Append a rule report (with ``run_date``) to the quality history.
+
+    Returns the run's own id, by which its rows can be read back even if
+    another run had the same timestamp.
+    """
+    run_id = uuid.uuid4().hex
+    stamped = report.withColumns({"run_ts": local_timestamp(run_ts), "run_id": F.lit(run_id)})
     stamped.write.mode("append").partitionBy("run_date").parquet(f"{root}/quality")
+    return run_id
 
 
 def read_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -6,18 +6,12 @@ last committed micro-batch, and every sink write is idempotent per batch, so
 a batch replayed after a failure replaces its own output instead of adding
 to it.
 
-Landed hits arrive in ``landed_at`` order, and the copies of a hit landed
-twice carry the same ``landed_at``. Counts therefore deduplicate hits on
-their key (``run_id``, ``hit_rank``) within a watermark on ``landed_at``:
-the state holds only the keys of the last ``DEDUP_DELAY`` of landings, and
-counts stay exact. Results are small per-key tables (ticker-days, days),
-written in complete mode: each batch replaces the whole result.
-
-The processing stream never drops late rows: each micro-batch appends its
-rows to a landed store, then recomputes the processed snapshot of exactly
-the extract days it touched, from everything landed so far, and replaces
-those days. The final state therefore equals reprocessing every day in one
-batch job, whatever the arrival order or batch boundaries.
+Streams over landed hits never drop late rows: each micro-batch appends its
+rows to a landed store, then recomputes the result of exactly the extract
+days it touched, from everything landed so far, and replaces those days. The
+final state therefore equals one batch job over all rows, whatever the
+arrival order or batch boundaries. The stream of fetch runs keeps one state
+row per ticker-day and replaces its small result in each batch.
 """
 
 from __future__ import annotations
@@ -34,9 +28,6 @@ from manchete.sinks import lake
 ACCEPT_DAYS = 3
 """A hit counts when landed before midnight starting extract_date + 3 days."""
 
-DEDUP_DELAY = "1 day"
-"""How far landings may trail the latest one and still be deduplicated."""
-
 
 def stage_for_replay(df: DataFrame, folder: str, order: str, chunks: int = 4) -> None:
     """Write ``df`` as ``chunks`` successive ranges of ``order`` under ``folder``.
@@ -80,29 +71,19 @@ def _run(query_writer, checkpoint: str) -> None:
         raise q.exception()
 
 
-def _distinct_hits(landed: DataFrame) -> DataFrame:
-    # Watermarks need a zone-aware timestamp; the local landing time read in
-    # the session zone keeps its order (up to an hour around clock changes,
-    # far inside the delay).
-    stamped = landed.withColumn("landed_ts", F.col("landed_at").cast("timestamp"))
-    return stamped.withWatermark("landed_ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(
-        ["run_id", "hit_rank"]
-    )
-
-
-def ticker_counts_stream(landed: DataFrame) -> DataFrame:
+def ticker_counts(landed: DataFrame) -> DataFrame:
     """Per (stock, extract_date): distinct hits accepted in time, and dropped."""
     deadline = F.to_timestamp(F.date_add("extract_date", ACCEPT_DAYS)).cast("timestamp_ntz")
-    hits = _distinct_hits(landed).withColumn("accepted", F.col("landed_at") < deadline)
+    hits = runs.distinct_hits(landed).withColumn("accepted", F.col("landed_at") < deadline)
     return hits.groupBy("stock", "extract_date").agg(
         F.count_if("accepted").alias("hits"),
         F.count_if(~F.col("accepted")).alias("dropped"),
     )
 
 
-def quality_counts_stream(landed: DataFrame) -> DataFrame:
+def quality_counts(landed: DataFrame) -> DataFrame:
     """Per extract day: distinct hits, blank titles, non-https links, blank labels."""
-    hits = _distinct_hits(landed)
+    hits = runs.distinct_hits(landed)
     return hits.groupBy("extract_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~text.has_title(F.col("title"))).alias("null_title"),
@@ -132,15 +113,13 @@ def run_aggregate(stream: DataFrame, result_path: str, checkpoint: str) -> DataF
     return stream.sparkSession.read.parquet(result_path)
 
 
-def process_batch(batch: DataFrame, batch_id: int, log: DataFrame, watch: DataFrame, store: str) -> None:
-    """One micro-batch of the processing stream; replaying it changes nothing.
+def land_batch(batch: DataFrame, batch_id: int, store: str) -> tuple[list, DataFrame | None]:
+    """Land a micro-batch's rows; return its extract days and all their rows so far.
 
-    The batch's rows land under (extract day, batch id), replacing any
-    earlier attempt of the same batch; then every extract day it touched is
-    recomputed from all rows landed so far and replaced in the processed store.
+    Rows land under (extract day, batch id), so a replayed batch replaces its
+    earlier attempt.
     """
     spark = batch.sparkSession
-    landed_root = f"{store}/landed"
     rows = batch.withColumn("batch_id", F.lit(batch_id)).cache()
     days = sorted({r.extract_date for r in rows.select("extract_date").distinct().collect()})
     if days:
@@ -148,16 +127,41 @@ def process_batch(batch: DataFrame, batch_id: int, log: DataFrame, watch: DataFr
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("extract_date", "batch_id")
-            .parquet(landed_root)
+            .parquet(f"{store}/landed")
         )
-        so_far = spark.read.schema(_LANDED).parquet(landed_root).where(
-            F.col("extract_date").isin(days)
-        ).drop("batch_id")
+    rows.unpersist()
+    if not days:
+        return [], None
+    landed = spark.read.schema(_LANDED).parquet(f"{store}/landed")
+    return days, landed.where(F.col("extract_date").isin(days)).drop("batch_id")
+
+
+def counts_stream(landed: DataFrame, count, store: str, checkpoint: str) -> DataFrame:
+    """Keep ``count`` (hits to rows with an ``extract_date``) current as hits land."""
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        days, so_far = land_batch(batch, batch_id, store)
+        if days:
+            lake.replace_partitions(count(so_far), f"{store}/counts", "extract_date", days)
+
+    _run(landed.writeStream.foreachBatch(per_batch), checkpoint)
+    counts = landed.sparkSession.read.parquet(f"{store}/counts")
+    return lake.without_markers(counts, ["extract_date"])
+
+
+def process_batch(batch: DataFrame, batch_id: int, log: DataFrame, watch: DataFrame, store: str) -> None:
+    """One micro-batch of the processing stream; replaying it changes nothing.
+
+    The batch's rows land under (extract day, batch id), replacing any
+    earlier attempt of the same batch; then every extract day it touched is
+    recomputed from all rows landed so far and replaced in the processed store.
+    """
+    days, so_far = land_batch(batch, batch_id, store)
+    if days:
         combined = runs.combined_input(
             so_far, log.where(F.col("extract_date").isin(days)), watch, each_hit_once=False
         )
         lake.write_processed(clean.transform_news(combined, F.col("extract_date")), store, days)
-    rows.unpersist()
 
 
 def process_stream(landed: DataFrame, log: DataFrame, watch: DataFrame, store: str, checkpoint: str) -> DataFrame:

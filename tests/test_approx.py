@@ -68,7 +68,7 @@ def test_review_sample_is_reproducible_and_sized(spark, data_root):
     processed = tables.processed_headlines(spark, f"{data_root}/sf0.1")
     f = 0.01
     first = approx.review_sample(processed, f, seed=5)
-    assert sorted(first.collect()) == sorted(approx.review_sample(processed, f, seed=5).collect())
+    assert sorted(first.collect()) == sorted(approx.review_sample(processed.repartition(16), f, seed=5).collect())
     counts = {r.stock: r.c for r in first.groupBy("stock").agg(F.count(F.lit(1)).alias("c")).collect()}
     for r in processed.groupBy("stock").agg(F.count(F.lit(1)).alias("n")).collect():
         bound = 4 * math.sqrt(r.n * f * (1 - f)) + 1
@@ -83,3 +83,15 @@ def test_near_duplicates_are_exact_and_nearly_complete(spark, data_root):
     exact = {(r[0], r[1], r[2]): r[3] for r in rows}
     assert all(k in exact and abs(exact[k] - v) < 1e-12 for k, v in got.items())
     assert len(got) >= 0.9 * len(exact)
+
+
+def test_stories_join_links_through_long_chains(spark):
+    # Link n shares a headline with link n + 1; the star and the loner are apart.
+    chain = [(f"a{n:03}", f"t{n + k}") for n in range(300) for k in (0, 1)]
+    star = [(f"b{n}", "star") for n in range(5)]
+    columns = "link string, title string"
+    rows = spark.createDataFrame([*chain, *star, ("c", "alone"), ("", "t1"), ("d", "")], columns)
+    got = {r.link: (r.story_id, r.story_size) for r in similarity.story_groups(rows).collect()}
+    assert got == {
+        **{link: ("a000", 300) for link, _ in chain}, **{link: ("b0", 5) for link, _ in star}, "c": ("c", 1)
+    }

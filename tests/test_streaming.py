@@ -35,25 +35,22 @@ def test_processing_stream_survives_a_restart(spark, lake_root, tmp_path):
     assert normalized(result.collect()) == normalized(expected.collect())
 
 
-def test_ticker_counts_survive_a_restart(spark, lake_root, tmp_path):
+def test_ticker_counts_of_many_files_in_any_order_survive_a_restart(spark, lake_root, tmp_path):
     raw = tables.raw_hits(spark, lake_root)
-    cut = raw.agg(F.percentile_approx("landed_at", 0.5)).first()[0]
-    source, result, checkpoint = (str(tmp_path / n) for n in ("source", "result", "checkpoint"))
-    stream_jobs.stage_for_replay(raw.where(F.col("landed_at") <= cut), f"{source}/part=1", "landed_at", 2)
-    stream_jobs.run_aggregate(
-        stream_jobs.ticker_counts_stream(stream_jobs.file_stream(spark, source, schemas.RAW_HITS)), result, checkpoint
-    )
-    stream_jobs.stage_for_replay(raw.where(F.col("landed_at") > cut), f"{source}/part=2", "landed_at", 2)
-    final = stream_jobs.run_aggregate(
-        stream_jobs.ticker_counts_stream(stream_jobs.file_stream(spark, source, schemas.RAW_HITS)), result, checkpoint
-    )
+    source, store, checkpoint = (str(tmp_path / n) for n in ("source", "store", "checkpoint"))
+    # Every file spans the whole time range, so most rows arrive late.
+    parts = raw.repartition(16, "run_id", "hit_rank").withColumn("part", F.spark_partition_id())
+    for half in ("part < 8", "part >= 8"):
+        parts.where(half).drop("part").write.mode("append").parquet(source)
+        stream = stream_jobs.file_stream(spark, source, schemas.RAW_HITS, files_per_batch=5)
+        final = stream_jobs.counts_stream(stream, stream_jobs.ticker_counts, store, checkpoint)
     hits = raw.dropDuplicates(["run_id", "hit_rank"]).withColumn(
         "ok", F.col("landed_at") < F.to_timestamp(F.date_add("extract_date", 3)).cast("timestamp_ntz")
     )
     expected = hits.groupBy("stock", "extract_date").agg(
         F.count_if("ok").alias("hits"), F.count_if(~F.col("ok")).alias("dropped")
     )
-    assert normalized(final.collect()) == normalized(expected.collect())
+    assert normalized(final.select(*expected.columns).collect()) == normalized(expected.collect())
 
 
 def test_replaying_a_batch_changes_nothing(spark, lake_root, tmp_path):
