@@ -18,26 +18,26 @@ def rows_of(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_transform_drops_blank_titles_and_collapses_label_copies(spark):
-    link, img = "http://example.com", "http://example.com/image.jpg"
-    df = spark.createDataFrame(
-        [
-            ("  Some Title  ", "9 de dez. de 2023", link, img, "Media1", "Reporter1"),
-            ("  Another Title  ", "10 dias atrás", link, img, "Media2", "Reporter2"),
-            ("  Another Title  ", "10 horas atrás", link, img, "Media2", "Reporter2"),
-            ("test", "Ontem", link, img, "Media3", "Reporter3"),
-            ("", "Ontem", link, img, "Media3", "Reporter3"),
-        ],
-        HIT,
-    )
-    out = clean.transform_news(df, RUN)
-    assert out.columns == ["title", "link", "img", "media", "reporter", "Formatted_Date", "process_date"]
-    assert rows_of(out, "title", "Formatted_Date", "process_date") == [
-        ("Another Title", dt.date(2024, 7, 2), RUN),
-        ("Another Title", dt.date(2024, 7, 12), RUN),
-        ("Some Title", dt.date(2023, 12, 9), RUN),
-        ("test", dt.date(2024, 7, 11), RUN),
+def test_transform_reads_padded_labels_and_keeps_undated_rows(spark):
+    page = "https://jornal.example/"
+    rows = [
+        ("Lucro sobe", "  29 de fev. de 2024 ", page + "1"),
+        ("Lucro cai", "30 de fev. de 2024", page + "2"),
+        ("Dividendos", " 3 dias atrás  ", page + "3"),
+        ("Dividendos ", "9 de jul.", page + "3"),  # the same day, written out
+        ("Fusão", "1 dia atrás", page + "4"),
+        ("", "Ontem", page + "5"),
     ]
+    df = spark.createDataFrame([(*row, None, "Jornal", "") for row in rows], HIT)
+    out = clean.transform_news(df, RUN)
+    dated = {(r.title, r.link[-1]): r.Formatted_Date for r in out.collect()}
+    assert dated == {
+        ("Lucro sobe", "1"): dt.date(2024, 2, 29),
+        ("Lucro cai", "2"): None,
+        ("Dividendos", "3"): dt.date(2024, 7, 9),
+        ("Fusão", "4"): None,
+    }
+    assert out.count() == 4 and "date" not in out.columns
 
 
 def test_transform_edge_rows(spark):
@@ -106,10 +106,9 @@ def test_quarantine_reasons(spark):
     assert got == [(1, "http_error"), (2, "null_payload"), (3, "invalid_json"), (4, "not_array"), (6, "not_array")]
 
 
-def test_stack_ticker_tables_tags_and_keeps_rows(spark):
-    wege = spark.createDataFrame([(1, 3), (2, 4)], "col1 bigint, col2 bigint")
-    bbas = spark.createDataFrame([(5, 7), (6, 8), (6, 8)], "col1 bigint, col2 bigint")
-    out = runs.stack_ticker_tables({"WEGE3": wege, "BBAS3": bbas})
-    assert rows_of(out, "stock", "col1", "col2") == [
-        ("BBAS3", 5, 7), ("BBAS3", 6, 8), ("BBAS3", 6, 8), ("WEGE3", 1, 3), ("WEGE3", 2, 4)
-    ]
+def test_stacked_tickers_align_by_name_and_fill_missing_columns(spark):
+    full = spark.createDataFrame([("Alta", "Ana"), ("Alta", "Ana")], "title string, reporter string")
+    short = spark.createDataFrame([("Queda",)], "title string")
+    out = runs.stack_ticker_tables({"TK03": full, "TK04": short})
+    got = sorted((r.stock, r.title, r.reporter or "none") for r in out.collect())
+    assert got == [("TK03", "Alta", "Ana"), ("TK03", "Alta", "Ana"), ("TK04", "Queda", "none")]
