@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from manchete import schemas
 from manchete.operators import analytics, approx, clean, labels, quality, runs, similarity
-from manchete.plans import jobs
+from manchete.plans import fetching, jobs
 from manchete.session import fresh_dir
 from manchete.sinks import lake
 from manchete.sources import payloads, tables
@@ -457,12 +457,8 @@ def write_raw(spark: SparkSession, root: str) -> DataFrame:
     raw, log = tables.raw_hits(spark, root), tables.fetch_log(spark, root)
     standing = runs.standing_runs(log)
     hits = raw.join(standing.select("run_id"), "run_id", "left_semi").dropDuplicates(["run_id", "hit_rank"])
-    counts = hits.groupBy("run_id").agg(F.count(F.lit(1)).alias("hits"))
-    fetched = standing.join(counts, "run_id", "left").select(
-        "run_id", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"), "extract_date", "stock"
-    )
     store = fresh_dir(spark, "store")
-    lake.write_raw(hits, fetched, store)
+    lake.write_raw(hits, standing, store)
     return lake.read_raw(spark, store)
 
 
@@ -603,3 +599,28 @@ def snapshot_drift(spark: SparkSession, root: str) -> DataFrame:
 def ticker_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per watched ticker: days fetched and missed, longest and current run of missed days."""
     return runs.ticker_coverage_gaps(tables.watchlist(spark, root), tables.fetch_log(spark, root))
+
+
+def _replayed(spark: SparkSession, root: str):
+    """A search that answers from the stored responses."""
+    responses = tables.search_responses(spark, root)
+    return lambda wanted: responses.join(wanted, ["stock", "extract_date"], "left_semi")
+
+
+def _first_and_last(df: DataFrame):
+    return df.agg(F.min("extract_date"), F.max("extract_date")).first()
+
+
+def fetch_job(spark: SparkSession, root: str) -> DataFrame:
+    """One logged run for each watched ticker and day of the stored responses."""
+    first, last = _first_and_last(tables.search_responses(spark, root))
+    watch = tables.watchlist(spark, root)
+    return fetching.fetch_job(watch, _replayed(spark, root), first, last, fresh_dir(spark, "store"))
+
+
+def restart_fetch_job(spark: SparkSession, root: str) -> DataFrame:
+    """The logged fetches finished: only ticker-days without a completed run are searched."""
+    log, store = tables.fetch_log(spark, root), fresh_dir(spark, "store")
+    first, last = _first_and_last(log)
+    lake.append_runs(log, store)
+    return fetching.restart_fetch_job(tables.watchlist(spark, root), _replayed(spark, root), first, last, store)

@@ -54,9 +54,7 @@ def extracted(responses: DataFrame, watch: DataFrame, day):
     keep = ["stock", "extract_date", "response_id", "fetched_at"]
     elems = payloads.elements(latest, keep)
     hits = payloads.bind_fields(elems, keep)
-    fetched = latest.where(payloads.is_json_array(F.col("payload"))).select(
-        *keep, F.json_array_length("payload").cast("bigint").alias("hits")
-    )
+    fetched = latest.where(payloads.is_json_array(F.col("payload"))).select(*keep)
     return hits, fetched
 
 
@@ -74,7 +72,7 @@ def extract_job(responses: DataFrame, watch: DataFrame, day, store: str) -> Data
             F.col("response_id").alias("run_id"), "hit_rank", *schemas.TEXT_COLUMNS,
             landed_at.alias("landed_at"), "extract_date", "stock",
         ),
-        fetched.select(F.col("response_id").alias("run_id"), "hits", "extract_date", "stock"),
+        fetched.select(F.col("response_id").alias("run_id"), "extract_date", "stock"),
         store,
     )
     day_responses = responses.where(F.col("extract_date") == _day(day))

@@ -3,14 +3,16 @@
 Every writer uses Spark's own write modes; nothing here deletes a path by
 hand. A store that is replaced by day (or by ticker-day) is written with
 dynamic partition overwrite, which swaps exactly the partitions present in
-the output. A requested day that ends up with no rows is cleared by
-overwriting its folder with an empty table, so a rerun with empty input
-leaves the day empty instead of keeping stale rows.
+the output. A requested day that has rows in the store but none in the output
+is then overwritten with an empty table. The stores hold data rows only, so any
+Parquet reader sees what the readers here return.
 
 Layout under a store root (any URI the cluster can write):
 
-- ``raw/extract_date=D/stock=T/``  landed hits of the standing run, plus
-  one manifest row recording the fetched run and its hit count
+- ``raw/extract_date=D/stock=T/``  landed hits of the standing run
+- ``fetched/``  one appended row per landing of a ticker-day, with its hit count
+- ``searches/batch=B/``  the answers of one fetch, as received
+- ``fetch_log/``  one appended row per search run
 - ``quarantine/extract_date=D/``  responses without a readable hit array
 - ``combined/extract_date=D/``  the day's combined snapshot
 - ``processed/process_date=D/``  the day's processed snapshot
@@ -21,6 +23,7 @@ Layout under a store root (any URI the cluster can write):
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -42,20 +45,40 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _partition_folder(root: str, **values) -> str:
+    """The folder of one partition, its values escaped as Spark writes them."""
+
+    def escaped(value) -> str:
+        return re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", _fmt(value))
+
+    return "/".join([root, *[f"{name}={escaped(value)}" for name, value in values.items()]])
+
+
+def _clear_partition(spark: SparkSession, schema: T.StructType, root: str, **values) -> None:
+    """Overwrite one partition of a store with an empty table."""
+    empty = spark.createDataFrame([], schema).drop(*values)
+    empty.write.mode("overwrite").parquet(_partition_folder(root, **values))
+
+
+def _first_files(spark: SparkSession, root: str, schema: T.StructType, column: str, values) -> dict:
+    """One file name for each of the ``values`` that has rows in the store."""
+    try:
+        store = spark.read.schema(schema).parquet(root)
+    except AnalysisException:
+        return {}
+    held = store.where(F.col(column).isin(values)).groupBy(column)
+    return {r[0]: r[1] for r in held.agg(F.min("_metadata.file_name")).collect()}
+
+
 def replace_partitions(df: DataFrame, root: str, column: str, values=None) -> None:
     """Replace the ``column`` partitions of ``root`` that ``df`` holds.
 
-    ``values`` lists partitions that must be replaced even when ``df`` has
-    no rows for them. Each gets one marker row (every other column NULL),
-    so a single dynamic-overwrite job replaces all of them, and a rewritten
-    day can be told apart from a day never written. Readers drop markers
-    with :func:`without_markers`. Other partitions are left as they are.
+    ``values`` lists partitions that must be replaced even when ``df`` has no
+    rows for them. Those still holding their earlier files after the write are
+    cleared one by one. Other partitions are left as they are.
     """
-    if values:
-        spark = df.sparkSession
-        field = df.schema[column]
-        markers = spark.createDataFrame([(v,) for v in sorted(set(values))], T.StructType([field]))
-        df = df.unionByName(markers, allowMissingColumns=True)
+    spark, schema, values = df.sparkSession, df.schema, sorted(set(values or []))
+    before = _first_files(spark, root, schema, column, values) if values else {}
     # Rebalancing by the partition column lets adaptive execution pack each
     # partition into few files of the advisory size, and split a large one
     # over several tasks instead of sending it to a single task.
@@ -65,20 +88,12 @@ def replace_partitions(df: DataFrame, root: str, column: str, values=None) -> No
         .partitionBy(column)
         .parquet(root)
     )
-
-
-def without_markers(df: DataFrame, partition_columns) -> DataFrame:
-    """Drop marker rows: those whose non-partition columns are all NULL."""
-    data = [F.col(c).isNull() for c in df.columns if c not in partition_columns]
-    all_null = data[0]
-    for cond in data[1:]:
-        all_null = all_null & cond
-    return df.where(~all_null)
-
-
-def read_partitioned(spark: SparkSession, root: str, schema: T.StructType, partition_columns) -> DataFrame:
-    """Read a store written by :func:`replace_partitions`, markers dropped."""
-    return without_markers(spark.read.schema(schema).parquet(root), partition_columns)
+    if before:
+        # Names of files are unique to a write.
+        after = _first_files(spark, root, schema, column, list(before))
+        for value, name in before.items():
+            if after.get(value) == name:
+                _clear_partition(spark, schema, root, **{column: value})
 
 
 def write_processed(df: DataFrame, root: str, days=None) -> None:
@@ -91,9 +106,7 @@ def write_processed(df: DataFrame, root: str, days=None) -> None:
 
 
 def read_processed(spark: SparkSession, root: str) -> DataFrame:
-    return read_partitioned(spark, f"{root}/processed", schemas.PROCESSED, ["process_date"]).select(
-        *schemas.PROCESSED_COLUMNS
-    )
+    return spark.read.schema(schemas.PROCESSED).parquet(f"{root}/processed").select(*schemas.PROCESSED_COLUMNS)
 
 
 COMBINED = T.StructType(
@@ -113,9 +126,7 @@ def write_combined(df: DataFrame, root: str, days=None) -> None:
 
 
 def read_combined(spark: SparkSession, root: str) -> DataFrame:
-    return read_partitioned(spark, f"{root}/combined", COMBINED, ["extract_date"]).select(
-        *schemas.COMBINED_COLUMNS
-    )
+    return spark.read.schema(COMBINED).parquet(f"{root}/combined").select(*schemas.COMBINED_COLUMNS)
 
 
 RAW_STORE = T.StructType(
@@ -124,7 +135,6 @@ RAW_STORE = T.StructType(
         T.StructField("hit_rank", T.IntegerType()),
         *[T.StructField(c, T.StringType()) for c in schemas.TEXT_COLUMNS],
         T.StructField("landed_at", T.TimestampNTZType()),
-        T.StructField("fetched_hits", T.LongType()),
         T.StructField("extract_date", T.DateType()),
         T.StructField("stock", T.StringType()),
     ]
@@ -143,53 +153,72 @@ FETCHED = T.StructType(
 def write_raw(hits: DataFrame, fetched: DataFrame, root: str) -> None:
     """Land hits per (extract day, ticker), replacing each landed ticker-day.
 
-    ``fetched`` has one row per ticker-day landed now (run_id, hits,
-    extract_date, stock), zero hits included. Each becomes a manifest row
-    of its own partition (``hit_rank`` NULL, ``fetched_hits`` set), so one
-    write replaces every landed ticker-day, even one without hits, and
-    records what was fetched.
+    ``fetched`` has one row per ticker-day landed now (run_id, extract_date,
+    stock), those without hits included. Hits are written once and counted in the
+    store. A ticker-day that then still holds another run's hits had none in this
+    landing, and is cleared. The counts are recorded last, so a stopped landing
+    can be repeated.
     """
-    manifest = fetched.select(
-        "run_id",
-        F.lit(None).cast("int").alias("hit_rank"),
-        *[F.lit(None).cast("string").alias(c) for c in schemas.TEXT_COLUMNS],
-        F.lit(None).cast("timestamp_ntz").alias("landed_at"),
-        F.col("hits").cast("bigint").alias("fetched_hits"),
-        "extract_date",
-        "stock",
-    )
-    rows = hits.withColumn("fetched_hits", F.lit(None).cast("bigint")).select(
-        *RAW_STORE.fieldNames()
-    ).unionByName(manifest)
+    spark, path = hits.sparkSession, f"{root}/raw"
     (
-        rows.hint("rebalance", "extract_date", "stock").write.mode("overwrite")
+        hits.select(*RAW_STORE.fieldNames())
+        .hint("rebalance", "extract_date", "stock").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("extract_date", "stock")
-        .parquet(f"{root}/raw")
+        .parquet(path)
     )
+    landed = fetched.select("run_id", "extract_date", "stock")
+    days = [r.extract_date for r in landed.select("extract_date").distinct().collect()]
+
+    def stored_runs() -> DataFrame:
+        store = spark.read.schema(RAW_STORE).parquet(path).where(F.col("extract_date").isin(days))
+        return store.groupBy("extract_date", "stock", "run_id").agg(F.count(F.lit(1)).alias("hits"))
+
+    others = stored_runs().withColumnRenamed("run_id", "stored_run")
+    stale = landed.join(others, ["extract_date", "stock"]).where("stored_run <> run_id")
+    for r in stale.select("extract_date", "stock").distinct().collect():
+        _clear_partition(spark, RAW_STORE, path, extract_date=r.extract_date, stock=r.stock)
+    landed.join(stored_runs(), ["extract_date", "stock", "run_id"], "left").select(
+        "run_id", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"), "extract_date", "stock",
+        F.current_timestamp().alias("recorded_at"),
+    ).coalesce(1).write.mode("append").parquet(f"{root}/fetched")
 
 
 def read_raw(spark: SparkSession, root: str) -> DataFrame:
     """Landed hits of the store, in the columns of the raw hit table."""
-    store = spark.read.schema(RAW_STORE).parquet(f"{root}/raw")
-    return store.where(F.col("hit_rank").isNotNull()).select(*schemas.RAW_HITS.fieldNames())
+    return spark.read.schema(RAW_STORE).parquet(f"{root}/raw").select(*schemas.RAW_HITS.fieldNames())
 
 
 def read_fetched(spark: SparkSession, root: str) -> DataFrame:
-    """One row per landed ticker-day: its run and hit count."""
-    store = spark.read.schema(RAW_STORE).parquet(f"{root}/raw")
-    return store.where(F.col("hit_rank").isNull()).select(
-        "run_id", F.col("fetched_hits").alias("hits"), "extract_date", "stock"
+    """One row per landed ticker-day: the run and hit count of its last landing."""
+    log = spark.read.parquet(f"{root}/fetched")
+    last = F.max_by(F.struct("run_id", "hits"), "recorded_at").alias("last")
+    return log.groupBy("extract_date", "stock").agg(last).select(
+        "last.run_id", "last.hits", "extract_date", "stock"
     )
 
 
+def append_runs(log: DataFrame, root: str) -> None:
+    """Append search runs to the store's fetch log."""
+    log.select(*schemas.FETCH_LOG.fieldNames()).write.mode("append").parquet(f"{root}/fetch_log")
+
+
+def read_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Every search run logged in the store; none before the first fetch."""
+    try:
+        return spark.read.schema(schemas.FETCH_LOG).parquet(f"{root}/fetch_log")
+    except AnalysisException:
+        return spark.createDataFrame([], schemas.FETCH_LOG)
+
+
 def write_quarantine(df: DataFrame, root: str, days=None) -> None:
     replace_partitions(df, f"{root}/quarantine", "extract_date", days)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined responses: response_id, stock, extract_date, http_status, reason."""
-    return without_markers(spark.read.parquet(f"{root}/quarantine"), ["extract_date"])
+    schema = "response_id bigint, stock string, http_status int, reason string, extract_date date"
+    return spark.read.schema(schema).parquet(f"{root}/quarantine")
 
 
 def append_quality(report: DataFrame, root: str, run_ts: _dt.datetime) -> str:
@@ -214,7 +243,11 @@ def write_violations(df: DataFrame, root: str, days) -> None:
 
 def read_violations(spark: SparkSession, root: str) -> DataFrame:
     """Violating rows of the latest check of each day, with the rule and value."""
-    return without_markers(spark.read.parquet(f"{root}/violations"), ["run_date"])
+    rule = "rule_id string, column_name string, value string, run_date date"
+    schema = T.StructType([*schemas.PROCESSED.fields, *T.StructType.fromDDL(rule).fields])
+    return spark.read.schema(schema).parquet(f"{root}/violations").select(
+        "rule_id", "column_name", "value", *schemas.PROCESSED_COLUMNS, "run_date"
+    )
 
 
 def publish_table(df: DataFrame, name: str, location: str, day=None) -> DataFrame:

@@ -2,9 +2,8 @@
 
 A response's payload is a JSON array of hit objects. Fields are bound by key
 name, never by position, since the feed reorders keys, drops some and adds
-others. Parsing is JVM-side (``from_json``, ``json_tuple``): each payload is
-split into its elements once, and each element is read once for all six
-kept fields.
+others. Parsing is JVM-side (``from_json`` and variants). Every reader asks
+:func:`is_json_array`, so a payload is either read or set aside, never both.
 
 Responses landed twice are identical rows with the same ``response_id``;
 they are reduced to one before parsing.
@@ -28,44 +27,64 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
+def is_json(payload) -> F.Column:
+    """True when the payload is exactly one JSON value, strictly read.
+
+    The parser ignores text after a complete value. Text that closes one kind of
+    bracket early leaves the other open, so the payload must parse in both.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
+    return in_array.isNotNull() & in_object.isNotNull()
+
+
 def is_json_array(payload) -> F.Column:
     """True when the payload is a valid JSON array (possibly empty)."""
-    return F.json_array_length(payload).isNotNull()
+    return F.coalesce(payload.rlike(r"^\s*\[") & is_json(payload), F.lit(False))
 
 
-def is_json(payload) -> F.Column:
-    """True when the payload is one valid JSON value of any kind."""
-    wrapped = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]")))
-    return F.coalesce(wrapped == 1, F.lit(False))
+def are_objects(payload) -> F.Column:
+    """For each element of a valid array payload, whether it is an object."""
+    values = F.try_variant_get(F.try_parse_json(payload), "$", "array<variant>")
+    return F.transform(values, lambda v: F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)))
 
 
 def elements(responses: DataFrame, keep=("response_id", "stock", "extract_date")) -> DataFrame:
     """One row per element of each valid array payload, with its 1-based rank.
 
     ``element`` is the element's JSON text; ``is_object`` tells hit objects
-    from other elements, which keep their position but carry no fields.
+    from other elements, which keep their position but carry no fields. A string
+    that holds the text of an object is no object.
     """
     arrays = responses.where(is_json_array(F.col("payload")))
     exploded = arrays.select(
-        *keep, F.posexplode(F.from_json("payload", "array<string>")).alias("pos", "element")
+        *keep,
+        F.posexplode(
+            F.arrays_zip(
+                F.from_json("payload", "array<string>").alias("element"),
+                are_objects(F.col("payload")).alias("is_object"),
+            )
+        ).alias("pos", "hit"),
     )
+    is_object = F.col("hit.is_object")
     return exploded.select(
         *keep,
         (F.col("pos") + 1).cast("int").alias("hit_rank"),
-        "element",
-        F.json_object_keys("element").alias("keys"),
-    ).withColumn("is_object", F.col("keys").isNotNull())
+        F.col("hit.element").alias("element"),
+        F.when(is_object, F.json_object_keys("hit.element")).alias("keys"),
+        is_object,
+    )
 
 
 def bind_fields(elems: DataFrame, keep) -> DataFrame:
     """The six kept fields of each hit object, taken by exact key name.
 
-    A missing key or JSON null gives NULL, a non-string value its JSON text,
-    and unknown keys are ignored.
+    A missing key or JSON null gives NULL, a non-string value its JSON text
+    as Spark writes it (1.10 becomes 1.1), and unknown keys are ignored.
     """
-    objects = elems.where("is_object")
-    fields = F.json_tuple(F.col("element"), *TEXT_COLUMNS).alias(*TEXT_COLUMNS)
-    return objects.select(*keep, "hit_rank", fields)
+    fields = F.from_json("element", ", ".join(f"`{c}` string" for c in TEXT_COLUMNS))
+    objects = elems.where("is_object").select(*keep, "hit_rank", fields.alias("fields"))
+    return objects.select(*keep, "hit_rank", *[F.col(f"fields.{c}").alias(c) for c in TEXT_COLUMNS])
 
 
 def records_to_table(responses: DataFrame) -> DataFrame:

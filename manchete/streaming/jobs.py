@@ -145,8 +145,7 @@ def counts_stream(landed: DataFrame, count, store: str, checkpoint: str) -> Data
             lake.replace_partitions(count(so_far), f"{store}/counts", "extract_date", days)
 
     _run(landed.writeStream.foreachBatch(per_batch), checkpoint)
-    counts = landed.sparkSession.read.parquet(f"{store}/counts")
-    return lake.without_markers(counts, ["extract_date"])
+    return landed.sparkSession.read.parquet(f"{store}/counts")
 
 
 def process_batch(batch: DataFrame, batch_id: int, log: DataFrame, watch: DataFrame, store: str) -> None:

@@ -110,6 +110,7 @@ def test_raw_store_replaces_ticker_days(spark, lake_tables, tmp_path):
     empty = raw.where("1 = 0")
     lake.write_raw(empty, spark.createDataFrame([(9, 0, D1, "TK01")], lake.FETCHED), store)
     assert [(r.run_id, r.extract_date) for r in lake.read_raw(spark, store).collect()] == [(4, D2)]
+    assert spark.read.parquet(f"{store}/raw").count() == 1
     recorded = {(r.run_id, r.hits) for r in lake.read_fetched(spark, store).collect()}
     assert recorded == {(9, 0), (4, 1)}
 
@@ -125,6 +126,7 @@ def test_backfill_clears_empty_days_in_range_only(spark, lake_tables, tmp_path):
     out = jobs.backfill_days(raw, log, watch, D1, D3, store)
     assert titles(out) == [("A", D1), ("B", D1), ("C", D2)]
     assert titles(lake.read_processed(spark, store)) == [("A", D1), ("B", D1), ("C", D2), ("keep", D4)]
+    assert spark.read.parquet(f"{store}/processed").count() == 4
     by_day = {r.process_date: r.Formatted_Date for r in out.collect() if r.title == "C"}
     assert by_day == {D2: None}
 
