@@ -601,7 +601,7 @@ def ticker_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     return runs.ticker_coverage_gaps(tables.watchlist(spark, root), tables.fetch_log(spark, root))
 
 
-def _replayed(spark: SparkSession, root: str):
+def _stored_answers(spark: SparkSession, root: str):
     """A search that answers from the stored responses."""
     responses = tables.search_responses(spark, root)
     return lambda wanted: responses.join(wanted, ["stock", "extract_date"], "left_semi")
@@ -615,7 +615,7 @@ def fetch_job(spark: SparkSession, root: str) -> DataFrame:
     """One logged run for each watched ticker and day of the stored responses."""
     first, last = _first_and_last(tables.search_responses(spark, root))
     watch = tables.watchlist(spark, root)
-    return fetching.fetch_job(watch, _replayed(spark, root), first, last, fresh_dir(spark, "store"))
+    return fetching.fetch_job(watch, _stored_answers(spark, root), first, last, fresh_dir(spark, "store"))
 
 
 def restart_fetch_job(spark: SparkSession, root: str) -> DataFrame:
@@ -623,4 +623,4 @@ def restart_fetch_job(spark: SparkSession, root: str) -> DataFrame:
     log, store = tables.fetch_log(spark, root), fresh_dir(spark, "store")
     first, last = _first_and_last(log)
     lake.append_runs(log, store)
-    return fetching.restart_fetch_job(tables.watchlist(spark, root), _replayed(spark, root), first, last, store)
+    return fetching.restart_fetch_job(tables.watchlist(spark, root), _stored_answers(spark, root), first, last, store)
