@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manchete.llm import byte_pairs, languages, mixing, near_duplicates, repeated_passages
-from manchete.llm.queries import TARGET_SHARES, labelled_domains
+from manchete.llm.queries import LEADING_DOMAIN, TARGET_SHARES, labelled_domains
 from manchete.session import fresh_dir
 
 
@@ -46,10 +46,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take documents at the rates that bring the domains to their target shares."""
+    """Take all good documents, and others at rates that keep them to their target shares."""
     domains = mixing.fit_domains(docs, labelled_domains(spark, root))
     members = mixing.domain_posteriors(docs, domains)
-    rates = mixing.mixing_rates(members, domains, TARGET_SHARES)
+    rates = mixing.mixing_rates(members, domains, TARGET_SHARES, leading=LEADING_DOMAIN)
     return docs.join(rates.where(mixing.taken("doc_id")).select("doc_id"), "doc_id", "left_semi")
 
 

@@ -3,7 +3,7 @@
 A naive Bayes classifier, fitted on a table of labelled documents, gives every
 document its posterior for each domain. Projected gradient least squares then
 finds rates between 0 and a maximum, so that the expected tokens of each domain
-match the targets. Only DataFrame functions are used; the driver sees one number
+match the targets, or keep to them where one domain is to be taken whole. Only DataFrame functions are used; the driver sees one number
 per domain and step.
 """
 
@@ -107,6 +107,7 @@ def mixing_rates(
     most: float = 1.0,
     tolerance: float = 1e-3,
     steps: int = 60,
+    leading: str | None = None,
 ) -> DataFrame:
     """``members`` with the ``rate`` at which to take each document.
 
@@ -115,6 +116,11 @@ def mixing_rates(
     step moves one multiplier per domain by its relative error; a document's rate
     follows from the multipliers by its posterior, cut to [0, ``most``]. An empty
     table stays empty.
+
+    With a ``leading`` domain, its documents are all taken at ``most``, however
+    scarce the others are. The targets of the others are then upper limits of
+    their shares in the mixture. A leading domain without a target or without
+    labelled documents cannot lead.
     """
     members = cut_lineage(members)
     kinds = range(len(domains.names))
@@ -128,16 +134,30 @@ def mixing_rates(
     wanted = [float(targets.get(name, 0.0)) for name in domains.names]
     wanted = [w / (sum(wanted) or 1.0) for w in wanted]
     size = min([h / w for h, w in zip(held, wanted, strict=True) if w], default=0.0)
+    lead = next((k for k in kinds if domains.names[k] == leading and wanted[k]), None)
+    if lead is not None:
+        size = held[lead] / wanted[lead]
     goal = [w * size for w in wanted]
     pull = [most * g / h if h else 0.0 for g, h in zip(goal, held, strict=True)]
+    if lead is not None:
+        pull = [most if k == lead else min(x, most) for k, x in enumerate(pull)]
     rate = F.lit(0.0)
     for _ in range(steps):
         rate = sum((p * x for p, x in zip(posterior, pull, strict=True)), F.lit(0.0))
         rate = F.least(F.greatest(rate, F.lit(0.0)), F.lit(float(most)))
-        off = [a - g for a, g in zip(totals(rate), goal, strict=True)]
+        sums = totals(rate)
+        if lead is not None:
+            size = sum(sums)
+            goal = [w * size for w in wanted]
+        off = [a - g for a, g in zip(sums, goal, strict=True)]
+        if lead is not None:
+            # What is taken whole has no more to give.
+            off = [0.0 if k == lead or (pull[k] >= most and off[k] < 0) else off[k] for k in kinds]
         if max(map(abs, off), default=0.0) <= tolerance * max(size, 1e-9):
             break
         pull = [x - most * o / h if h else x for x, o, h in zip(pull, off, held, strict=True)]
+        if lead is not None:
+            pull = [min(x, most) for x in pull]
     return members.withColumn("rate", rate)
 
 

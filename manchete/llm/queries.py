@@ -147,6 +147,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 TARGET_SHARES = {"good": 0.9, "poor": 0.08, "toxic": 0.02}
 """Token shares of a training mixture by the kind of document."""
 
+LEADING_DOMAIN = "good"
+"""The kind that is taken whole; the shares of the others are upper limits."""
+
 
 def labelled_domains(spark: SparkSession, root: str) -> DataFrame:
     """Labelled documents with their domain: toxic, or else good or poor."""
@@ -160,6 +163,7 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """The rate of every document in a mixture of good, poor and toxic tokens."""
     docs = _documents(spark, root, "text")
     domains = mixing.fit_domains(docs, labelled_domains(spark, root))
-    rates = mixing.mixing_rates(mixing.domain_posteriors(docs, domains), domains, TARGET_SHARES)
+    members = mixing.domain_posteriors(docs, domains)
+    rates = mixing.mixing_rates(members, domains, TARGET_SHARES, leading=LEADING_DOMAIN)
     shares = [F.col("posterior")[k].alias(f"p_{n}") for k, n in enumerate(domains.names)]
     return rates.select("doc_id", "n_tokens", *shares, "rate", mixing.taken("doc_id").alias("taken"))

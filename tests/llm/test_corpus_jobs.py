@@ -113,6 +113,20 @@ def test_mixture_meets_its_targets(spark):
     assert abs(totals[0] / sum(totals) - 0.5) < 0.01
 
 
+def test_scarce_domains_do_not_shrink_the_leading_one(spark):
+    domains = mixing.Domains(["good", "poor", "toxic"], [], [])
+    targets = {"good": 0.9, "poor": 0.08, "toxic": 0.02}
+    for sizes in ((950, 48, 2), (700, 100, 200)):
+        kinds = [k for k, size in enumerate(sizes) for _ in range(size)]
+        rows = [(n, 100, [float(k == kind) for k in range(3)]) for n, kind in enumerate(kinds)]
+        members = spark.createDataFrame(rows, "doc_id long, n_tokens long, posterior array<double>")
+        got = mixing.mixing_rates(members, domains, targets, leading="good").collect()
+        sums = [sum(r.rate * r.posterior[k] for r in got) for k in range(3)]
+        assert sums[0] == sizes[0]
+        assert sums[1] <= 0.0811 * sum(sums) and sums[2] <= 0.0211 * sum(sums)
+        assert all(s == size or s >= 0.95 * t * sum(sums) for s, size, t in zip(sums, sizes, (0.9, 0.08, 0.02), strict=True))
+
+
 def test_recurring_frames_of_a_host_are_its_template(spark):
     def page(n):
         return f"<div><i>site {n}</i></div><section><p>{'text ' * 20}{n}</p></section>"
