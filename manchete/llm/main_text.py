@@ -1,8 +1,9 @@
 """Main text of web pages by removing the site's template.
 
 Every grouping element of a page (``div``, ``nav``, ``section`` and the like)
-gets a frame: a hash of its tag, its class, id and role, and the frames of its
-children, without their texts. Spark counts on how many pages of a host each
+gets a frame: a hash of its tag, its class, id and role, the frames of its
+children, and its text. Furniture and groups that mostly consist of links are
+hashed without their texts, as menus differ from page to page. Spark counts on how many pages of a host each
 frame occurs. A frame that recurs is part of the site's template and its whole
 subtree goes, unless it is or holds the page's article. Inside the article only
 parts marked as furniture (comments, forms, adverts) can be template. Hosts with
@@ -224,6 +225,39 @@ def mark_frames(root: Element) -> Element:
         best = inner[0]
 
 
+def add_texts(top: Element) -> None:
+    """Add the text of each group in a subtree to its frame.
+
+    Furniture and groups with more text in links than outside keep their frames
+    and do not count for the groups around them.
+    """
+    held: dict[int, tuple[str, int, int]] = {}
+    for node in postorder(top):
+        held[id(node)] = "", 0, 0
+        if node.tag in HIDDEN or node.furniture:
+            continue
+        pieces, size, linked = [], 0, 0
+        for part in node.parts:
+            if isinstance(part, str):
+                piece, length, links = " ".join(part.split()), len(part.strip()), 0
+            else:
+                piece, length, links = held[id(part)]
+            if piece:
+                pieces.append(piece)
+            size, linked = size + length, linked + links
+        if node.tag == "a":
+            linked = size
+        if not pieces or (node.tag in GROUPS and 2 * linked > size):
+            continue
+        text = " ".join(pieces)
+        if node.tag in GROUPS or len(text) > 64:
+            digest = blake2b(f"{node.frame} {text}".encode("utf-8", "surrogatepass"), digest_size=8).digest()
+            text = digest.hex()
+            if node.tag in GROUPS:
+                node.frame = int.from_bytes(digest, "big", signed=True)
+        held[id(node)] = text, size, linked
+
+
 def text_runs(page: str) -> tuple[list[dict], list[int]]:
     """Text runs of a page in order, and the frames that a template may claim.
 
@@ -253,6 +287,8 @@ def text_runs(page: str) -> tuple[list[dict], list[int]]:
         if id(part) not in guarded:
             furniture = part.furniture
             marked = marked or furniture
+            if part.tag in GROUPS and not (inside or marked or frames):
+                add_texts(part)
             if furniture or (part.tag in GROUPS and not inside):
                 seen[part.frame] = None
                 frames = (*frames, part.frame)

@@ -129,9 +129,11 @@ def test_scarce_domains_do_not_shrink_the_leading_one(spark):
 
 def test_recurring_frames_of_a_host_are_its_template(spark):
     def page(n):
-        return f"<div><i>site {n}</i></div><section><p>{'text ' * 20}{n}</p></section>"
+        menu = f"<div><a>next {n}</a></div><div><i>our site</i></div>"
+        return f"{menu}<div>lead {n}</div><section><p>{'text ' * 20}{n}</p></section>"
 
     rows = [(n, "a.example", page(n)) for n in range(4)] + [(9, "b.example", page(9)), (10, None, None)]
     got = main_text.main_texts(spark.createDataFrame(rows, "page_id long, host string, html string"))
     texts = {r.page_id: r.text for r in got.collect()}
-    assert texts[2] == "text " * 20 + "2" and texts[9].startswith("site 9 text") and texts[10] == ""
+    assert texts[2] == "lead 2 " + "text " * 20 + "2" and texts[10] == ""
+    assert texts[9].startswith("next 9 our site lead 9 text")
