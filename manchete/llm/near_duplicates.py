@@ -5,7 +5,7 @@ often it occurs in its text, to random registers. A register keeps the shingle
 that arrived first, and a shingle stops once it is later than all registers.
 Two texts agree in a register with the probability Jaccard similarity of their
 weighted shingles. Registers in bands make buckets; members of a bucket are
-verified against one of them, never in all pairs.
+verified against one of them, and those unlike it against all others there.
 """
 
 from __future__ import annotations
@@ -130,12 +130,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 
 def _led(rows: DataFrame) -> DataFrame:
-    """Pair the members of each bucket with its leader, the least ``(turn, id)``."""
+    """Pair the members of each bucket with its leader, the least id."""
     leaders = (
         rows.groupBy("bucket")
-        .agg(F.min(F.struct("turn", "id")).alias("leader"), F.count("*").alias("members"))
+        .agg(F.min("id").alias("b"), F.count("*").alias("members"))
         .where("members > 1")
-        .selectExpr("bucket", "leader.id b")
+        .select("bucket", "b")
     )
     return rows.join(leaders, "bucket").where("id <> b").withColumnRenamed("id", "a")
 
@@ -158,25 +158,23 @@ def duplicate_classes(
     buckets = cut_lineage(copies.where("bands is not null").select(F.col("first").alias("id"), "bands"))
 
     # Members of a bucket are held against its least id, mostly the same in all bands.
-    each = buckets.select("id", F.posexplode("bands").alias("band", "bucket"), F.lit(0).alias("turn"))
-    led = cut_lineage(_led(each).select("a", "b", "band"))
+    each = buckets.select("id", F.explode("bands").alias("bucket"))
+    led = cut_lineage(_led(each).select("a", "b", "bucket"))
     pairs = led.select("a", "b").distinct()
     used = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     sets = cut_lineage(add_shingle_sets(rows.join(used, "id", "left_semi"), "text"))
     checked = cut_lineage(_verified(pairs, sets, similarity))
 
-    # A member unlike its leader may be like others there: those that also share
-    # a second band with it meet again, under another leader.
-    apart = led.join(checked.where("not linked"), ["a", "b"]).selectExpr("a id", "band")
-    leaders = led.join(checked.where("not linked"), ["a", "b"]).selectExpr("b id", "band")
-    again = (
-        apart.union(leaders).distinct()
-        .join(buckets, "id")
-        .select("id", "band", F.expr("bands[band]").alias("own"), F.posexplode("bands").alias("second", "other"))
-        .where("second <> band")
-        .select("id", F.xxhash64("own", "other").alias("bucket"), F.xxhash64("id", "own").alias("turn"))
+    # A member unlike its leader may be like any other there. Two members like
+    # their leader are in one class already.
+    apart = led.join(checked.where("not linked"), ["a", "b"]).selectExpr("a one", "bucket")
+    more = (
+        apart.join(each, "bucket")
+        .where("one <> id")
+        .selectExpr("greatest(one, id) a", "least(one, id) b")
+        .distinct()
+        .join(checked, ["a", "b"], "left_anti")
     )
-    more = _led(again).select("a", "b").distinct().join(checked, ["a", "b"], "left_anti")
     links = checked.where("linked").select("a", "b").union(
         _verified(more, sets, similarity).where("linked").select("a", "b")
     )

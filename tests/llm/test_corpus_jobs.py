@@ -60,6 +60,17 @@ def test_duplicate_classes(docs):
     assert got == expected
 
 
+def test_near_copies_within_a_template_are_found(spark):
+    # Made-up texts: pairs at 0.81 that share a template at 0.71 with all others.
+    shared, rows = [f"t{n}" for n in range(258)], []
+    for n in range(300):
+        own = [f"p{n // 2}x{k}" for k in range(15)]
+        rows.append((n, " ".join([*shared[:130], *own, *shared[130:], *(f"o{n}x{k}" for k in range(29))])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert got == {n: n - n % 2 for n in range(300)}
+
+
 def test_shards_are_even_and_hold_all_sources_in_share(docs):
     got = shards.assign_shards(docs, 4).collect()
     slots = {s: sorted(r.slot for r in got if r.shard == s) for s in range(4)}
