@@ -16,12 +16,15 @@ from manchete.llm import (
     main_text,
     mixing,
     near_duplicates,
+    prefix_trie,
     repeated_passages,
     shards,
     successors,
     token_counts,
+    whitening,
 )
 from manchete.llm import nearest_vectors as vectors
+from manchete.session import cut_lineage
 
 
 def _documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -167,3 +170,54 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     rates = mixing.mixing_rates(members, domains, TARGET_SHARES, leading=LEADING_DOMAIN)
     shares = [F.col("posterior")[k].alias(f"p_{n}") for k, n in enumerate(domains.names)]
     return rates.select("doc_id", "n_tokens", *shares, "rate", mixing.taken("doc_id").alias("taken"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Whitened coordinates of every vector on its eight main components.
+
+    Vectors are taken in steps of 1/1024, so that their sums are exact.
+    """
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    rows = spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", "embedding")
+    rows = whitening.usable_vectors(rows, "embedding").select("vec_id", steps.alias("steps"))
+    fitted = whitening.fit(rows, "steps")
+    error = whitening.identity_error(rows, "steps", fitted)
+    explained = [float(v / fitted.total) for v in fitted.variances]
+    made = whitening.add_whitened(rows, "steps", fitted)
+    return made.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.array(*map(F.lit, explained)).cast("array<double>")[F.col("at")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def _branched(turns: DataFrame, conversations: DataFrame, family: int = 100, most: int = 5) -> DataFrame:
+    """Conversations as branches of the first one of their ``family`` of neighbouring ids.
+
+    Up to ``most`` of their first turns, as many as a checksum of the id says, are
+    replaced by those of that first conversation.
+    """
+    first = F.col("conv_id") - F.col("conv_id") % family
+    count = F.crc32(F.col("conv_id").cast("string").cast("binary")) % (most + 1)
+    starts = turns.where((F.col("conv_id") == first) & (F.col("place") <= most)).groupBy(
+        F.col("conv_id").alias("first")
+    ).agg(F.sort_array(F.collect_list(F.struct("place", "mark", "chars"))).alias("start"))
+    plans = conversations.select("conv_id", first.alias("first"), count.cast("int").alias("count"))
+    plans = plans.join(starts, "first", "left").select(
+        "conv_id", "count", F.coalesce(F.slice("start", 1, F.col("count")), F.array()).alias("start")
+    )
+    own = turns.join(plans.select("conv_id", "count", F.size("start").alias("given")), "conv_id")
+    own = own.where(F.col("place") > F.col("count")).withColumn("place", F.expr("place - count + given"))
+    return own.select(turns.columns).unionByName(plans.select("conv_id", F.inline("start")))
+
+
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """The prefix trie of all conversations, branched so that neighbours share their start."""
+    rows = spark.read.parquet(f"{root}/conversations.parquet").select("conv_id", "turn", "role", "text")
+    turns = cut_lineage(prefix_trie.ordered_turns(rows))
+    ids = rows.select("conv_id").distinct()
+    return prefix_trie.trie_nodes(_branched(turns, ids), ids)
