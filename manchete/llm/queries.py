@@ -20,6 +20,7 @@ from manchete.llm import (
     repeated_passages,
     shards,
     successors,
+    text_scores,
     token_counts,
     whitening,
 )
@@ -221,3 +222,13 @@ def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
     turns = cut_lineage(prefix_trie.ordered_turns(rows))
     ids = rows.select("conv_id").distinct()
     return prefix_trie.trie_nodes(_branched(turns, ids), ids)
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 chance of every document; a seventh of them is held out from training."""
+    docs = _documents(spark, root, "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    made = text_scores.score_texts(docs, docs.where(~held_out))
+    return made.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
