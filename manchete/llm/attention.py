@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 
-WIDTH, HIDDEN, CLASSES = 32, 64, 32
+WIDTH, HIDDEN, CLASSES = 32, 32, 32
 WINDOW, SCORED = 32, 24
 """Places that a window shows the model, and how many at its end are scored."""
 
@@ -57,10 +57,9 @@ class Model:
         side = WIDTH**-0.5
         return cls({
             "ids": some(LOOK_BACK, cls.START + 1, WIDTH, scale=0.3),
-            "ask": some(WIDTH, WIDTH, scale=side),
-            "show": some(WIDTH, 2 * WIDTH, scale=side),
+            "ask": some(WIDTH, WIDTH, scale=side**2),
             "far": np.zeros(WINDOW, np.float32),
-            "out": some(WIDTH, WIDTH, scale=0.5 * side),
+            "tell": some(WIDTH, WIDTH, scale=0.5 * side),
             "in1": some(WIDTH, HIDDEN, scale=side),
             "bias1": np.zeros(HIDDEN, np.float32),
             "in2": some(HIDDEN, WIDTH, scale=0.5 * HIDDEN**-0.5),
@@ -86,21 +85,24 @@ class Model:
         w, count = self.weights, len(x)
         asking = x[:, GIVEN:].reshape(-1, WIDTH)
         ask = (asking @ w["ask"]).reshape(count, SCORED, WIDTH)
-        shown = (x.reshape(-1, WIDTH) @ w["show"]).reshape(count, WINDOW, 2 * WIDTH)
-        key, value = shown[:, :, :WIDTH], shown[:, :, WIDTH:]
-        score = ask @ key.transpose(0, 2, 1)
+        score = ask @ x.transpose(0, 2, 1)
         score += np.where(LATER, np.float32(-1e9), w["far"][FAR])
         score = _exp(score)
         score /= (score @ np.ones(WINDOW, x.dtype))[:, :, None]
-        seen = (score @ value).reshape(-1, WIDTH)
-        y = asking + seen @ w["out"]
-        inner = np.maximum(y @ w["in1"] + w["bias1"], 0)
-        return y + inner @ w["in2"], (asking, ask, key, value, score, seen, y, inner)
+        seen = (score @ x).reshape(-1, WIDTH)
+        y = seen @ w["tell"]
+        y += asking
+        inner = y @ w["in1"]
+        inner += w["bias1"]
+        np.maximum(inner, 0, out=inner)
+        state = inner @ w["in2"]
+        state += y
+        return state, (asking, ask, score, seen, y, inner)
 
     def log_chances(self, state: np.ndarray, ids: np.ndarray, grads: dict | None = None):
         """The natural log chance of each id; with ``grads``, the slope for ``state`` too."""
         w, kind, member = self.weights, ids // CLASSES, ids % CLASSES
-        got, back = _log_softmax(state @ w["class"] + w["class0"], kind, grads is not None)
+        got, back = _log_softmax(state @ w["class"], w["class0"], kind, grads is not None)
         if grads is not None:
             grads["class"], grads["class0"] = state.T @ back, back.sum(axis=0)
             slope = back @ w["class"].T
@@ -110,7 +112,7 @@ class Model:
         for at in np.flatnonzero(np.diff(ends)):
             rows = order[ends[at] : ends[at + 1]]
             part = state.take(rows, axis=0)
-            more, back = _log_softmax(part @ w["member"][at] + w["member0"][at], member[rows], grads is not None)
+            more, back = _log_softmax(part @ w["member"][at], w["member0"][at], member[rows], grads is not None)
             got[rows] += more
             if grads is not None:
                 grads["member"][at], grads["member0"][at] = part.T @ back, back.sum(axis=0)
@@ -137,7 +139,7 @@ class Model:
         """
         w, grads, count = self.weights, {}, before.shape[1]
         x = self.inputs(before)
-        state, (asking, ask, key, value, score, seen, y, inner) = self.states(x)
+        state, (asking, ask, score, seen, y, inner) = self.states(x)
         inside = np.flatnonzero(ids.ravel() >= 0)
         got, known = self.log_chances(state[inside], ids.ravel()[inside], grads)
         slope = np.zeros_like(state)
@@ -146,17 +148,14 @@ class Model:
         active = (slope @ w["in2"].T) * (inner > 0)
         grads["in1"], grads["bias1"] = y.T @ active, active.sum(axis=0)
         slope = slope + active @ w["in1"].T
-        grads["out"] = seen.T @ slope
-        heard = (slope @ w["out"].T).reshape(count, SCORED, WIDTH)
-        to_score = heard @ value.transpose(0, 2, 1)
+        grads["tell"] = seen.T @ slope
+        heard = (slope @ w["tell"].T).reshape(count, SCORED, WIDTH)
+        to_score = heard @ x.transpose(0, 2, 1)
         to_score = score * (to_score - (to_score * score).sum(axis=-1, keepdims=True))
-        by_pair = to_score.sum(axis=0)[~LATER]
-        grads["far"] = np.bincount(FAR[~LATER], by_pair, WINDOW).astype(x.dtype)
-        to_ask = (to_score @ key).reshape(-1, WIDTH)
-        to_shown = np.concatenate([to_score.transpose(0, 2, 1) @ ask, score.transpose(0, 2, 1) @ heard], axis=2)
-        to_shown = to_shown.reshape(-1, 2 * WIDTH)
-        grads["ask"], grads["show"] = asking.T @ to_ask, x.reshape(-1, WIDTH).T @ to_shown
-        to_x = (to_shown @ w["show"].T).reshape(x.shape)
+        grads["far"] = np.bincount(FAR[~LATER], to_score.sum(axis=0)[~LATER], WINDOW).astype(x.dtype)
+        to_ask = (to_score @ x).reshape(-1, WIDTH)
+        grads["ask"] = asking.T @ to_ask
+        to_x = to_score.transpose(0, 2, 1) @ ask + score.transpose(0, 2, 1) @ heard
         to_x[:, GIVEN:] += (slope + to_ask @ w["ask"].T).reshape(count, SCORED, WIDTH)
         grads["ids"] = np.zeros_like(w["ids"])
         for table, held in zip(grads["ids"], before.reshape(LOOK_BACK, -1), strict=True):
@@ -189,14 +188,20 @@ def _exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits, out=logits)
 
 
-def _log_softmax(logits: np.ndarray, picked: np.ndarray, slopes: bool) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log chance of the ``picked`` column of each row, and its slopes."""
+def _log_softmax(
+    logits: np.ndarray, bias: np.ndarray, picked: np.ndarray, slopes: bool
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """The log chance of the ``picked`` column of each row of ``logits`` + ``bias``, and its slopes."""
     rows = np.arange(len(logits))
-    chances = _exp(logits)
-    total = chances @ np.ones(chances.shape[1], chances.dtype)
-    got = np.log(np.maximum(chances[rows, picked] / total, 1e-30))
+    if slopes or logits.max(initial=0) > 60:
+        logits -= logits.max(axis=1, keepdims=True)
+    got = logits[rows, picked] + bias[picked]
+    factor = np.exp(bias)
+    chances = np.exp(logits, out=logits)
+    total = chances @ factor
+    got -= np.log(total)
     if not slopes:
         return got, None
-    back = -chances / total[:, None]
+    back = chances * (-factor / total[:, None])
     back[rows, picked] += 1
     return got, back
