@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,3 +44,27 @@ def alnum_words(text: Column) -> Column:
     return F.transform(
         F.regexp_extract_all(text, F.lit(r"([\p{L}\p{Nd}]+)"), 1), lambda w: F.lower(w)
     )
+
+
+@cache
+def _accented() -> tuple[str, str]:
+    """Every letter that decomposes into one other letter and accents, and that letter."""
+    pairs = []
+    for point in range(0x80, sys.maxunicode + 1):
+        letter = chr(point)
+        if unicodedata.decomposition(letter)[:1] not in ("", "<"):
+            bare = [c for c in unicodedata.normalize("NFD", letter) if unicodedata.category(c)[0] != "M"]
+            if len(bare) == 1:
+                pairs.append((letter, bare[0]))
+    return "".join(a for a, _ in pairs), "".join(b for _, b in pairs)
+
+
+def single_spaced(text: Column) -> Column:
+    """Each run of Unicode white space as one space, with none at the ends."""
+    return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))
+
+
+def folded(text: Column) -> Column:
+    """Text for comparing names: without accents, lower-cased and single-spaced."""
+    bare = F.regexp_replace(F.translate(text, *_accented()), r"\p{M}+", "")
+    return single_spaced(F.lower(bare))

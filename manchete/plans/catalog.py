@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manchete import schemas
-from manchete.operators import analytics, approx, clean, labels, quality, runs, similarity
+from manchete.operators import analytics, approx, clean, labels, mending, mentions, quality, runs, similarity
 from manchete.plans import fetching, jobs
 from manchete.session import fresh_dir
 from manchete.sinks import lake
@@ -611,6 +611,37 @@ def _first_and_last(df: DataFrame):
     return df.agg(F.min("extract_date"), F.max("extract_date")).first()
 
 
+def fetch_news(spark: SparkSession, root: str) -> DataFrame:
+    """Hits of every watched ticker on every searched day, answered from the stored responses."""
+    first, last = _first_and_last(tables.search_responses(spark, root))
+    wanted = fetching.ticker_days(tables.watchlist(spark, root), first, last)
+    return fetching.found_hits(wanted, _stored_answers(spark, root))
+
+
+def company_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Watched companies that each headline names, whichever search found it."""
+    return mentions.company_mentions(tables.processed_headlines(spark, root), tables.watchlist(spark, root))
+
+
+def _mended(spark: SparkSession, history: DataFrame, mend) -> DataFrame:
+    """The history as mended; a stored copy of it is mended day by day."""
+    store = fresh_dir(spark, "store")
+    lake.write_processed(history, store)
+    jobs.mend_history(spark, store, mend)
+    return mend(history)
+
+
+def mend_publication_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Undated and future-dated headlines with the dates of other sightings."""
+    return _mended(spark, tables.processed_headlines(spark, root), mending.mend_publication_dates)
+
+
+def mend_links(spark: SparkSession, root: str) -> DataFrame:
+    """Broken article links with the addresses of other sightings."""
+    raw = tables.raw_hits(spark, root)
+    return _mended(spark, tables.processed_headlines(spark, root), lambda rows: mending.mend_links(rows, raw))
+
+
 def fetch_job(spark: SparkSession, root: str) -> DataFrame:
     """One logged run for each watched ticker and day of the stored responses."""
     first, last = _first_and_last(tables.search_responses(spark, root))

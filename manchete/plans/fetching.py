@@ -33,6 +33,19 @@ def ticker_days(watch: DataFrame, first, last) -> DataFrame:
     return watch.select("stock").distinct().select("stock", F.explode(days).alias("extract_date"))
 
 
+def latest_answers(wanted: DataFrame, search: Search) -> DataFrame:
+    """The latest response with status 200 to each wanted ticker-day that has one."""
+    latest = F.max(F.struct("fetched_at", "response_id", "payload")).alias("answer")
+    return search(wanted).where("http_status = 200").groupBy("stock", "extract_date").agg(latest)
+
+
+def found_hits(wanted: DataFrame, search: Search) -> DataFrame:
+    """The hits of the latest answers, without storing anything."""
+    answers = latest_answers(wanted, search).select("stock", "extract_date", "answer.payload")
+    keep = ["stock", "extract_date"]
+    return payloads.bind_fields(payloads.elements(answers, keep), keep)
+
+
 def fetch(wanted: DataFrame, search: Search, store: str, lang: str = "pt", region: str = "BR") -> DataFrame:
     """Search each wanted ticker-day once; returns the new runs as logged.
 
@@ -42,8 +55,7 @@ def fetch(wanted: DataFrame, search: Search, store: str, lang: str = "pt", regio
     """
     spark, started = wanted.sparkSession, _dt.datetime.now()
     last_id = lake.read_runs(spark, store).agg(F.max("run_id")).first()[0] or 0
-    latest = F.max(F.struct("fetched_at", "response_id", "payload")).alias("answer")
-    answers = search(wanted).where("http_status = 200").groupBy("stock", "extract_date").agg(latest)
+    answers = latest_answers(wanted, search)
     path = f"{store}/searches/batch={uuid.uuid4().hex}"
     wanted.join(answers, ["stock", "extract_date"], "left").select(
         (F.lit(last_id + 1) + F.monotonically_increasing_id()).alias("run_id"),

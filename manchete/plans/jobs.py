@@ -9,16 +9,18 @@ owns (a ticker-day, or a day) and leaves every other partition alone.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manchete import schemas
 from manchete.functions.times import as_local_datetime, local_timestamp
 from manchete.operators import clean, quality, runs
+from manchete.session import cut_lineage
 from manchete.sinks import lake
-from manchete.sources import payloads
+from manchete.sources import file_lake, payloads
 from manchete.sources.tables import MissingSnapshotError, as_date
 
 
@@ -82,6 +84,21 @@ def extract_job(responses: DataFrame, watch: DataFrame, day, store: str) -> Data
     )
 
 
+def import_file_lake(spark: SparkSession, files: str, store: str) -> DataFrame:
+    """Land all files of an older lake under ``files``; returns their rows as stored.
+
+    Every file replaces its ticker-day in the raw store, and is recorded with its hit
+    count, zero included. An import is one run, whose negative id no logged run has.
+    """
+    found = file_lake.files(spark, files)
+    run = F.lit(-int(_dt.datetime.now().timestamp() * 1e6)).alias("run_id")
+    lake.write_raw(file_lake.hits(found).select("*", run), found.select("stock", "extract_date", run), store)
+    imported = found.select("stock", "extract_date").distinct()
+    return lake.read_raw(spark, store).join(imported, ["stock", "extract_date"], "left_semi").select(
+        "stock", "extract_date", *schemas.TEXT_COLUMNS
+    )
+
+
 # Combine: one day's standing landings of all listed tickers.
 
 
@@ -198,6 +215,24 @@ def last_checkpoint(spark, store: str):
     return row[0] if row else None
 
 
+# Mend: repair the stored history, day by day.
+
+
+def mend_history(spark: SparkSession, store: str, mend: Callable[[DataFrame], DataFrame]) -> list[_dt.date]:
+    """Apply ``mend`` to the stored history; returns the days that it changed.
+
+    ``mend`` adds a column ``mended`` to the processed rows. Only days with mended
+    rows are written, so mending again writes nothing.
+    """
+    made = mend(lake.read_processed(spark, store))
+    days = sorted(r.process_date for r in made.where("mended").select("process_date").distinct().collect())
+    if days:
+        # The store can't be read while its days are being replaced.
+        changed = cut_lineage(made.where(F.col("process_date").isin(days)).drop("mended"))
+        lake.write_processed(changed, store, days)
+    return days
+
+
 # Check: the nine-rule suite over one processed day.
 
 

@@ -3,7 +3,7 @@
 The search client is injected: a picklable callable
 ``fetcher(term, lang, region) -> list[dict]`` returning hit records. Terms
 are spread over ``tasks`` partitions, so ``tasks`` sets how many searches
-run at once. Each search's answer is kept as a JSON payload, exactly like a
+run at once (by default, one for each core). Each search's answer is kept as a JSON payload, exactly like a
 stored search response, and fields are then bound by key name on the JVM
 side.
 
@@ -35,9 +35,8 @@ def fetch_responses(watch: DataFrame, fetcher: Callable, lang: str = "pt", regio
     A search that raises gives status 500 and an error object, so one bad
     term does not fail the whole fan-out.
     """
-    terms = watch.select("stock").distinct()
-    if tasks:
-        terms = terms.repartition(tasks)
+    tasks = tasks or watch.sparkSession.sparkContext.defaultParallelism
+    terms = watch.select("stock").distinct().repartition(tasks)
 
     def search(batches):
         import datetime

@@ -19,6 +19,11 @@ from manchete.schemas import TEXT_COLUMNS
 # The nine keys a hit object is expected to carry.
 EXPECTED_KEYS = ["title", "media", "date", "datetime", "desc", "link", "img", "site", "reporter"]
 
+# A number outside of strings, after what lies between it and the last one.
+_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+_MARK = "\ufdd0"
+"""A code point that Unicode reserves for internal use, so no text has it."""
+
 QUARANTINE_REASONS = ["http_error", "null_payload", "invalid_json", "not_array"]
 
 
@@ -43,6 +48,16 @@ def is_json_array(payload) -> F.Column:
     return F.coalesce(payload.rlike(r"^\s*\[") & is_json(payload), F.lit(False))
 
 
+def numbers_as_text(payload) -> F.Column:
+    """The payload with each number as a marked string, which parsing leaves as written."""
+    return F.regexp_replace(payload, _NUMBER, f'$1"{_MARK}$2"')
+
+
+def unmarked(value) -> F.Column:
+    """A parsed value with its marked numbers as they were."""
+    return F.regexp_replace(value, f'"?{_MARK}([0-9.eE+-]+)"?', "$1")
+
+
 def are_objects(payload) -> F.Column:
     """For each element of a valid array payload, whether it is an object."""
     values = F.try_variant_get(F.try_parse_json(payload), "$", "array<variant>")
@@ -52,7 +67,7 @@ def are_objects(payload) -> F.Column:
 def elements(responses: DataFrame, keep=("response_id", "stock", "extract_date")) -> DataFrame:
     """One row per element of each valid array payload, with its 1-based rank.
 
-    ``element`` is the element's JSON text; ``is_object`` tells hit objects
+    ``element`` is the element's JSON text, its numbers marked; ``is_object`` tells hit objects
     from other elements, which keep their position but carry no fields. A string
     that holds the text of an object is no object.
     """
@@ -61,7 +76,7 @@ def elements(responses: DataFrame, keep=("response_id", "stock", "extract_date")
         *keep,
         F.posexplode(
             F.arrays_zip(
-                F.from_json("payload", "array<string>").alias("element"),
+                F.from_json(numbers_as_text("payload"), "array<string>").alias("element"),
                 are_objects(F.col("payload")).alias("is_object"),
             )
         ).alias("pos", "hit"),
@@ -79,12 +94,12 @@ def elements(responses: DataFrame, keep=("response_id", "stock", "extract_date")
 def bind_fields(elems: DataFrame, keep) -> DataFrame:
     """The six kept fields of each hit object, taken by exact key name.
 
-    A missing key or JSON null gives NULL, a non-string value its JSON text
-    as Spark writes it (1.10 becomes 1.1), and unknown keys are ignored.
+    A missing key or JSON null gives NULL, a non-string value its JSON text (1.10
+    stays 1.10), and unknown keys are ignored.
     """
     fields = F.from_json("element", ", ".join(f"`{c}` string" for c in TEXT_COLUMNS))
     objects = elems.where("is_object").select(*keep, "hit_rank", fields.alias("fields"))
-    return objects.select(*keep, "hit_rank", *[F.col(f"fields.{c}").alias(c) for c in TEXT_COLUMNS])
+    return objects.select(*keep, "hit_rank", *[unmarked(f"fields.{c}").alias(c) for c in TEXT_COLUMNS])
 
 
 def records_to_table(responses: DataFrame) -> DataFrame:

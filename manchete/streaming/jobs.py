@@ -35,11 +35,11 @@ def stage_for_replay(df: DataFrame, folder: str, order: str, chunks: int = 4) ->
     Each range is written by its own job, oldest first, so a file stream
     (which takes the oldest files first) replays the table in ``order``;
     used to seed a streaming job with history. Range bounds come from one
-    approximate-quantile aggregate.
+    approximate-quantile aggregate. An empty table gives one range without rows.
     """
     qs = [i / chunks for i in range(1, chunks)]
     bounds = df.agg(F.percentile_approx(order, qs, 10_000)).first()[0] if qs else []
-    edges = [None, *sorted(set(bounds)), None]
+    edges = [None, *sorted(set(bounds or [])), None]
     for i, (lo, hi) in enumerate(zip(edges, edges[1:])):
         part = df
         if lo is not None:

@@ -27,7 +27,9 @@ CASES = [
     (None, "null_payload"),
     ('["{\\"title\\":\\"text\\"}", null, 3, [], {"title":"last"}]', [(5, "last")]),
     ('[{"title":1.10},{"title":{"a": 1e2}},{"title":null},{"Title":"x"},{}]',
-     [(1, "1.1"), (2, '{"a":100.0}'), (3, None), (4, None), (5, None)]),
+     [(1, "1.10"), (2, '{"a":1e2}'), (3, None), (4, None), (5, None)]),
+    ('[{"title":1e3,"x":-5}, {"title" : 12345678901234567890.123}, {"title":"1.0 \\"2.50\\", 3"}, {"title":[-0.10,true]}]',
+     [(1, "1e3"), (2, "12345678901234567890.123"), (3, '1.0 "2.50", 3'), (4, "[-0.10,true]")]),
     ('[{"title":" \\u00e3 \\n"}]', [(1, " ã \n")]),
 ]
 
