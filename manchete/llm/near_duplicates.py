@@ -5,14 +5,16 @@ often it occurs in its text, to random registers. A register keeps the shingle
 that arrived first, and a shingle stops once it is later than all registers.
 Two texts agree in a register with the probability Jaccard similarity of their
 weighted shingles. Registers in bands make buckets; members of a bucket are
-verified against one of them, and those unlike it against all others there.
+verified against one of them. Those unlike it meet others through their rarest
+shingles, of which two similar texts share one early on; texts that only share a
+template rarely do.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
@@ -140,6 +142,31 @@ def _led(rows: DataFrame) -> DataFrame:
     return rows.join(leaders, "bucket").where("id <> b").withColumnRenamed("id", "a")
 
 
+def _rare_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of ``sets`` in different classes that may be similar, one of them ``apart``.
+
+    Shingles are in order from rare to common, the same for all texts. Similar texts
+    share so many that their first common one comes early in both, with enough
+    shingles left behind it; only such meetings make a pair.
+    """
+    shingles = sets.select("id", "class", "apart", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    often = shingles.groupBy("shingle").agg(F.count("*").alias("texts"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("texts", "shingle"))
+    first = cut_lineage(
+        shingles.join(often, "shingle").withColumn("place", place)
+        .where((F.col("place") <= F.col("n") * (1 - similarity) + 1.001) & (F.col("texts") > 1))
+        .select("shingle", "id", "class", "apart", "n", "place")
+    )
+    one, other = first.alias("one"), first.alias("other")
+    met = one.join(other, "shingle").where(
+        f"""(one.n, one.id) < (other.n, other.id) and one.class <> other.class and (one.apart or other.apart)
+        and one.n >= {similarity} * other.n - 0.001
+        and 1 + least(one.n - one.place, other.n - other.place)
+            >= {similarity / (1 + similarity)} * (one.n + other.n) - 0.001"""
+    )
+    return met.selectExpr("greatest(one.id, other.id) a", "least(one.id, other.id) b").distinct()
+
+
 def duplicate_classes(
     docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -165,20 +192,19 @@ def duplicate_classes(
     sets = cut_lineage(add_shingle_sets(rows.join(used, "id", "left_semi"), "text"))
     checked = cut_lineage(_verified(pairs, sets, similarity))
 
-    # A member unlike its leader may be like any other there. Two members like
-    # their leader are in one class already.
-    apart = led.join(checked.where("not linked"), ["a", "b"]).selectExpr("a one", "bucket")
-    more = (
-        apart.join(each, "bucket")
-        .where("one <> id")
-        .selectExpr("greatest(one, id) a", "least(one, id) b")
-        .distinct()
-        .join(checked, ["a", "b"], "left_anti")
-    )
-    links = checked.where("linked").select("a", "b").union(
-        _verified(more, sets, similarity).where("linked").select("a", "b")
+    # A member unlike its leader may be like any other there.
+    unlike = led.join(checked.where("not linked"), ["a", "b"]).select("a", "bucket")
+    apart = unlike.selectExpr("a id", "true apart").distinct()
+    open_sets = sets.join(each.join(unlike.select("bucket"), "bucket", "left_semi").select("id"), "id", "left_semi")
+    classes = connected_components(checked.where("linked"))
+    classed = open_sets.join(classes.selectExpr("node id", "component"), "id", "left").join(apart, "id", "left")
+    more = _rare_pairs(
+        classed.select("id", "shingles", F.coalesce("component", "id").alias("class"), F.expr("apart is not null apart")),
+        similarity,
     )
-    classes = connected_components(links)
+    links = cut_lineage(_verified(more, sets, similarity).where("linked"))
+    if not links.isEmpty():
+        classes = connected_components(links.select("a", "b").union(classes.select("node", "component")))
     return members.join(classes, members["first"] == classes["node"], "left").select(
         F.col("id").alias(key), F.coalesce("component", "first").alias("class_id")
     )

@@ -71,6 +71,28 @@ def test_near_copies_within_a_template_are_found(spark):
     assert got == {n: n - n % 2 for n in range(300)}
 
 
+def test_duplicate_classes_by_brute_force(spark):
+    # Made-up texts: copies edited more and less, in groups that share much of their text.
+    draw, texts = np.random.default_rng(12), []
+    for group in range(12):
+        base = [f"w{n}" for n in draw.integers(0, 10_000, int(draw.integers(30, 200)))]
+        for copy in range(25):
+            words, edits = list(base), draw.integers(0, len(base), int(draw.integers(0, 1 + len(base) // 25)))
+            for at in edits:
+                words[at] = f"e{group}x{copy}" if copy % 3 else "same"
+            texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    sets = [{tuple(t.split()[at : at + 5]) for at in range(len(t.split()) - 4)} for t in texts]
+    classes = list(range(len(texts)))
+    for one, some in enumerate(sets):
+        for other in range(one):
+            if len(some & sets[other]) >= 0.8 * len(some | sets[other]) and classes[one] != classes[other]:
+                least, most = sorted((classes[one], classes[other]))
+                classes = [least if c == most else c for c in classes]
+    got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert got == dict(enumerate(classes)) and len(set(classes)) > 40
+
+
 def test_shards_are_even_and_hold_all_sources_in_share(docs):
     got = shards.assign_shards(docs, 4).collect()
     slots = {s: sorted(r.slot for r in got if r.shard == s) for s in range(4)}
