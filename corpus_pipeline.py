@@ -16,10 +16,16 @@ from manchete.session import fresh_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a language, such as empty texts or bare numbers and signs."""
+    """Give every document the language that its words speak, as ``lang``.
+
+    Documents without a language, such as empty texts or bare numbers and signs, go. If
+    none has a known language to learn from, all stay as they are.
+    """
     chain = languages.train(docs)
-    marked = languages.label_languages(docs, chain, language="_lang", score="_score")
-    return marked.where(F.col("_lang") != "und").select(*docs.columns)
+    if chain is None:
+        return docs
+    marked = languages.label_languages(docs, chain, language="lang", score="_score")
+    return marked.where(F.col("lang") != "und").select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -29,20 +35,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that earlier documents hold; documents with no text left go."""
-    kept = repeated_passages.remove_repeats(docs).select(
-        "doc_id",
-        # A cut inside a letter leaves bytes that are no text.
-        F.trim(F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")).alias("_kept"),
-        "n_removed",
-    )
-    joined = docs.join(kept, "doc_id")
-    text = F.when(F.col("n_removed") > 0, F.col("_kept")).otherwise(F.col("text"))
-    return (
-        joined.withColumn("text", text)
-        .where("text <> ''")
-        .withColumn("n_chars", F.length("text").cast("long"))
-        .select(*docs.columns)
-    )
+    cut = repeated_passages.remove_repeats(docs, rest=True)
+    # A cut inside a letter leaves bytes that are no text.
+    mended = F.trim(F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))
+    text = F.when(F.col("n_removed") > 0, mended).otherwise(F.col("kept").cast("string"))
+    made = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.length(text).cast("long")}
+    return cut.select(*[made.get(c, F.col(f"rest.`{c}`")).alias(c) for c in docs.columns]).where("text <> ''")
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -40,7 +40,7 @@ class Domains:
 def _word_buckets(text: str) -> Column:
     """The hash bucket of every word of a text (null: none)."""
     words = F.split(F.translate(F.lower(F.coalesce(text, F.lit(""))), "\n\r\t", "   "), " ")
-    return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
+    return F.transform(F.array_remove(words, ""), lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
 
 
 def fit_domains(
@@ -87,9 +87,14 @@ def _evidence(buckets: str, weights: list[float]) -> Column:
 def domain_posteriors(
     docs: DataFrame, domains: Domains, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """``key``, ``n_tokens`` (words) and ``posterior``, the share of each domain in order."""
+    """``key``, ``n_tokens`` (words) and ``posterior``, the share of each domain in order.
+
+    If no document had a label, there are no domains and posteriors are empty.
+    """
     rows = docs.select(key, _word_buckets(text).alias("_words"))
     size = F.size("_words")
+    if not domains.names:
+        return rows.select(key, size.cast("long").alias("n_tokens"), F.array().cast("array<double>").alias("posterior"))
     scores = [
         _evidence("_words", weights) + prior
         for weights, prior in zip(domains.weights, domains.priors, strict=True)
@@ -115,13 +120,15 @@ def mixing_rates(
     large as the scarcest domain allows at the highest rate ``most``. A gradient
     step moves one multiplier per domain by its relative error; a document's rate
     follows from the multipliers by its posterior, cut to [0, ``most``]. An empty
-    table stays empty.
+    table stays empty. Without domains, every document is taken at ``most``.
 
     With a ``leading`` domain, its documents are all taken at ``most``, however
     scarce the others are. The targets of the others are then upper limits of
     their shares in the mixture. A leading domain without a target or without
     labelled documents cannot lead.
     """
+    if not domains.names:
+        return members.withColumn("rate", F.lit(float(most)))
     members = cut_lineage(members)
     kinds = range(len(domains.names))
     posterior = [F.col("posterior")[k] for k in kinds]

@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from manchete.llm.batches import text_bytes, text_slices
 from manchete.llm.hashes import mixed, prefix_hashes, range_hashes, sliding, window_hashes
@@ -272,7 +273,7 @@ def _repeated(
     return ids[owner[first]], place[first].astype(np.int32), size
 
 
-def _cut(key: str, text: str):
+def _cut(key: str, text: str, carried: list[str]):
     """Step 3: each document without the bytes that its found strings cover."""
 
     def run(docs: pa.Table, found: pa.Table) -> pa.Table:
@@ -304,8 +305,9 @@ def _cut(key: str, text: str):
             )
             made.append(
                 pa.RecordBatch.from_arrays(
-                    [part.column(key), kept, *(pa.array(np.diff(x[ends])) for x in (removed, spans))],
-                    names=[key, "kept", "n_removed", "n_spans"],
+                    [part.column(key), kept, *(pa.array(np.diff(x[ends])) for x in (removed, spans)),
+                     *map(part.column, carried)],
+                    names=[key, "kept", "n_removed", "n_spans", *carried],
                 )
             )
         return pa.Table.from_batches(made)
@@ -314,21 +316,24 @@ def _cut(key: str, text: str):
 
 
 def remove_repeats(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", rows: int | None = None
+    docs: DataFrame, key: str = "doc_id", text: str = "text", rows: int | None = None, rest: bool = False
 ) -> DataFrame:
     """What is left of each document: ``key``, ``kept`` bytes, ``n_removed``, ``n_spans``.
 
     A byte is removed if a 50-byte string that covers it also starts in a document
     with a smaller key; ``n_spans`` counts the maximal removed runs. A null text
     counts as empty. Keys have to be unique whole numbers. ``rows`` is the number
-    of documents, if known.
+    of documents, if known. With ``rest``, a column of that name holds all other
+    columns of the document, if it has any, so that they needn't be joined again.
     """
     spark = docs.sparkSession
     total = docs.count() if rows is None else rows
     groups = -(-total // GROUP_ROWS) | 1
     targets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # The same dealt-out documents serve all three steps.
-    dealt = docs.select(F.col(key).cast("long").alias(key), F.coalesce(text, F.lit("")).alias(text))
+    others = [name for name in docs.columns if name not in (key, text)] if rest else []
+    carried = [F.struct(*(F.col(f"`{name}`") for name in others)).alias("rest")] if others else []
+    dealt = docs.select(F.col(key).cast("long").alias(key), F.coalesce(text, F.lit("")).alias(text), *carried)
     dealt = dealt.withColumn("to", F.pmod(key, F.lit(groups))).repartition("to")
     documents = dealt.groupBy("to")
     samples = dealt.mapInArrow(_send_samples(targets, groups, key, text), PACKED).repartition("to")
@@ -337,6 +342,9 @@ def remove_repeats(
         _send_suffixes(targets, groups, key, text), PACKED
     )
     found = suffixes.repartition("to").mapInArrow(_sort_suffixes(groups), PACKED)
+    schema = StructType.fromDDL(f"{key} bigint, kept binary, n_removed bigint, n_spans bigint")
+    if others:
+        schema = schema.add(dealt.schema["rest"])
     return documents.cogroup(found.groupBy("to")).applyInArrow(
-        _cut(key, text), f"{key} bigint, kept binary, n_removed bigint, n_spans bigint"
+        _cut(key, text, ["rest"] if others else []), schema
     )
