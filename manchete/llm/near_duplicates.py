@@ -25,7 +25,7 @@ from manchete.session import cut_lineage
 
 WORDS, SIMILARITY = 5, 0.8
 BANDS, ROWS = 16, 4
-SLICE_TEXTS = 4095
+SLICE_TEXTS, SLICE_BYTES = 4095, 1_000_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -96,7 +96,7 @@ def add_bands(df: DataFrame, text: str, name: str = "bands") -> DataFrame:
         return pa.compute.if_else(pa.array(empty), pa.scalar(None, lists.type), lists)
 
     return add_text_columns(
-        df, text, {name: ArrayType(LongType())}, lambda: _in_parts(bands), drop=(text,)
+        df, text, {name: ArrayType(LongType())}, lambda: _in_parts(bands), SLICE_BYTES, drop=(text,)
     )
 
 
@@ -109,7 +109,7 @@ def add_shingle_sets(df: DataFrame, text: str, name: str = "shingles") -> DataFr
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingle.astype(np.uint32).view(np.int32)))
 
     return add_text_columns(
-        df, text, {name: ArrayType(IntegerType())}, lambda: _in_parts(sets), drop=(text,)
+        df, text, {name: ArrayType(IntegerType())}, lambda: _in_parts(sets), SLICE_BYTES, drop=(text,)
     )
 
 
@@ -143,23 +143,23 @@ def _led(rows: DataFrame) -> DataFrame:
 
 
 def _rare_pairs(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of ``sets`` in different classes that may be similar, one of them ``apart``.
+    """Pairs of ``sets`` under different leaders (``star``) that may be similar, one of them ``apart``.
 
     Shingles are in order from rare to common, the same for all texts. Similar texts
     share so many that their first common one comes early in both, with enough
     shingles left behind it; only such meetings make a pair.
     """
-    shingles = sets.select("id", "class", "apart", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shingles = sets.select("id", "star", "apart", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     often = shingles.groupBy("shingle").agg(F.count("*").alias("texts"))
     place = F.row_number().over(Window.partitionBy("id").orderBy("texts", "shingle"))
     first = cut_lineage(
         shingles.join(often, "shingle").withColumn("place", place)
         .where((F.col("place") <= F.col("n") * (1 - similarity) + 1.001) & (F.col("texts") > 1))
-        .select("shingle", "id", "class", "apart", "n", "place")
+        .select("shingle", "id", "star", "apart", "n", "place")
     )
     one, other = first.alias("one"), first.alias("other")
     met = one.join(other, "shingle").where(
-        f"""(one.n, one.id) < (other.n, other.id) and one.class <> other.class and (one.apart or other.apart)
+        f"""(one.n, one.id) < (other.n, other.id) and one.star <> other.star and (one.apart or other.apart)
         and one.n >= {similarity} * other.n - 0.001
         and 1 + least(one.n - one.place, other.n - other.place)
             >= {similarity / (1 + similarity)} * (one.n + other.n) - 0.001"""
@@ -196,15 +196,14 @@ def duplicate_classes(
     unlike = led.join(checked.where("not linked"), ["a", "b"]).select("a", "bucket")
     apart = unlike.selectExpr("a id", "true apart").distinct()
     open_sets = sets.join(each.join(unlike.select("bucket"), "bucket", "left_semi").select("id"), "id", "left_semi")
-    classes = connected_components(checked.where("linked"))
-    classed = open_sets.join(classes.selectExpr("node id", "component"), "id", "left").join(apart, "id", "left")
+    links = checked.where("linked").select("a", "b")
+    stars = links.union(links.select("b", "b")).groupBy("a").agg(F.min("b").alias("star"))
+    starred = open_sets.join(stars.selectExpr("a id", "star"), "id", "left").join(apart, "id", "left")
     more = _rare_pairs(
-        classed.select("id", "shingles", F.coalesce("component", "id").alias("class"), F.expr("apart is not null apart")),
+        starred.select("id", "shingles", F.coalesce("star", "id").alias("star"), F.expr("apart is not null apart")),
         similarity,
     )
-    links = cut_lineage(_verified(more, sets, similarity).where("linked"))
-    if not links.isEmpty():
-        classes = connected_components(links.select("a", "b").union(classes.select("node", "component")))
+    classes = connected_components(links.union(_verified(more, sets, similarity).where("linked").select("a", "b")))
     return members.join(classes, members["first"] == classes["node"], "left").select(
         F.col("id").alias(key), F.coalesce("component", "first").alias("class_id")
     )
