@@ -68,3 +68,13 @@ def folded(text: Column) -> Column:
     """Text for comparing names: without accents, lower-cased and single-spaced."""
     bare = F.regexp_replace(F.translate(text, *_accented()), r"\p{M}+", "")
     return single_spaced(F.lower(bare))
+
+
+def any_standing(names: Column) -> Column:
+    """A pattern for any of ``names`` with no letter or digit directly around it, longest first."""
+    longest = F.array_sort(names, lambda a, b: F.length(b) - F.length(a))
+    quoted = F.transform(
+        longest, lambda name: F.concat(F.lit(r"\Q"), F.replace(name, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    )
+    border = r"[\p{L}\p{Nd}]"
+    return F.concat(F.lit(f"(?<!{border})(?:"), F.array_join(quoted, "|"), F.lit(f")(?!{border})"))

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manchete import schemas
-from manchete.operators import analytics, approx, clean, labels, mending, mentions, quality, runs, similarity
+from manchete.operators import (
+    analytics, approx, attribution, clean, digests, labels, mending, mentions, quality, runs, similarity,
+)
 from manchete.plans import fetching, jobs
 from manchete.session import fresh_dir
 from manchete.sinks import lake
@@ -623,6 +625,24 @@ def company_mentions(spark: SparkSession, root: str) -> DataFrame:
     return mentions.company_mentions(tables.processed_headlines(spark, root), tables.watchlist(spark, root))
 
 
+def daily_tone(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker and publication date: whether headlines speak of rising or of falling."""
+    return digests.daily_tone(tables.processed_headlines(spark, root))
+
+
+def daily_digest(spark: SparkSession, root: str) -> DataFrame:
+    """Each headline once, on the day it was new, with its tickers and its place that day."""
+    return jobs.digest_job(tables.processed_headlines(spark, root), fresh_dir(spark, "store"))
+
+
+def attribute_headlines(spark: SparkSession, root: str) -> DataFrame:
+    """The ticker each headline is most likely about, by a stored model of past searches."""
+    watch = tables.watchlist(spark, root)
+    headlines = attribution.headline_words(tables.processed_headlines(spark, root), watch)
+    model = lake.write_parquet(attribution.learn(headlines, watch), f"{fresh_dir(spark, 'store')}/headline_model")
+    return attribution.attribute(headlines, model)
+
+
 def _mended(spark: SparkSession, history: DataFrame, mend) -> DataFrame:
     """The history as mended; a stored copy of it is mended day by day."""
     store = fresh_dir(spark, "store")

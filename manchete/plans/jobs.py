@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from manchete import schemas
 from manchete.functions.times import as_local_datetime, local_timestamp
-from manchete.operators import clean, quality, runs
+from manchete.operators import clean, digests, quality, runs
 from manchete.session import cut_lineage
 from manchete.sinks import lake
 from manchete.sources import file_lake, payloads
@@ -233,6 +233,30 @@ def mend_history(spark: SparkSession, store: str, mend: Callable[[DataFrame], Da
     return days
 
 
+# Tell: each day's new headlines.
+
+
+def digest_job(processed: DataFrame, store: str, since=None) -> DataFrame:
+    """Write the digest of every process day from ``since`` on (default: of all days).
+
+    Headlines of earlier days are known from their stored digests, so adding a day reads
+    that day's snapshot alone. Only the digests of days from ``since`` on are replaced.
+    """
+    spark = processed.sparkSession
+    if since is None:
+        new = digests.first_headlines(processed)
+    else:
+        start = F.lit(as_date(since))
+        told = lake.read_digest(spark, store).where(F.col("process_date") < start)
+        new = digests.first_headlines(processed.where(F.col("process_date") >= start)).join(
+            told.select("headline"), "headline", "left_anti"
+        )
+        processed = processed.where(F.col("process_date") >= start)
+    days = [r.process_date for r in processed.select("process_date").distinct().collect() if r.process_date]
+    lake.write_digest(digests.with_positions(new), store, days)
+    return lake.read_digest(spark, store)
+
+
 # Check: the nine-rule suite over one processed day.
 
 

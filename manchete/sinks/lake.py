@@ -18,6 +18,7 @@ Layout under a store root (any URI the cluster can write):
 - ``processed/process_date=D/``  the day's processed snapshot
 - ``quality/run_date=D/``  appended rule reports, with ``run_ts``
 - ``violations/run_date=D/``  violating rows of the latest check of a day
+- ``digest/process_date=D/``  the headlines that were new on a day
 """
 
 from __future__ import annotations
@@ -250,6 +251,22 @@ def read_violations(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+DIGEST = "headline string, process_date date, stocks array<string>, outlets bigint, link string, position int"
+
+
+def write_digest(df: DataFrame, root: str, days) -> None:
+    replace_partitions(df, f"{root}/digest", "process_date", days)
+
+
+def read_digest(spark: SparkSession, root: str) -> DataFrame:
+    """Every day's new headlines; none before the first digest."""
+    try:
+        stored = spark.read.schema(DIGEST).parquet(f"{root}/digest")
+    except AnalysisException:
+        stored = spark.createDataFrame([], DIGEST)
+    return stored.select("headline", "process_date", "stocks", "outlets", "link", "position")
+
+
 def publish_table(df: DataFrame, name: str, location: str, day=None) -> DataFrame:
     """Expose processed rows as a catalog table partitioned by process day.
 
