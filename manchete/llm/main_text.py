@@ -16,6 +16,7 @@ import html
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +35,9 @@ from manchete.llm.batches import add_text_columns
 TEMPLATE_PAGES = 3
 """Pages of one host on which a frame has to occur to count as its template."""
 
+WRAPPED = 10
+"""How many times more text a page has than shows outside furniture, for a wrapper to be at fault."""
+
 # Tokens of HTML: comments, declarations, and tags with quoted attribute values.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -78,6 +82,14 @@ LABELS = frozenset(
     " replies disqus respond pagination pager toolbar widget search searchbox copyright legal"
     " disclaimer contentinfo complementary".split()
 )
+# Words that may stand beside those in one name, as in site-footer or related-posts.
+PLACES = frozenset(
+    "site page top bottom left right main global primary secondary box bar block list section container"
+    " wrapper wrap area slot item items link links posts articles stories form thread inner outer content"
+    " buttons button icons unit text".split()
+)
+BESIDE = LABELS | PLACES
+HEADERS = frozenset("header masthead".split())
 
 
 class Element:
@@ -90,9 +102,11 @@ class Element:
             name.lower(): a or b or c
             for name, a, b, c in (ATTRIBUTE.findall(attributes) if "=" in attributes else ())
         }
-        words = " ".join(named.get(name, "") for name in ("class", "id", "role")).lower()
-        self.labels = set(re.split(r"[^a-z]+", words)) if words.strip() else frozenset()
-        self.mark = f"{tag} {' '.join(sorted(self.labels))}"
+        names = " ".join(named.get(name, "") for name in ("class", "id", "role")).lower().split()
+        words = [re.findall("[a-z]+", name) for name in names]
+        self.mark = f"{tag} {' '.join(sorted(set(chain.from_iterable(words))))}"
+        # A name counts as a whole: share-buttons is furniture, share-price is not.
+        self.labels = LABELS.intersection(chain.from_iterable(w for w in words if BESIDE.issuperset(w)))
         self.tag, self.parent = tag, parent
         self.children: list[Element] = []
         self.parts: list[str | Element] = []
@@ -105,7 +119,7 @@ class Element:
         """Whether the markup marks the element as something beside the text."""
         if self.article or self.tag in ("body", "html"):
             return False
-        if self.tag == "header":
+        if self.tag == "header" or (self.labels and self.labels <= HEADERS and self.tag not in FURNITURE):
             return not any(up.article for up in self.above())
         return self.tag in FURNITURE or not LABELS.isdisjoint(self.labels)
 
@@ -203,9 +217,13 @@ def mark_frames(root: Element) -> Element:
     """Set the frame of every element; return the element that holds the article.
 
     That is the ``article`` or ``main`` with the most text, or else the deepest
-    element that holds most of the text outside links and furniture.
+    element that holds most of the text outside links and furniture. If furniture
+    holds nearly all text of a page without an article, such as a form around the
+    whole page, it is taken for a plain wrapper.
     """
     sizes: dict[int, int] = {}
+    whole: dict[int, int] = {}
+    shown: dict[int, int] = {}
     order = postorder(root)
     for node in order:
         frames = dict.fromkeys(str(child.frame) for child in node.children)
@@ -213,10 +231,26 @@ def mark_frames(root: Element) -> Element:
         node.frame = int.from_bytes(blake2b(named, digest_size=8).digest(), "big", signed=True)
         own = 0 if node.tag == "a" or node.tag in HIDDEN else text_size(node)
         below = sum(sizes[id(child)] for child in node.children)
+        shown[id(node)] = own + below
         sizes[id(node)] = 0 if node.furniture else own + below
+        whole[id(node)] = own + sum(whole[id(child)] for child in node.children)
     articles = [node for node in order if node.article and sizes[id(node)]]
     if articles:
         return max(articles, key=lambda node: sizes[id(node)])
+    path, visible, plain = [root], sizes[id(root)], set()
+    while WRAPPED * visible < whole[id(root)]:
+        inner = next((c for c in path[-1].children if 2 * whole[id(c)] > whole[id(root)]), None)
+        if inner is None:
+            break
+        if inner.furniture:
+            inner.labels, inner.tag = frozenset(), "div"
+            plain.add(id(inner))
+            visible += shown[id(inner)]
+        path.append(inner)
+    gained = 0
+    for node in reversed(path):
+        sizes[id(node)] = shown[id(node)] + gained
+        gained += shown[id(node)] if id(node) in plain else 0
     best = root
     while True:
         inner = [c for c in best.children if 2 * sizes[id(c)] > sizes[id(root)] and c.tag in GROUPS]
