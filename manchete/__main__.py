@@ -7,6 +7,7 @@ for the cluster; see ``--help`` of each command.
     python -m manchete backfill --lake ROOT --store STORE --first 2024-01-02 --last 2024-07-12
     python -m manchete incremental --lake ROOT --store STORE
     python -m manchete gate --lake ROOT --store STORE
+    python -m manchete digest --lake ROOT --store STORE --since 2024-07-12
     python -m manchete report transform_news --lake ROOT --out PATH
 """
 
@@ -55,7 +56,10 @@ def main(argv=None) -> None:
 
     gate = sub.add_parser("gate", help="check every processed day and fail if any fails")
 
-    for p in (daily, process, backfill, check, incremental, gate):
+    digest = sub.add_parser("digest", help="write the new headlines of processed days")
+    digest.add_argument("--since", help="first day to write (default: every day)")
+
+    for p in (daily, process, backfill, check, incremental, gate, digest):
         p.add_argument("--lake", required=True, help="root holding <table>.parquet")
         p.add_argument("--store", required=True, help="root of the written stores")
 
@@ -89,6 +93,8 @@ def main(argv=None) -> None:
         jobs.incremental_process(raw, log, watch, since, until, args.store)
     elif args.command == "gate":
         jobs.quality_gate_job(lake.read_processed(spark, args.store), args.store)
+    elif args.command == "digest":
+        jobs.digest_job(lake.read_processed(spark, args.store), args.store, args.since)
 
 
 if __name__ == "__main__":
