@@ -13,3 +13,6 @@ def test_report_and_process_commands(spark, data_root, tmp_path):
     main(["process", "--lake", root, "--store", str(tmp_path / "store"), "--date", "2024-07-12"])
     days = {r.process_date.isoformat() for r in lake.read_processed(spark, str(tmp_path / "store")).collect()}
     assert days <= {"2024-07-12"}
+    main(["digest", "--lake", root, "--store", str(tmp_path / "store"), "--since", "2024-07-12"])
+    told = {r.process_date.isoformat() for r in lake.read_digest(spark, str(tmp_path / "store")).collect()}
+    assert told == days
