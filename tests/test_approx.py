@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +87,17 @@ def test_near_duplicates_are_exact_and_nearly_complete(spark, data_root):
     assert len(got) >= 0.9 * len(exact)
 
 
+def test_no_similar_titles_are_missed_at_any_threshold(spark):
+    draw = random.Random(7)
+    titles = sorted({" ".join(draw.choices("abcdefghijkl", k=draw.randint(1, 9))) for _ in range(150)})
+    rows = spark.createDataFrame([("T", title) for title in titles], "stock string, title string")
+    for threshold in (0.4, 0.8):
+        found = [(r.title_a, r.title_b, r.similarity) for r in similarity.near_duplicate_titles(rows, threshold).collect()]
+        alike = {(a, b): len({*a.split()} & {*b.split()}) / len({*a.split()} | {*b.split()})
+                 for a, b in itertools.combinations(titles, 2)}
+        assert sorted(found) == sorted((*pair, value) for pair, value in alike.items() if value >= threshold)
+
+
 def test_stories_join_links_through_long_chains(spark):
     # Link n shares a headline with link n + 1; the star and the loner are apart.
     chain = [(f"a{n:03}", f"t{n + k}") for n in range(300) for k in (0, 1)]
