@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from manchete.operators import approx, similarity
+from manchete.operators.components import connected_components
 from manchete.sources import tables
 from oracle import duck_rows, sql_text
 
@@ -98,6 +99,19 @@ def test_no_similar_titles_are_missed_at_any_threshold(spark):
         assert sorted(found) == sorted((*pair, value) for pair, value in alike.items() if value >= threshold)
 
 
+def test_rounds_of_stories_move_digests_and_not_whole_links(spark, monkeypatch):
+    rows = spark.createDataFrame([("x" * 500, "t"), ("y" * 500, "t")], "link string, title string")
+    seen = []
+
+    def components(edges):
+        seen.extend(len(value) for row in edges.collect() for value in row)
+        return connected_components(edges)
+
+    monkeypatch.setattr(similarity, "connected_components", components)
+    assert {(r.story_id, r.story_size) for r in similarity.story_groups(rows).collect()} == {("x" * 500, 2)}
+    assert set(seen) == {16}
+
+
 def test_stories_join_links_through_long_chains(spark):
     # Link n shares a headline with link n + 1; the star and the loner are apart.
     chain = [(f"a{n:03}", f"t{n + k}") for n in range(300) for k in (0, 1)]
