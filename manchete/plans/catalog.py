@@ -534,7 +534,7 @@ def story_groups(spark: SparkSession, root: str) -> DataFrame:
 def _replayed(spark: SparkSession, df: DataFrame, order: str, schema) -> DataFrame:
     source = fresh_dir(spark, "landing")
     stream_jobs.stage_for_replay(df, source, order)
-    return stream_jobs.file_stream(spark, source, schema)
+    return stream_jobs.file_stream(spark, source, schema, stream_jobs.files_per_chunk(spark, source))
 
 
 def stream_transform_news(spark: SparkSession, root: str) -> DataFrame:

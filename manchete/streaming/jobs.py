@@ -16,6 +16,8 @@ row per ticker-day and replaces its small result in each batch.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +51,16 @@ def stage_for_replay(df: DataFrame, folder: str, order: str, chunks: int = 4) ->
         part.sortWithinPartitions(order).write.mode("overwrite").parquet(f"{folder}/chunk={i:05d}")
 
 
+def files_per_chunk(spark: SparkSession, folder: str) -> int:
+    """The most files that :func:`stage_for_replay` wrote for one range (2 at least).
+
+    Every file of a range may hold any of its days. Batches of whole ranges
+    recompute such a day once, not again for each few files.
+    """
+    files = Counter(path.rsplit("/", 2)[-2] for path in spark.read.parquet(folder).inputFiles())
+    return max(2, *files.values())
+
+
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 2) -> DataFrame:
     return (
         spark.readStream.schema(schema)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from manchete import schemas
-from manchete.plans import jobs
+from manchete.plans import catalog, jobs
 from manchete.sinks import lake
 from manchete.streaming import jobs as stream_jobs
 from manchete.sources import tables
@@ -67,3 +67,12 @@ def test_replaying_a_batch_changes_nothing(spark, lake_root, tmp_path):
     assert normalized(lake.read_processed(spark, store).collect()) == once
     lo, hi = raw.agg(F.min("extract_date"), F.max("extract_date")).first()
     assert once == normalized(jobs.backfill_rows(raw, log, watch, lo, hi).collect())
+
+
+def test_a_replay_takes_as_many_batches_for_many_files_as_for_few(spark, lake_root, tmp_path):
+    sizes = []
+    stream = catalog._replayed(spark, tables.raw_hits(spark, lake_root).repartition(6), "landed_at", schemas.RAW_HITS)
+    query = stream.writeStream.foreachBatch(lambda batch, number: sizes.append(batch.count()))
+    query.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination()
+    assert len(sizes) == 4
+    assert sum(sizes) == tables.raw_hits(spark, lake_root).count()
