@@ -95,12 +95,16 @@ def ticker_counts(landed: DataFrame) -> DataFrame:
 
 def quality_counts(landed: DataFrame) -> DataFrame:
     """Per extract day: distinct hits, blank titles, non-https links, blank labels."""
-    hits = runs.distinct_hits(landed)
+    # Marks take the place of the texts before copies of a hit are found, which moves far less.
+    hits = runs.distinct_hits(landed.select(
+        "run_id", "hit_rank", "extract_date",
+        (~text.has_title(F.col("title"))).alias("null_title"),
+        (F.col("link").isNotNull() & ~F.col("link").contains("https://")).alias("bad_link"),
+        (dates.clean_label(F.col("date")) == "").alias("null_label"),
+    ))
+    marks = ("null_title", "bad_link", "null_label")
     return hits.groupBy("extract_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(~text.has_title(F.col("title"))).alias("null_title"),
-        F.count_if(F.col("link").isNotNull() & ~F.col("link").contains("https://")).alias("bad_link"),
-        F.count_if(dates.clean_label(F.col("date")) == "").alias("null_label"),
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(mark)).alias(mark) for mark in marks]
     )
 
 

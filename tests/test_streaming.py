@@ -76,3 +76,10 @@ def test_a_replay_takes_as_many_batches_for_many_files_as_for_few(spark, lake_ro
     query.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination()
     assert len(sizes) == 4
     assert sum(sizes) == tables.raw_hits(spark, lake_root).count()
+
+
+def test_quality_counts_drop_copies_without_moving_texts(spark, lake_root):
+    counts = stream_jobs.quality_counts(tables.raw_hits(spark, lake_root))
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    copies = next(line for line in plan.splitlines() if "Aggregate [run_id" in line)
+    assert "first(null_title" in copies and "first(title" not in copies and "first(link" not in copies
