@@ -164,21 +164,48 @@ class Model:
             table[held[order][first]] = np.add.reduceat(to_x.reshape(-1, WIDTH)[order], first)
         return float(got.mean()), {name: grad / len(got) for name, grad in grads.items()}
 
-    def train(self, ids: np.ndarray, sizes: np.ndarray, steps: int, batch: int = 128, rate: float = 6e-3) -> None:
-        """Climb the log chance of random windows of texts of ``sizes`` ids in a row, by Adam."""
-        draw, shown, before = np.random.default_rng(17), windows(sizes), self.context(ids, sizes)
-        moments = {name: (np.zeros_like(v), np.zeros_like(v)) for name, v in self.weights.items()}
-        wanted = np.append(ids, -1)
-        for step in range(1, steps + 1):
-            places = shown[draw.integers(0, len(shown), batch)]
-            _, grads = self.gradients(before[:, places], wanted[places[:, GIVEN:]])
-            now = rate * min(1, step / 50) * (1 - step / (steps + 1)) ** 0.7
-            for name, grad in grads.items():
-                mean, square = moments[name]
-                mean += 0.1 * (grad - mean)
-                square += 0.01 * (grad * grad - square)
-                move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-                self.weights[name] += np.float32(now) * move
+    def train(self, ids: np.ndarray, sizes: np.ndarray, steps: int) -> None:
+        """Learn from texts of ``sizes`` ids in a row, for at least ``steps`` steps."""
+        learner = Learner(self)
+        learner.learn(ids, sizes, steps)
+        self.weights = learner.mean
+
+
+class Learner:
+    """Fits a model to one lot of texts after another, by Adam.
+
+    ``mean`` trails the model's weights, which makes up for steps that stay large.
+    """
+
+    def __init__(self, model: Model, rate: float = 6e-3):
+        self.model = Model({name: value.copy() for name, value in model.weights.items()})
+        self.rate, self.steps = rate, 0
+        self.mean = {name: value.copy() for name, value in model.weights.items()}
+        self.moments = {name: (np.zeros_like(v), np.zeros_like(v)) for name, v in model.weights.items()}
+        self.draw = np.random.default_rng(17)
+
+    def learn(self, ids: np.ndarray, sizes: np.ndarray, steps: int = 1, batch: int = 128) -> None:
+        """Climb the log chance of all windows of the texts, in passes that make at least ``steps`` steps."""
+        shown, before, wanted = windows(sizes), self.model.context(ids, sizes), np.append(ids, -1)
+        starts = range(0, len(shown), batch)
+        for _ in range(-(-steps // len(starts))):
+            order = self.draw.permutation(len(shown))
+            for at in starts:
+                places = shown[order[at : at + batch]]
+                _, grads = self.model.gradients(before[:, places], wanted[places[:, GIVEN:]])
+                self._step(grads)
+
+    def _step(self, grads: dict[str, np.ndarray]) -> None:
+        self.steps += 1
+        now = self.rate * min(1, self.steps / 50) / (1 - 0.9**self.steps)
+        scale, trail = 1 / (1 - 0.99**self.steps), max(0.005, 5 / (5 + self.steps))
+        for name, grad in grads.items():
+            mean, square = self.moments[name]
+            mean += 0.1 * (grad - mean)
+            square += 0.01 * (grad * grad - square)
+            weights = self.model.weights[name]
+            weights += np.float32(now) * mean / (np.sqrt(square * np.float32(scale)) + np.float32(1e-8))
+            self.mean[name] += np.float32(trail) * (weights - self.mean[name])
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:

@@ -1,9 +1,11 @@
 """Scores of whole texts: how likely an attention model and a word-count model find them.
 
-The words of all training texts are counted in Spark. The attention model learns on
-a bounded sample of those texts; which subwords it knows, and how common it takes
-them to be before it has learned, comes from the counts. To score, documents are dealt into chunks; the
-distinct words of a chunk fetch their counts and come back to it.
+The words of all training texts are counted in Spark. Which subwords the attention
+model knows, and how common it takes them to be before it has learned, comes from the
+counts. It then learns from all training texts, in rounds: tasks start from the same
+weights, each learns from its own lot of texts, and the mean of their weights starts
+the next round. To score, documents are dealt into chunks; the distinct words of a
+chunk fetch their counts and come back to it.
 """
 
 from __future__ import annotations
@@ -20,14 +22,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from manchete.llm.attention import CLASSES, Model
+from manchete.llm.attention import CLASSES, Learner, Model
 from manchete.llm.batches import text_slices
 from manchete.llm.byte_pairs import SPLIT_PATTERN, gather, read_ranks
-from manchete.llm.samples import bounded_sample
 from manchete.session import cut_lineage
 
-TRAINING_TEXTS, TRAINING_CHARS, STEPS = 1_500, 20_000, 1_200
-"""Texts on which the attention model learns, how much of each, and for how many steps."""
+STEPS = 1_200
+"""Steps that the attention model learns at least; few texts are gone through again for that."""
+
+LOT_BYTES, GROWTH = 8_000_000, 8
+"""Text that one task learns from in a round, and how much more each round has than all before."""
+
+WEIGHT_PARTS = 32
+"""Parts of the weights that are averaged apart."""
 
 CHUNK_BYTES, SLICE_BYTES = 16_000_000, 1_000_000
 COUNTED_WORDS = 200_000
@@ -99,6 +106,16 @@ class Speller:
         ends = np.cumsum(np.append(0, parts))[np.append(0, np.cumsum(sizes))]
         return gather(flat, first[ranks], parts)[0], np.diff(ends)
 
+    def spell_texts(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """The model's ids of all texts in a row, each with its end, and how many each has."""
+        index = {word: at for at, word in enumerate(dict.fromkeys(chain.from_iterable(texts)), 1)}
+        ids, sizes = self.spell(list(index))
+        ids, sizes = np.append(self.end, ids), np.append(1, sizes)
+        count = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+        words = np.fromiter((at for text in texts for at in (*map(index.get, text), 0)), np.int64, int(count.sum()))
+        stream, sizes = gather(ids, (np.cumsum(sizes) - sizes)[words], sizes[words])
+        return stream, np.add.reduceat(sizes, np.cumsum(count) - count)
+
     @property
     def end(self) -> int:
         return int(np.flatnonzero(self.known < 0)[0])
@@ -179,23 +196,60 @@ class TextModel:
         return {}, [np.array([self.speller.end]), np.array([1]), np.array([self.texts])]
 
 
+def _learn_round(texts: DataFrame, model: Model, speller: Speller, steps: float) -> Model:
+    """The mean of what tasks make of ``model``, each from all texts of its partition.
+
+    ``steps`` is the least number of steps for each byte of text.
+    """
+    names = list(model.weights)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner, seen = Learner(model), 0
+        for part in text_slices(batches, "text", SLICE_BYTES):
+            ids, sizes = speller.spell_texts(words_of(part.column("text")))
+            learner.learn(ids, sizes, max(1, math.ceil(steps * part.nbytes)))
+            seen += len(ids)
+        if seen:
+            flat = np.concatenate([learner.mean[name].ravel() for name in names])
+            parts = [part.tobytes() for part in np.array_split(flat, WEIGHT_PARTS)]
+            columns = [pa.array(range(WEIGHT_PARTS), pa.int32()), pa.array([seen] * WEIGHT_PARTS), pa.array(parts)]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "seen", "weights"])
+
+    def mean(table: pa.Table) -> pa.Table:
+        seen = table.column("seen").to_numpy()
+        each = np.stack([np.frombuffer(part, np.float32) for part in table.column("weights").to_pylist()])
+        whole = (seen / seen.sum() @ each).astype(np.float32)
+        return pa.table({"part": table.column("part")[:1], "weights": [whole.tobytes()]})
+
+    learned = texts.mapInArrow(learn, "part int, seen long, weights binary")
+    found = sorted(learned.groupBy("part").applyInArrow(mean, "part int, weights binary").collect())
+    if not found:
+        return model
+    flat = np.frombuffer(b"".join(row.weights for row in found), np.float32)
+    ends = np.cumsum([model.weights[name].size for name in names])
+    arrays = np.split(flat, ends[:-1])
+    return Model({n: part.reshape(model.weights[n].shape) for n, part in zip(names, arrays, strict=True)})
+
+
 def fit(
     training: DataFrame, counts: DataFrame, key: str = "doc_id", text: str = "text",
-    steps: int = STEPS, rank_file: bytes | None = None,
+    steps: int = STEPS, rank_file: bytes | None = None, lot_bytes: int = LOT_BYTES,
 ) -> TextModel:
-    """Learn from ``training`` texts, whose :func:`word_counts` are ``counts``."""
-    texts = training.count()
+    """Learn from all ``training`` texts, whose :func:`word_counts` are ``counts``."""
+    texts, size = training.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     speller, share = _known_subwords(counts, texts, rank_file or read_ranks())
     model = Model.untrained(share)
-    learned = TextModel(model.weights, speller, texts, tokens + texts, distinct + (texts > 0))
-    sample = bounded_sample(training.select(key, F.substring(text, 1, TRAINING_CHARS).alias("t")), key, TRAINING_TEXTS)
-    found = words_of(pa.array([row["t"] for row in sample.collect()], pa.string()))
-    if found:
-        ids, sizes = speller.spell([word for one in found for word in one])
-        ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum([len(one) for one in found]))]
-        model.train(np.insert(ids, ends[1:], speller.end), np.diff(ends) + 1, steps)
-    return learned
+    # Each text is in one round. The first is one task's, so that all later ones start alike.
+    place = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / (1 << 30)
+    done, reach = 0.0, lot_bytes / max(size, 1)
+    while texts and done < 1:
+        upto = 1.0 if reach > 0.7 else reach
+        lots = max(1, round(size * (upto - done) / lot_bytes))
+        part = training.where((place >= done) & (place < upto)).select(F.col(text).alias("text"))
+        model = _learn_round(part.repartition(lots), model, speller, steps / max(size, 1))
+        done, reach = upto, upto * (1 + GROWTH)
+    return TextModel(model.weights, speller, texts, tokens + texts, distinct + (texts > 0))
 
 
 def score_texts(

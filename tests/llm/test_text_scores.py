@@ -51,6 +51,17 @@ def test_without_texts_nothing_is_known(spark, rows):
     assert text_scores.score_texts(docs.limit(0), docs, steps=5).count() == 0
 
 
+@pytest.mark.parametrize("lot_bytes", [text_scores.LOT_BYTES, 30_000])
+def test_the_model_learns_from_every_text_to_its_end(spark, lot_bytes):
+    # Made-up texts: a long one that turns to other words late, and many short ones.
+    texts = ["red blue " * 2_500 + "green white " * 2_500] + ["one two three four"] * 1_600
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = text_scores.fit(docs, text_scores.word_counts(docs), steps=300, lot_bytes=lot_bytes)
+    said = [(b"green white " * 40).split(), (b"green green white white " * 20).split()]
+    (_, _, counted, (learned, mixed)) = model.score(said, *model.begin(), {})
+    assert counted[0] == pytest.approx(counted[1]) and learned > -20 > mixed
+
+
 @pytest.fixture
 def stream():
     draw = np.random.default_rng(7)
