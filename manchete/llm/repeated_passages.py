@@ -36,6 +36,9 @@ SAMPLE = 26
 GROUP_ROWS = 2_000
 """Documents aimed at in one group, which a task holds in memory."""
 
+SLICE_BYTES = 500_000
+"""Text whose strings are hashed at once; the hashes take a hundred times as much memory."""
+
 COVERED, WANTED = 1, 2
 
 SORTED_AT_ONCE = 400_000
@@ -111,7 +114,7 @@ def _send_samples(targets: int, groups: int, key: str, text: str):
     """Step 1, per document: its stretches, less those that the slice holds before."""
 
     def run(batches):
-        for part in text_slices(batches, text):
+        for part in text_slices(batches, text, SLICE_BYTES):
             ids = np.asarray(part.column(key), np.int64)
             owner, _, _, tags, sample = sampled_runs(*text_bytes(part.column(text)))
             own = ids[owner]
@@ -182,7 +185,7 @@ def _send_suffixes(targets: int, groups: int, key: str, text: str):
         order = np.lexsort((what, marks))  # a stretch that is covered need not be sent
         marks, what = marks[order], what[order]
         rows = []
-        for part in text_slices(docs.to_batches(), text) if len(marks) else ():
+        for part in text_slices(docs.to_batches(), text, SLICE_BYTES) if len(marks) else ():
             ids = np.asarray(part.column(key), np.int64)
             data, ends = text_bytes(part.column(text))
             owner, starts, number, tags, sample = sampled_runs(data, ends)
@@ -285,7 +288,7 @@ def _cut(key: str, text: str, carried: list[str]):
         order = np.argsort(runs[0], kind="stable")
         owner, starts, sizes = (x[order].astype(np.int64) for x in runs)
         made = []
-        for part in text_slices(docs.to_batches(), text):
+        for part in text_slices(docs.to_batches(), text, SLICE_BYTES):
             ids = np.asarray(part.column(key), np.int64)
             data, ends = text_bytes(part.column(text))
             low, high = np.searchsorted(owner, ids), np.searchsorted(owner, ids, side="right")
