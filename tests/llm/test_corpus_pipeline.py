@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -55,3 +56,34 @@ def test_stages_keep_the_columns_and_set_the_language(spark, rows, tmp_path):
     found = {r.doc_id: r for r in cut.collect()}
     assert cut.columns == docs.columns and found[1].text == rows[1][1] and found[1].rest == "mine"
     assert found[82].text == "é" and found[82].n_chars == 1
+
+
+@pytest.fixture
+def session(spark):
+    own = spark.newSession()
+    own.conf.unset(corpus_pipeline.BATCH_LIMIT)
+    return own
+
+
+def largest_batch(session) -> int:
+    """The most bytes that Python gets at once of 400 made-up texts of 50,000 letters in one partition."""
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = session.range(0, 400, 1, 1).selectExpr("repeat('ab', 25000) text")
+    return max(r["size"] for r in texts.mapInArrow(sizes, "size long").collect())
+
+
+def test_stages_hand_few_texts_to_python_at_once(session):
+    docs = session.createDataFrame([(1, "made up", "en", "s")], "doc_id long, text string, lang string, source string")
+    corpus_pipeline.tokenize(session, docs, "")
+    assert largest_batch(session) < 1.1 * corpus_pipeline.BATCH_BYTES
+
+
+def test_a_limit_of_the_session_stays(session):
+    session.conf.set(corpus_pipeline.BATCH_LIMIT, "1000000")
+    docs = session.createDataFrame([(1, "made up", "s")], "doc_id long, text string, source string")
+    corpus_pipeline.tokenize(session, docs, "")
+    assert largest_batch(session) < 1_100_000
