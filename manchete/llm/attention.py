@@ -101,23 +101,30 @@ class Model:
 
     def log_chances(self, state: np.ndarray, ids: np.ndarray, grads: dict | None = None):
         """The natural log chance of each id; with ``grads``, the slope for ``state`` too."""
-        w, kind, member = self.weights, ids // CLASSES, ids % CLASSES
-        got, back = _log_softmax(state @ w["class"], w["class0"], kind, grads is not None)
-        if grads is not None:
-            grads["class"], grads["class0"] = state.T @ back, back.sum(axis=0)
-            slope = back @ w["class"].T
-            grads["member"], grads["member0"] = np.zeros_like(w["member"]), np.zeros_like(w["member0"])
+        w, kind = self.weights, ids // CLASSES
+        got, back = _log_softmax(state @ w["class"] + w["class0"], kind, grads is not None)
+        # Rows of one class lie together, so that each class takes one product.
         order = np.argsort(kind.astype(np.uint8), kind="stable")
         ends = np.concatenate([[0], np.cumsum(np.bincount(kind, minlength=CLASSES))])
-        for at in np.flatnonzero(np.diff(ends)):
-            rows = order[ends[at] : ends[at + 1]]
-            part = state.take(rows, axis=0)
-            more, back = _log_softmax(part @ w["member"][at], w["member0"][at], member[rows], grads is not None)
-            got[rows] += more
-            if grads is not None:
-                grads["member"][at], grads["member0"][at] = part.T @ back, back.sum(axis=0)
-                slope[rows] += back @ w["member"][at].T
-        return got if grads is None else (got, slope)
+        held = [(at, slice(ends[at], ends[at + 1])) for at in np.flatnonzero(np.diff(ends))]
+        part = state.take(order, axis=0)
+        logits = np.empty((len(ids), CLASSES), state.dtype)
+        for at, rows in held:
+            np.matmul(part[rows], w["member"][at], out=logits[rows])
+        logits += w["member0"].take(kind[order], axis=0)
+        more, inner = _log_softmax(logits, (ids % CLASSES)[order], grads is not None)
+        got[order] += more
+        if grads is None:
+            return got
+        grads["class"], grads["class0"] = _product(state, back), _total(back)
+        grads["member"], grads["member0"] = np.zeros_like(w["member"]), np.zeros_like(w["member0"])
+        for at, rows in held:
+            grads["member"][at] = _product(part[rows], inner[rows])
+            grads["member0"][at] = _total(inner[rows])
+            np.matmul(inner[rows], w["member"][at].T, out=part[rows])
+        slope = back @ w["class"].T
+        slope[order] += part
+        return got, slope
 
     def score(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The natural log chance of every id of texts of ``sizes`` ids in a row."""
@@ -144,24 +151,30 @@ class Model:
         got, known = self.log_chances(state[inside], ids.ravel()[inside], grads)
         slope = np.zeros_like(state)
         slope[inside] = known
-        grads["in2"] = inner.T @ slope
-        active = (slope @ w["in2"].T) * (inner > 0)
-        grads["in1"], grads["bias1"] = y.T @ active, active.sum(axis=0)
-        slope = slope + active @ w["in1"].T
-        grads["tell"] = seen.T @ slope
-        heard = (slope @ w["tell"].T).reshape(count, SCORED, WIDTH)
+        grads["in2"] = _product(inner, slope)
+        active = slope @ w["in2"].T
+        active *= inner > 0
+        grads["in1"], grads["bias1"] = _product(y, active), _total(active)
+        slope += active @ w["in1"].T
+        grads["tell"] = _product(seen, slope)
+        heard = slope @ w["tell"].T
+        mean = (heard * seen) @ np.ones(WIDTH, x.dtype)
+        heard = heard.reshape(count, SCORED, WIDTH)
         to_score = heard @ x.transpose(0, 2, 1)
-        to_score = score * (to_score - (to_score * score).sum(axis=-1, keepdims=True))
+        to_score -= mean.reshape(count, SCORED, 1)
+        to_score *= score
         grads["far"] = np.bincount(FAR[~LATER], to_score.sum(axis=0)[~LATER], WINDOW).astype(x.dtype)
         to_ask = (to_score @ x).reshape(-1, WIDTH)
-        grads["ask"] = asking.T @ to_ask
-        to_x = to_score.transpose(0, 2, 1) @ ask + score.transpose(0, 2, 1) @ heard
-        to_x[:, GIVEN:] += (slope + to_ask @ w["ask"].T).reshape(count, SCORED, WIDTH)
+        grads["ask"] = _product(asking, to_ask)
+        to_x = to_score.transpose(0, 2, 1) @ ask
+        to_x += score.transpose(0, 2, 1) @ heard
+        slope += to_ask @ w["ask"].T
+        to_x[:, GIVEN:] += slope.reshape(count, SCORED, WIDTH)
         grads["ids"] = np.zeros_like(w["ids"])
-        for table, held in zip(grads["ids"], before.reshape(LOOK_BACK, -1), strict=True):
+        for table, held in zip(grads["ids"], before.reshape(LOOK_BACK, -1).astype(np.uint16), strict=True):
             order = np.argsort(held, kind="stable")
-            first = np.flatnonzero(np.diff(held[order], prepend=-1))
-            table[held[order][first]] = np.add.reduceat(to_x.reshape(-1, WIDTH)[order], first)
+            first = np.flatnonzero(np.diff(held[order].astype(int), prepend=-1))
+            table[held[order][first]] = np.add.reduceat(to_x.reshape(-1, WIDTH).take(order, axis=0), first)
         return float(got.mean()), {name: grad / len(got) for name, grad in grads.items()}
 
     def train(self, ids: np.ndarray, sizes: np.ndarray, steps: int) -> None:
@@ -178,10 +191,13 @@ class Learner:
     """
 
     def __init__(self, model: Model, rate: float = 6e-3):
-        self.model = Model({name: value.copy() for name, value in model.weights.items()})
+        # All weights lie in one row, so that a step takes few operations; the models see parts of it.
+        self.flat = np.concatenate([value.ravel() for value in model.weights.values()])
+        self.flat_mean = self.flat.copy()
+        self.model = Model(parts_of(self.flat, model.weights))
+        self.mean = parts_of(self.flat_mean, model.weights)
         self.rate, self.steps = rate, 0
-        self.mean = {name: value.copy() for name, value in model.weights.items()}
-        self.moments = {name: (np.zeros_like(v), np.zeros_like(v)) for name, v in model.weights.items()}
+        self.moments = np.zeros_like(self.flat), np.zeros_like(self.flat)
         self.draw = np.random.default_rng(17)
 
     def learn(self, ids: np.ndarray, sizes: np.ndarray, steps: int = 1, batch: int = 128) -> None:
@@ -199,13 +215,29 @@ class Learner:
         self.steps += 1
         now = self.rate * min(1, self.steps / 50) / (1 - 0.9**self.steps)
         scale, trail = 1 / (1 - 0.99**self.steps), max(0.005, 5 / (5 + self.steps))
-        for name, grad in grads.items():
-            mean, square = self.moments[name]
-            mean += 0.1 * (grad - mean)
-            square += 0.01 * (grad * grad - square)
-            weights = self.model.weights[name]
-            weights += np.float32(now) * mean / (np.sqrt(square * np.float32(scale)) + np.float32(1e-8))
-            self.mean[name] += np.float32(trail) * (weights - self.mean[name])
+        grad = np.concatenate([grads[name].ravel() for name in self.model.weights])
+        mean, square = self.moments
+        mean *= np.float32(0.9)
+        mean += np.float32(0.1) * grad
+        square *= np.float32(0.99)
+        grad *= grad
+        grad *= np.float32(0.01)
+        square += grad
+        size = np.multiply(square, np.float32(scale), out=grad)
+        np.sqrt(size, out=size)
+        size += np.float32(1e-8)
+        move = np.divide(mean, size, out=size)
+        move *= np.float32(now)
+        self.flat += move
+        move = np.subtract(self.flat, self.flat_mean, out=move)
+        move *= np.float32(trail)
+        self.flat_mean += move
+
+
+def parts_of(flat: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Views of ``flat`` with the names and shapes of ``like``, one after another."""
+    parts = np.split(flat, np.cumsum([value.size for value in like.values()])[:-1])
+    return {name: part.reshape(like[name].shape) for name, part in zip(like, parts, strict=True)}
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
@@ -215,20 +247,31 @@ def _exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits, out=logits)
 
 
-def _log_softmax(
-    logits: np.ndarray, bias: np.ndarray, picked: np.ndarray, slopes: bool
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log chance of the ``picked`` column of each row of ``logits`` + ``bias``, and its slopes."""
-    rows = np.arange(len(logits))
-    if slopes or logits.max(initial=0) > 60:
+def _log_softmax(logits: np.ndarray, picked: np.ndarray, slopes: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """The log chance of the ``picked`` column of each row of ``logits``, and its slopes."""
+    if logits.max(initial=0) > 60 or logits.min(initial=0) < -60:
         logits -= logits.max(axis=1, keepdims=True)
-    got = logits[rows, picked] + bias[picked]
-    factor = np.exp(bias)
+    at = np.arange(0, logits.size, logits.shape[1]) + picked
+    got = logits.ravel().take(at)
     chances = np.exp(logits, out=logits)
-    total = chances @ factor
+    total = chances @ np.ones(logits.shape[1], logits.dtype)
     got -= np.log(total)
     if not slopes:
         return got, None
-    back = chances * (-factor / total[:, None])
-    back[rows, picked] += 1
-    return got, back
+    chances *= (-1 / total)[:, None]
+    chances.ravel()[at] += 1
+    return got, chances
+
+
+def _total(rows: np.ndarray) -> np.ndarray:
+    return np.ones(len(rows), rows.dtype) @ rows
+
+
+def _product(rows: np.ndarray, others: np.ndarray, blocks: int = 8) -> np.ndarray:
+    """``rows.T @ others``; long ones in blocks, which takes a third of the time."""
+    size = len(rows) // blocks
+    if size < 64:
+        return rows.T @ others
+    first, second = (x[: size * blocks].reshape(blocks, size, -1) for x in (rows, others))
+    whole = (first.transpose(0, 2, 1) @ second).sum(axis=0)
+    return whole + rows[size * blocks :].T @ others[size * blocks :]

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from manchete.llm.attention import CLASSES, Learner, Model
+from manchete.llm.attention import CLASSES, Learner, Model, parts_of
 from manchete.llm.batches import text_slices
 from manchete.llm.byte_pairs import SPLIT_PATTERN, gather, read_ranks
 from manchete.session import cut_lineage
@@ -106,16 +106,26 @@ class Speller:
         ends = np.cumsum(np.append(0, parts))[np.append(0, np.cumsum(sizes))]
         return gather(flat, first[ranks], parts)[0], np.diff(ends)
 
-    def spell_texts(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-        """The model's ids of all texts in a row, each with its end, and how many each has."""
-        index = {word: at for at, word in enumerate(dict.fromkeys(chain.from_iterable(texts)), 1)}
-        ids, sizes = self.spell(list(index))
-        ids, sizes = np.append(self.end, ids), np.append(1, sizes)
+    def spell_texts(
+        self, texts: list[list[bytes]], index: dict[bytes, int], spelled: list[np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The model's ids of all texts in a row, each with its end, and how many each has.
+
+        ``index`` and ``spelled`` keep the words met so far, as :meth:`begin` starts them.
+        """
+        new = [word for word in dict.fromkeys(chain.from_iterable(texts)) if word not in index]
+        index.update(zip(new, range(len(index) + 1, len(index) + 1 + len(new)), strict=True))
+        spelled[:] = [np.concatenate(pair) for pair in zip(spelled, self.spell(new), strict=True)]
+        ids, sizes = spelled
         count = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
         words = np.fromiter((at for text in texts for at in (*map(index.get, text), 0)), np.int64, int(count.sum()))
         stream, sizes = gather(ids, (np.cumsum(sizes) - sizes)[words], sizes[words])
         return stream, np.add.reduceat(sizes, np.cumsum(count) - count)
 
+    def begin(self) -> tuple[dict[bytes, int], list[np.ndarray]]:
+        """No words met yet; word 0 is the end of a text."""
+        return {}, [np.array([self.end]), np.array([1])]
+
     @property
     def end(self) -> int:
         return int(np.flatnonzero(self.known < 0)[0])
@@ -204,9 +214,9 @@ def _learn_round(texts: DataFrame, model: Model, speller: Speller, steps: float)
     names = list(model.weights)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learner, seen = Learner(model), 0
+        learner, seen, met = Learner(model), 0, speller.begin()
         for part in text_slices(batches, "text", SLICE_BYTES):
-            ids, sizes = speller.spell_texts(words_of(part.column("text")))
+            ids, sizes = speller.spell_texts(words_of(part.column("text")), *met)
             learner.learn(ids, sizes, max(1, math.ceil(steps * part.nbytes)))
             seen += len(ids)
         if seen:
@@ -226,9 +236,7 @@ def _learn_round(texts: DataFrame, model: Model, speller: Speller, steps: float)
     if not found:
         return model
     flat = np.frombuffer(b"".join(row.weights for row in found), np.float32)
-    ends = np.cumsum([model.weights[name].size for name in names])
-    arrays = np.split(flat, ends[:-1])
-    return Model({n: part.reshape(model.weights[n].shape) for n, part in zip(names, arrays, strict=True)})
+    return Model(parts_of(flat, model.weights))
 
 
 def fit(

@@ -108,3 +108,29 @@ def test_unknown_subwords_are_spelled_in_bytes():
     ids, sizes = speller.spell([b"the", b"other", "é".encode()])
     assert ids.tolist() == [257, *b" other", *" é".encode()] and sizes.tolist() == [1, 6, 3]
     assert text_scores.words_of(pa.array(["A\x0bB c", None])) == [[b"a", b"b", b"c"], []]
+
+
+def test_a_word_is_spelled_once_for_all_texts_of_a_task(monkeypatch):
+    rank_file = text_scores.read_ranks()
+    encoding = text_scores._encoding(rank_file)
+    single = [encoding.encode_single_token(bytes([byte])) for byte in range(256)]
+    speller, asked = text_scores.Speller(rank_file, np.array([*single, -1])), []
+    spell = text_scores.Speller.spell
+    monkeypatch.setattr(text_scores.Speller, "spell", lambda self, words: asked.extend(words) or spell(self, words))
+    met = speller.begin()
+    first, _ = speller.spell_texts([[b"ab", b"c"], []], *met)
+    ids, sizes = speller.spell_texts([[b"c", b"d", b"ab"]], *met)
+    assert asked == [b"ab", b"c", b"d"]
+    assert first.tolist() == [*b" ab c", 256, 256] and ids.tolist() == [*b" c d ab", 256] and sizes.tolist() == [8]
+
+
+def test_slopes_of_many_windows_are_the_mean_of_their_parts():
+    draw = np.random.default_rng(11)
+    model = attention.Model.untrained(np.full(attention.Model.START, 1 / attention.Model.START))
+    ids, sizes = draw.integers(0, 40, 60 * attention.SCORED), np.array([60 * attention.SCORED])
+    places = attention.windows(sizes)
+    before, wanted = model.context(ids, sizes), ids[places[:, attention.GIVEN :]]
+    _, whole = model.gradients(before[:, places], wanted)
+    parts = [model.gradients(before[:, places[n : n + 1]], wanted[n : n + 1])[1] for n in range(60)]
+    for name, slopes in whole.items():
+        assert slopes == pytest.approx(np.mean([part[name] for part in parts], axis=0), abs=1e-6), name
