@@ -88,15 +88,16 @@ def import_file_lake(spark: SparkSession, files: str, store: str) -> DataFrame:
     """Land all files of an older lake under ``files``; returns their rows as stored.
 
     Every file replaces its ticker-day in the raw store, and is recorded with its hit
-    count, zero included. An import is one run, whose negative id no logged run has.
+    count, zero included. An import is one run, whose negative id no logged run has,
+    so its rows are found in the store by that id.
     """
     found = file_lake.files(spark, files)
-    run = F.lit(-int(_dt.datetime.now().timestamp() * 1e6)).alias("run_id")
-    lake.write_raw(file_lake.hits(found).select("*", run), found.select("stock", "extract_date", run), store)
-    imported = found.select("stock", "extract_date").distinct()
-    return lake.read_raw(spark, store).join(imported, ["stock", "extract_date"], "left_semi").select(
-        "stock", "extract_date", *schemas.TEXT_COLUMNS
-    )
+    run = F.lit(-int(_dt.datetime.now().timestamp() * 1e6))
+    fetched = found.select("stock", "extract_date", run.alias("run_id"))
+    # A file is read by one task, and holds a whole ticker-day.
+    lake.write_raw(file_lake.hits(found).withColumn("run_id", run), fetched, store, gathered=True)
+    imported = (F.col("run_id") == run) & F.col("extract_date").isNotNull()
+    return lake.read_raw(spark, store).where(imported).select("stock", "extract_date", *schemas.TEXT_COLUMNS)
 
 
 # Combine: one day's standing landings of all listed tickers.

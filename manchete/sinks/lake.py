@@ -151,7 +151,7 @@ FETCHED = T.StructType(
 )
 
 
-def write_raw(hits: DataFrame, fetched: DataFrame, root: str) -> None:
+def write_raw(hits: DataFrame, fetched: DataFrame, root: str, gathered: bool = False) -> None:
     """Land hits per (extract day, ticker), replacing each landed ticker-day.
 
     ``fetched`` has one row per ticker-day landed now (run_id, extract_date,
@@ -159,11 +159,14 @@ def write_raw(hits: DataFrame, fetched: DataFrame, root: str) -> None:
     store. A ticker-day that then still holds another run's hits had none in this
     landing, and is cleared. The counts are recorded last, so a stopped landing
     can be repeated.
+
+    Hits are shuffled to gather each ticker-day into few files. ``gathered`` says that
+    the tasks already hold whole ticker-days, so that each can write its own.
     """
     spark, path = hits.sparkSession, f"{root}/raw"
+    rows = hits.select(*RAW_STORE.fieldNames())
     (
-        hits.select(*RAW_STORE.fieldNames())
-        .hint("rebalance", "extract_date", "stock").write.mode("overwrite")
+        (rows if gathered else rows.hint("rebalance", "extract_date", "stock")).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("extract_date", "stock")
         .parquet(path)
