mend_links: search all links for known addresses once

Symptom: mending the stored history searched the whole history and all landed hits for known addresses three times: to find the changed days, to write them and to return the rows.
Evidence: over 65,000 headlines and 165,811 landed hits, 1,396,457 rows were read and 92 MB shuffled, and the search stood in the plans three times.
Fix: the broken links that one address fits are found once and kept in a checkpoint, and each step joins this short table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 820 -> 553 s, shuffle 6.42 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.36 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 371 -> 336 MB; at 6 GB of input CPU 3468 -> 1905 s, shuffle 38.70 -> 20.47 GB, spill 0.00 -> 0.00 GB, read 21.91 -> 14.14 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 337 -> 303 MB; with hot keys, at 1 GB of input CPU 805 -> 537 s, shuffle 6.40 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.36 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 371 -> 336 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,14 +27,12 @@ def mend_publication_dates(processed: DataFrame) -> DataFrame:
     return processed.where(~misdated).withColumn("mended", F.lit(False)).select(columns).union(changed.select(columns))
 
 
-def mend_links(processed: DataFrame, raw: DataFrame) -> DataFrame:
-    """Broken links take the one known https address that fits; ``mended`` marks them.
+def _broken() -> Column:
+    return (F.col("link") != "") & ~F.col("link").contains("https://")
 
-    A link is broken if it is not ``''`` and holds no ``https://``. An ``http://`` link fits
-    the address that differs in the scheme alone, a link from ``/`` on an address
-    that has it after the host. Where several addresses fit, the link stays.
-    """
-    broken = (F.col("link") != "") & ~F.col("link").contains("https://")
+
+def link_fixes(processed: DataFrame, raw: DataFrame) -> DataFrame:
+    """Each broken link of ``processed`` that one known https address fits, with that ``address``."""
     addresses = processed.select("link").union(raw.select(F.trim("link").alias("link"))).where(
         F.col("link").startswith("https://")
     ).distinct()
@@ -42,16 +40,27 @@ def mend_links(processed: DataFrame, raw: DataFrame) -> DataFrame:
         F.concat(F.lit("http"), F.substring("link", 6, 1 << 30)),
         F.regexp_extract("link", r"(?s)^https://[^/]+(/.*)$", 1),
     )
-    wanted = processed.where(broken).select("link").distinct()
-    fixes = (
+    wanted = processed.where(_broken()).select("link").distinct()
+    return (
         addresses.select(F.col("link").alias("address"), F.explode(fits).alias("link"))
         .join(wanted, "link", "left_semi")
         .groupBy("link").agg(F.min("address").alias("address"), F.max("address").alias("other"))
         .where("address = other").select("link", "address")
     )
+
+
+def mend_links(processed: DataFrame, raw: DataFrame, fixes: DataFrame | None = None) -> DataFrame:
+    """Broken links take the one known https address that fits; ``mended`` marks them.
+
+    A link is broken if it is not ``''`` and holds no ``https://``. An ``http://`` link fits
+    the address that differs in the scheme alone, a link from ``/`` on an address
+    that has it after the host. Where several addresses fit, the link stays.
+    ``fixes`` may hold the :func:`link_fixes` of these tables if they are known already.
+    """
+    fixes = link_fixes(processed, raw) if fixes is None else fixes
     columns = [*processed.columns, "mended"]
-    changed = processed.where(broken).join(fixes, "link", "left").withColumns({
+    changed = processed.where(_broken()).join(fixes, "link", "left").withColumns({
         "mended": F.col("address").isNotNull(), "link": F.coalesce("address", "link"),
     })
-    kept = processed.where(F.coalesce(~broken, F.lit(True))).withColumn("mended", F.lit(False))
+    kept = processed.where(F.coalesce(~_broken(), F.lit(True))).withColumn("mended", F.lit(False))
     return kept.select(columns).union(changed.select(columns))

@@ -20,7 +20,7 @@ from manchete.operators import (
     analytics, approx, attribution, clean, digests, labels, mending, mentions, quality, runs, similarity,
 )
 from manchete.plans import fetching, jobs
-from manchete.session import fresh_dir
+from manchete.session import cut_lineage, fresh_dir
 from manchete.sinks import lake
 from manchete.sources import payloads, tables
 from manchete.streaming import jobs as stream_jobs
@@ -659,7 +659,10 @@ def mend_publication_dates(spark: SparkSession, root: str) -> DataFrame:
 def mend_links(spark: SparkSession, root: str) -> DataFrame:
     """Broken article links with the addresses of other sightings."""
     raw = tables.raw_hits(spark, root)
-    return _mended(spark, tables.processed_headlines(spark, root), lambda rows: mending.mend_links(rows, raw))
+    history = tables.processed_headlines(spark, root)
+    # The history is mended in several steps; all landed hits are searched once, before them.
+    fixes = cut_lineage(mending.link_fixes(history, raw))
+    return _mended(spark, history, lambda rows: mending.mend_links(rows, raw, fixes))
 
 
 def fetch_job(spark: SparkSession, root: str) -> DataFrame:

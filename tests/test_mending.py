@@ -9,7 +9,7 @@ import pytest
 
 from manchete import schemas
 from manchete.operators import mending
-from manchete.plans import jobs
+from manchete.plans import catalog, jobs
 from manchete.sinks import lake
 
 DAY = {n: dt.date(2024, 7, n) for n in range(1, 20)}
@@ -54,6 +54,18 @@ def test_broken_links_take_the_only_address_that_fits(spark):
     assert got == {n: (fixed or link, fixed is not None) for n, (link, fixed) in enumerate(LINKS)}
 
 
+def test_landed_hits_are_searched_once_for_addresses(spark, tmp_path):
+    links = [*LINKS, (None, None), *LINKS[:4]]
+    rows = history(spark, [(str(n), link, 1, 2 + n % 3) for n, (link, _) in enumerate(links)])
+    raw = spark.createDataFrame([(" https://b.example/2?x ",), (None,), ("/3",)], "link string")
+    rows.write.parquet(f"{tmp_path}/processed_headlines.parquet")
+    raw.write.parquet(f"{tmp_path}/raw_hits.parquet")
+    mended = catalog.mend_links(spark, str(tmp_path))
+    assert not [path for path in mended.inputFiles() if "raw_hits" in path]
+    got = {int(r.title): (r.link, r.mended) for r in mended.collect()}
+    assert got == {n: (fixed or link, fixed is not None) for n, (link, fixed) in enumerate(links)}
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_only_changed_days_are_written(spark, tmp_path, empty):
     store = str(tmp_path)
